@@ -18,6 +18,8 @@ from tidemark.operators.sliding import sliding_window_counts
 from tidemark.operators.topn import top_n
 from tidemark.sources.sinks import upsert_version
 from tidemark.sources.tables import read_feed
+from tidemark.sources.text import to_csv_line
+from tidemark.sources.topic import write_topic
 
 FEED = "user_behavior"
 SIZE, SLIDE = HOUR, 300
@@ -228,6 +230,21 @@ def uv_hash_slots(behavior: DataFrame) -> DataFrame:
     return users.withColumn("sharers", F.count(F.lit(1)).over(Window.partitionBy("slot")))
 
 
+# --- publishing to a message topic ----------------------------------------------
+
+BEHAVIOR_FIELDS = ["user_id", "item_id", "category_id", "behavior", "ts"]
+
+
+def behavior_messages(behavior: DataFrame) -> DataFrame:
+    """One comma-separated ``value`` per row, nulls as empty fields, repeats kept."""
+    return behavior.select(to_csv_line(behavior, BEHAVIOR_FIELDS).alias("value"))
+
+
+def publish_behavior(behavior: DataFrame, servers: str, topic: str) -> None:
+    """Write every behaviour row to the topic; consumers read it from the earliest offset."""
+    write_topic(behavior_messages(behavior), servers, topic)
+
+
 # --- oracle SQL (DuckDB, feeds registered as views under their names) -------
 
 _DUCK_VIEWS = "(behavior = 'pv' AND ts IS NOT NULL)"
@@ -318,6 +335,13 @@ SELECT CAST(make_timestamp((ts + 28800) * 1000000) AS DATE) AS day,
 FROM user_behavior WHERE ts IS NOT NULL GROUP BY ALL
 """
 
+BEHAVIOR_TOPIC_LOADER_SQL = """
+SELECT concat_ws(',', coalesce(CAST(user_id AS VARCHAR), ''), coalesce(CAST(item_id AS VARCHAR), ''),
+                 coalesce(CAST(category_id AS VARCHAR), ''), coalesce(behavior, ''),
+                 coalesce(CAST(ts AS VARCHAR), '')) AS value
+FROM user_behavior
+"""
+
 UV_HASH_SLOTS_SQL = f"""
 WITH u AS (SELECT DISTINCT user_id FROM user_behavior),
 s AS (SELECT user_id, {_DUCK_SLOT} AS slot FROM u)
@@ -387,5 +411,9 @@ def daily_unique_users_job(spark, base):
     return daily_unique_users(_feed(spark, base))
 
 
+def behavior_topic_loader_job(spark, base):
+    return behavior_messages(_feed(spark, base))
+
+
 def uv_hash_slots_job(spark, base):
     return uv_hash_slots(_feed(spark, base))
