@@ -1,0 +1,53 @@
+"""Event-time clock of a stream, with an explicit end of input for bounded replays.
+
+A continuous job never sees the end of its input, so windows and timers close
+only when later events move the watermark. When a bounded feed is replayed
+(backfills, reprocessing), its end is signalled by one end-of-input row whose
+time lies far beyond any event: it moves the watermark past every window and
+timer, as the end of a bounded source does, and is removed right after the
+watermark, before any logic sees it.
+
+Row filters of a job must come before :func:`event_clock`; the end-of-input
+row joins after them (Catalyst pushes row filters below the watermark, so a
+marker that failed a filter would never reach it).
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.session import ensure_dir
+
+# 3000-01-01T00:00:00Z in epoch seconds: later than any event the jobs handle.
+END_OF_INPUT_SECONDS = 32503680000
+
+
+def end_folder(out: str) -> str:
+    return f"{out.rstrip('/')}/_end_of_input"
+
+
+def mark_end_of_input(spark: SparkSession, out: str) -> None:
+    """Signal that the replayed input is complete (idempotent)."""
+    folder = end_folder(out)
+    if os.path.exists(f"{folder.removeprefix('file:')}/_SUCCESS"):
+        return
+    (spark.range(1).select(F.timestamp_seconds(F.lit(END_OF_INPUT_SECONDS)).alias("_t"))
+     .coalesce(1).write.mode("overwrite").parquet(folder))
+
+
+def event_clock(events: DataFrame, time_col: str, delay: str, out: str | None = None) -> DataFrame:
+    """Watermark ``events`` on ``time_col`` (a timestamp) with ``delay``; with
+    ``out`` the stream also listens for that job's end-of-input signal."""
+    if out is None:
+        return events.withWatermark(time_col, delay)
+    spark = events.sparkSession
+    folder = ensure_dir(end_folder(out))
+    marker = spark.readStream.schema("_t timestamp").parquet(folder)
+    marker = marker.select(*[
+        F.col("_t").alias(f.name) if f.name == time_col else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in events.schema.fields])
+    clocked = events.unionByName(marker).withWatermark(time_col, delay)
+    return clocked.where(F.col(time_col) < F.timestamp_seconds(F.lit(END_OF_INPUT_SECONDS)))
