@@ -69,3 +69,27 @@ def ensure_dir(path: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+_SHIPPED_FLAG = "tidemark.codeShipped"
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Pandas-backed operators run Python code of this package on the executors.
+    When the package is not installed there, a zip of it is added to the
+    session like ``--py-files``.
+    """
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = shared_root(spark)
+    local_root = root.removeprefix("file:") if ("://" not in root or root.startswith("file:")) else None
+    folder = ensure_dir(f"{local_root}/code") if local_root else tempfile.mkdtemp(prefix="tidemark-code-")
+    archive = shutil.make_archive(f"{folder}/tidemark-{uuid.uuid4().hex}", "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="tidemark")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_FLAG, "true")
