@@ -20,6 +20,8 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [repo, os.environ.get("PYTHONPATH")] if p)
     checkpoint = tempfile.mkdtemp(prefix="tidemark-tests-")
     session = build_session("local[4]", "tidemark-tests", shuffle_partitions=8,
                             extra_conf={"spark.driver.memory": "6g"})

@@ -7,6 +7,7 @@ URLs that do not end in a static-asset suffix.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from tidemark.functions.time import HOUR, event_time, tumbling_end, window_end_r
 from tidemark.operators.arrival import prior_high_water
 from tidemark.operators.sliding import ranged_window_counts, sliding_window_counts
 from tidemark.operators.topn import top_n
+from tidemark.session import ship_code
 from tidemark.sources.sinks import write_outputs
 from tidemark.sources.tables import read_feed
 
@@ -73,7 +75,7 @@ def page_counts(requests: DataFrame, size: int = SIZE, slide: int = SLIDE) -> Da
 
 
 def _with_lateness(requests: DataFrame, size: int, slide: int, disorder: int,
-                   lateness: int) -> DataFrame:
+                   lateness: int, carried: int | None = None) -> DataFrame:
     """Page requests with the window ends they still count in once lateness is applied.
 
     The event-time clock after a line is (largest earlier time - disorder); a
@@ -81,6 +83,8 @@ def _with_lateness(requests: DataFrame, size: int, slide: int, disorder: int,
     row counts in window end E only when prior_max < E + disorder + lateness.
     """
     timed = prior_high_water(requests.withColumn("t", F.unix_seconds("ts")), "seq", "t")
+    if carried is not None:
+        timed = timed.withColumn("prior_max", F.greatest("prior_max", F.lit(carried).cast("long")))
     pages = page_requests(timed)
     first, last = window_end_ranges("t", size, slide)
     bound = F.col("prior_max") - (disorder + lateness) + 1
@@ -90,9 +94,13 @@ def _with_lateness(requests: DataFrame, size: int, slide: int, disorder: int,
 
 
 def hot_page_counts(requests: DataFrame, size: int = SIZE, slide: int = SLIDE,
-                    disorder: int = DISORDER, lateness: int = LATENESS) -> DataFrame:
-    """Final per-URL window counts after every late revision (epoch-second ends)."""
-    rows = _with_lateness(requests, size, slide, disorder, lateness)
+                    disorder: int = DISORDER, lateness: int = LATENESS,
+                    carried: int | None = None) -> DataFrame:
+    """Final per-URL window counts after every late revision (epoch-second ends).
+
+    ``carried`` is the largest time of earlier input (a stream's earlier micro-batches).
+    """
+    rows = _with_lateness(requests, size, slide, disorder, lateness, carried)
     counted = rows.where(F.col("first_end") <= F.col("last_end"))
     return ranged_window_counts(counted, ["url"], "first_end", "last_end", slide,
                                 block=max(86400 - 86400 % slide, size))
@@ -106,12 +114,70 @@ def hot_pages(requests: DataFrame, n: int = 3, size: int = SIZE, slide: int = SL
 
 
 def late_page_requests(requests: DataFrame, size: int = SIZE, slide: int = SLIDE,
-                       disorder: int = DISORDER, lateness: int = LATENESS) -> DataFrame:
+                       disorder: int = DISORDER, lateness: int = LATENESS,
+                       carried: int | None = None) -> DataFrame:
     """Page requests that arrive after every window holding them has closed."""
-    rows = _with_lateness(requests, size, slide, disorder, lateness)
+    rows = _with_lateness(requests, size, slide, disorder, lateness, carried)
     return rows.where(F.col("first_end") > F.col("last_end")).select(*PARSED_COLUMNS)
 
 
+REVISION_COLUMNS = ["seq", "window_end", "rank", "url", "cnt"]
+
+
+def _revise(pdf: pd.DataFrame, n: int) -> pd.DataFrame:
+    """Replay one window's late rows in arrival order over its on-time top n and
+    emit the top n after each (urls outside the on-time top n start from their
+    on-time count, which cannot beat the tracked ones until they grow)."""
+    base = pdf[pdf["kind"] == "base"]
+    counts = dict(zip(base["url"], base["cnt"].astype("int64")))
+    late = pdf[pdf["kind"] == "late"].sort_values("seq")
+    end = int(pdf["window_end"].iloc[0])
+    out = []
+    for seq, url, start in zip(late["seq"], late["url"], late["cnt"]):
+        counts[url] = counts.get(url, int(start)) + 1
+        top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:n]
+        out.extend([int(seq), end, rank, u, c] for rank, (u, c) in enumerate(top, start=1))
+    return pd.DataFrame(out, columns=REVISION_COLUMNS)
+
+
+def hot_pages_revisions(requests: DataFrame, n: int = 3, size: int = SIZE, slide: int = SLIDE,
+                        disorder: int = DISORDER, lateness: int = LATENESS) -> DataFrame:
+    """The revised top-n each late row triggers, as a live job emits them.
+
+    A window's ranking is first emitted when the event-time clock (largest
+    earlier time - disorder) reaches its end; every later row that still
+    counts in it (within the allowed lateness) revises it. Revisions are
+    replayed per window over the window's late rows only, seeded with its
+    on-time top n: at most (disorder + lateness) / slide windows per late row,
+    never the whole window's rows.
+    """
+    ship_code(requests.sparkSession)
+    rows = _with_lateness(requests, size, slide, disorder, lateness)
+    prior = F.col("prior_max") - disorder
+    fired_to = prior - F.pmod(prior, F.lit(slide))
+    rows = rows.withColumn("fired_to", F.when(F.col("prior_max").isNotNull(), fired_to))
+    on_time_first = F.when(F.col("fired_to").isNull(), F.col("first_end")).otherwise(
+        F.greatest(F.col("first_end"), F.col("fired_to") + slide))
+    on_time = rows.withColumn("on_first", on_time_first).where(F.col("on_first") <= F.col("last_end"))
+    base = ranged_window_counts(on_time, ["url"], "on_first", "last_end", slide,
+                                block=max(86400 - 86400 % slide, size))
+    late_last = F.least(F.col("last_end"), F.col("fired_to"))
+    late = (rows.where(F.col("fired_to").isNotNull() & (F.col("first_end") <= late_last))
+            .select("seq", "url", F.explode(F.sequence("first_end", late_last, F.lit(slide).cast("long")))
+                    .alias("window_end")))
+    late = (late.join(base, ["url", "window_end"], "left")
+            .select("window_end", F.lit("late").alias("kind"), "url",
+                    F.coalesce("cnt", F.lit(0)).cast("long").alias("cnt"), "seq"))
+    touched = late.select("window_end").distinct()
+    seeds = (top_n(base.join(touched, "window_end"), ["window_end"],
+                   [F.col("cnt").desc(), F.col("url").asc()], n)
+             .select("window_end", F.lit("base").alias("kind"), "url", "cnt",
+                     F.lit(None).cast("long").alias("seq")))
+    revised = late.unionByName(seeds).groupBy("window_end").applyInPandas(
+        lambda pdf: _revise(pdf, n), "seq long, window_end long, rank int, url string, cnt long")
+    return revised.select("seq", event_time("window_end").alias("window_end"), "rank", "url", "cnt")
+
+
 def hot_pages_board(ranked: DataFrame) -> DataFrame:
     """One printable board per window from a top-N page ranking."""
     entries = F.collect_list(F.struct("rank", F.col("url").alias("key"), "cnt"))
@@ -219,6 +285,10 @@ def late_access_log_rows_job(spark, base):
     return late_page_requests(_requests(spark, base))
 
 
+def hot_pages_revisions_job(spark, base):
+    return hot_pages_revisions(_requests(spark, base))
+
+
 def page_unique_ips_job(spark, base):
     return page_unique_ips(_requests(spark, base))
 

@@ -387,8 +387,10 @@ def tx_pay_match_stream(spark: SparkSession, orders_source: str, receipts_source
     rcpts = (receipts.where(F.col("tx_id").isNotNull() & F.col("ts").isNotNull())
              .select("tx_id", F.lit("receipt").alias("side"), F.lit(None).cast("long").alias("order_id"),
                      "pay_channel", "ts"))
-    both = pays.unionByName(rcpts).withColumn("t", F.timestamp_seconds("ts"))
-    matched = (event_clock(both, "t", delay, out).groupBy("tx_id")
+    # Each feed keeps its own event-time clock; the union follows the slower one.
+    pays = event_clock(pays.withColumn("t", F.timestamp_seconds("ts")), "t", delay, out)
+    rcpts = event_clock(rcpts.withColumn("t", F.timestamp_seconds("ts")), "t", delay, out)
+    matched = (pays.unionByName(rcpts).groupBy("tx_id")
                .applyInPandasWithState(_match_fn(lower, upper), MATCH_OUT, BUFFER_STATE, "append",
                                        GroupStateTimeout.EventTimeTimeout)
                .select("tx_id", "order_id", event_time("pay_t").alias("pay_ts"),
