@@ -289,6 +289,10 @@ def hot_pages_revisions_job(spark, base):
     return hot_pages_revisions(_requests(spark, base))
 
 
+def hot_pages_board_job(spark, base):
+    return hot_pages_board(hot_pages(_requests(spark, base)))
+
+
 def page_unique_ips_job(spark, base):
     return page_unique_ips(_requests(spark, base))
 
