@@ -143,3 +143,12 @@ def test_receipt_offsets_and_repeated_tx(spark):
     result = [(x.tx_id, x.order_id, x.status) for x in orders.tx_pay_match(o, r).collect()]
     assert ("dup", 9, "matched") in result and ("dup", 10, "unmatched_pay") in result
     assert ("tx0", None, "unmatched_receipt") in result and ("tx3", 3, "unmatched_pay") in result
+
+
+def test_settlement_takes_smallest_tx_at_first_pay(spark):
+    rows = [(1, "create", "", T0), (1, "pay", None, T0 + 10), (1, "pay", "b", T0 + 10),
+            (1, "pay", "a", T0 + 10), (2, "create", "", T0)]
+    receipts = [("a", "wechat", T0 + 12), ("b", "alipay", T0 + 30)]
+    got = {r.order_id: (r.status, r.tx_id, r.receipt_matched) for r in orders.order_settlement(
+        frame(spark, ORDER_EVENTS, rows), frame(spark, RECEIPT_EVENTS, receipts)).collect()}
+    assert got == {1: ("paid", "a", True), 2: ("timeout", None, None)}

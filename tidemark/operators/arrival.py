@@ -17,7 +17,7 @@ from tidemark.functions.time import col_of, floor_to
 
 
 def prior_high_water(df: DataFrame, arrival: str, value: str | Column, out: str = "prior_max",
-                     block_rows: int = 1_000_000) -> DataFrame:
+                     block_rows: int = 1 << 17) -> DataFrame:
     """Add ``out``: max of ``value`` over rows with a smaller ``arrival`` (null for none)."""
     blk = (floor_to(arrival, block_rows) / block_rows).cast("long")
     rows = df.withColumn("_blk", blk).withColumn("_val", col_of(value))

@@ -139,7 +139,9 @@ def order_settlement(orders: DataFrame, receipts: DataFrame, lower: int = RECEIP
     receipt for it lies within the reconciliation bounds."""
     status = order_pay_status(orders)
     pay_rows = orders.where((F.col("event_type") == "pay") & F.col("ts").isNotNull())
-    first_pay = pay_rows.groupBy("order_id").agg(F.min(F.struct("ts", "tx_id")).alias("fp"))
+    # Earliest pay time first, then the smallest non-null tx id at that time.
+    first_pay = pay_rows.groupBy("order_id").agg(
+        F.min(F.struct("ts", F.col("tx_id").isNull().alias("no_tx"), "tx_id")).alias("fp"))
     first_pay = first_pay.select("order_id", F.col("fp.ts").alias("pay_t"), F.col("fp.tx_id").alias("tx_id"))
     r = receipts_of(receipts)
     hits = (interval_pairs(first_pay, r, "tx_id", "pay_t", "receipt_t", lower, upper)
