@@ -85,7 +85,7 @@ def login_fail_bursts(logins: DataFrame, min_fails: int = 2, horizon: int = 2) -
     a chain's last period can be cancelled, by the event that ends the chain.
     A chain's id is the time of its first fail, a running max computed per
     (user, block) with the carried max of earlier blocks; periods are then
-    folded over each chain's sorted fail times.
+    folded over each chain's sorted distinct fail seconds (with their counts).
     """
     rows = _previous(logins, 1)
     rows = with_neighbours(rows, ["user_id"], ORDER, "ts", 1, ["ts", "login_state"], "next")
@@ -103,18 +103,22 @@ def login_fail_bursts(logins: DataFrame, min_fails: int = 2, horizon: int = 2) -
     fails = (fails.join(carried.select("user_id", "_blk", "_carry"), ["user_id", "_blk"])
              .withColumn("chain", F.greatest("_local", "_carry")))
     # The event right after a chain's last fail cancels its last period when it is
-    # a non-fail inside that period.
+    # a non-fail inside that period. Periods depend only on the distinct seconds
+    # of a chain, so each chain is reduced to (second, fails) before folding: its
+    # array is bounded by the chain's time span, not by its number of rows.
     ender = F.when(F.col("next1_ts").isNotNull() & ~_is_fail("next1_login_state"), F.col("next1_ts"))
-    chains = fails.groupBy("user_id", "chain").agg(
-        F.array_sort(F.collect_list("ts")).alias("times"), F.max(ender).alias("cancel_ts"))
-    period = "struct<s:bigint,f:bigint,l:bigint,c:int>"
+    seconds = fails.groupBy("user_id", "chain", "ts").agg(
+        F.count(F.lit(1)).alias("n"), F.max(ender).alias("cancel_ts"))
+    chains = seconds.groupBy("user_id", "chain").agg(
+        F.array_sort(F.collect_list(F.struct("ts", "n"))).alias("times"), F.max("cancel_ts").alias("cancel_ts"))
+    period = "struct<s:bigint,f:bigint,l:bigint,c:bigint>"
     fold = F.expr(f"""
       aggregate(times,
         named_struct('cur', CAST(NULL AS {period}), 'done', CAST(array() AS array<{period}>)),
-        (acc, t) -> IF(acc.cur IS NULL OR t > acc.cur.s + {horizon},
-          named_struct('cur', named_struct('s', t, 'f', t, 'l', t, 'c', 1),
+        (acc, x) -> IF(acc.cur IS NULL OR x.ts > acc.cur.s + {horizon},
+          named_struct('cur', named_struct('s', x.ts, 'f', x.ts, 'l', x.ts, 'c', x.n),
                        'done', IF(acc.cur IS NULL, acc.done, array_append(acc.done, acc.cur))),
-          named_struct('cur', named_struct('s', acc.cur.s, 'f', acc.cur.f, 'l', t, 'c', acc.cur.c + 1),
+          named_struct('cur', named_struct('s', acc.cur.s, 'f', acc.cur.f, 'l', x.ts, 'c', acc.cur.c + x.n),
                        'done', acc.done)),
         acc -> IF(cancel_ts IS NOT NULL AND cancel_ts <= acc.cur.s + {horizon},
                   acc.done, array_append(acc.done, acc.cur)))""")
