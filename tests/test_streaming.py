@@ -110,6 +110,12 @@ CASES = {
                              lambda s, live, out: windows.pay_receipt_join_stream(
                                  s, live["order_events"], live["receipt_events"], out, max_files_per_trigger=1),
                              lambda s, out: read_batches(s, f"{out}/pairs"), orders.tx_pay_match_by_join_job),
+    "login_fail_bursts": (["login_events"], lambda s, live, out: stateful.login_fail_bursts_stream(
+        s, live["login_events"], out, max_files_per_trigger=1),
+        lambda s, out: read_batches(s, f"{out}/warnings"), logins.login_fail_bursts_job),
+    "running_unique_visitors": (["user_behavior"], lambda s, live, out: windows.running_visitors_stream(
+        s, live["user_behavior"], out, max_files_per_trigger=1),
+        lambda s, out: read_batches(s, f"{out}/positions"), behavior.running_unique_visitors_job),
     "hot_pages": (["access_log"], lambda s, live, out: page_streams.hot_pages_stream(
         s, live["access_log"], out, max_files_per_trigger=1),
         lambda s, out: read_keyed(

@@ -33,6 +33,14 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
         return spark.createDataFrame([], schema)
 
 
+def printer(rows: int = 20) -> Callable[[DataFrame, int], None]:
+    """Console sink: print each micro-batch (for watching a job by hand)."""
+    def show(df: DataFrame, batch_id: int) -> None:
+        print(f"--- batch {batch_id}")
+        df.show(rows, truncate=False)
+    return show
+
+
 def upserter(path: str) -> Callable[[DataFrame, int], None]:
     """Keyed table sink: each micro-batch is one version; readers keep the newest row per key."""
     return lambda df, batch_id: upsert_version(df, path, batch_id)

@@ -263,6 +263,71 @@ def login_fail_pairs_stream(spark: SparkSession, source: str, out: str, delay: s
                          max_files_per_trigger, available_now)
 
 
+BURST_OUT = "user_id long, first_ts long, last_ts long, fails int, message string"
+
+
+def _burst_fn(min_fails: int, horizon: int):
+    """Released rows (in sequence order) drive the period rule: a fail opens
+    [t, t + horizon] when none is open, later fails inside join it, a non-fail
+    inside cancels it; a period closes once every row up to its end is
+    released, and warns when it has ``min_fails`` fails."""
+
+    def fn(key, pdfs, state: GroupState):
+        held, period = _load(state, [[], None])
+        held.extend(_rows(pdfs, ["ts", "login_state", "ip"]))
+        wm = state.getCurrentWatermarkMs()
+        ready = sorted((r for r in held if r[0] * 1000 < wm),
+                       key=lambda r: (r[0], _nulls_first(r[1]), _nulls_first(r[2])))
+        held = [r for r in held if r[0] * 1000 >= wm]
+        out = []
+
+        def close(p):
+            if p is not None and p[3] >= min_fails:
+                out.append([key[0], p[1], p[2], p[3], f"login fail in {horizon}s for {p[3]} times"])
+
+        for ts, login_state, _ip in ready:
+            if period is not None and ts > period[0] + horizon:
+                close(period)
+                period = None
+            if login_state == "fail":
+                period = [ts, ts, ts, 1] if period is None else [period[0], period[1], ts, period[3] + 1]
+            elif period is not None:
+                period = None
+        if period is not None and (period[0] + horizon) * 1000 < wm:
+            close(period)
+            period = None
+        if not held and period is None:
+            state.remove()
+        else:
+            _save(state, [held, period])
+            nxt = [min(r[0] for r in held) * 1000] if held else []
+            nxt += [(period[0] + horizon) * 1000] if period is not None else []
+            _timer(state, min(nxt))
+        cols = ["user_id", "first_ts", "last_ts", "fails", "message"]
+        return iter([_frame(out, cols)] if out else [])
+
+    return fn
+
+
+def login_fail_bursts_stream(spark: SparkSession, source: str, out: str, min_fails: int = 2,
+                             horizon: int = 2, delay: str = LOGIN_DELAY,
+                             max_files_per_trigger: int | None = None,
+                             available_now: bool = True) -> StreamingQuery:
+    """Failure periods of a user with at least ``min_fails`` fails, warned when
+    the period is over (a period timer fires at its end)."""
+    ship_code(spark)
+    raw = read_stream(spark, "login_events", source, max_files_per_trigger)
+    rows = (raw.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+            .select("user_id", "ts", "login_state", "ip", F.timestamp_seconds("ts").alias("t")))
+    warnings = (event_clock(rows, "t", delay, out).groupBy("user_id")
+                .applyInPandasWithState(_burst_fn(min_fails, horizon), BURST_OUT, BUFFER_STATE, "append",
+                                        GroupStateTimeout.EventTimeTimeout)
+                .select("user_id", event_time("first_ts").alias("first_fail_ts"),
+                        event_time("last_ts").alias("last_fail_ts"), "fails", "message"))
+    return start(warnings, f"{out}/_checkpoint",
+                 lambda b, i: write_batch(b, f"{out}/warnings", i), "append", available_now)
+
+
 # --- click cap and blacklist --------------------------------------------------
 
 CLICK_OUT = "kind string, user_id long, ad_id long, province string, city string, ts long, day date"
@@ -437,6 +502,13 @@ def login_fail_pairs_stream_job(spark, base):
     return read_batches(spark, f"{out}/warnings", _WARNING_SCHEMA)
 
 
+def login_fail_bursts_stream_job(spark, base):
+    out = _replay(spark, "login_fail_bursts_stream",
+                  lambda o: login_fail_bursts_stream(spark, feed_path(base, "login_events"), o))
+    return read_batches(spark, f"{out}/warnings",
+                        "user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, fails int, message string")
+
+
 def click_blacklist_stream_job(spark, base):
     out = _replay(spark, "click_blacklist_stream",
                   lambda o: click_blacklist_stream(spark, feed_path(base, "ad_clicks"), o))

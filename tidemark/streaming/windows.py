@@ -116,6 +116,26 @@ def channel_counts_stream(spark: SparkSession, source: str, out: str, delay: str
     return start(counts, f"{out}/_checkpoint", appender(f"{out}/counts"), "append", available_now)
 
 
+def running_visitors_stream(spark: SparkSession, source: str, out: str, delay: str = BEHAVIOR_DELAY,
+                            max_files_per_trigger: int | None = None,
+                            available_now: bool = True) -> StreamingQuery:
+    """Per hour, each visitor slot's first view time and its position among the
+    hour's slots (by first view time, then slot), written when the hour closes."""
+    views = _views(spark, source, max_files_per_trigger).select(
+        F.timestamp_seconds("ts").alias("t"), visitor_slot("user_id").alias("slot"))
+    firsts = (event_clock(views, "t", delay, out).groupBy(F.window("t", "1 hour"), "slot")
+              .agg(F.min("t").alias("first_t"))
+              .select(F.col("window.end").alias("window_end"), "slot", "first_t"))
+
+    def number(batch: DataFrame, batch_id: int) -> None:
+        order = Window.partitionBy("window_end").orderBy("first_t", "slot")
+        ranked = batch.select("window_end", F.col("first_t").alias("ts"),
+                              F.row_number().over(order).cast("long").alias("uv"))
+        write_batch(ranked, f"{out}/positions", batch_id)
+
+    return start(firsts, f"{out}/_checkpoint", number, "append", available_now)
+
+
 def uv_bitmap_upsert_stream(spark: SparkSession, source: str, out: str, delay: str = BEHAVIOR_DELAY,
                             max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
@@ -206,6 +226,12 @@ def marketing_by_channel_stream_job(spark, base):
                         "channel string, behavior string, window_end timestamp, cnt bigint")
 
 
+def running_unique_visitors_stream_job(spark, base):
+    out = _replay(spark, "running_unique_visitors_stream",
+                  lambda o: running_visitors_stream(spark, feed_path(base, "user_behavior"), o))
+    return read_batches(spark, f"{out}/positions", "window_end timestamp, ts timestamp, uv bigint")
+
+
 def uv_window_upsert_job(spark, base):
     out = _replay(spark, "uv_window_upsert",
                   lambda o: uv_bitmap_upsert_stream(spark, feed_path(base, "user_behavior"), o))
