@@ -21,7 +21,7 @@ from tidemark.plans.pages import (DISORDER, LATENESS, SIZE, SLIDE, hot_page_coun
                                   late_page_requests, parse_access_log)
 from tidemark.sources.tables import feed_path
 from tidemark.streaming.sinks import BATCH, read_batches, read_keyed, start, upserter, write_batch
-from tidemark.streaming.windows import _replay, read_stream
+from tidemark.streaming.windows import replay_feed, read_stream
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -60,7 +60,7 @@ def hot_pages_stream(spark: SparkSession, source: str, out: str, n: int = 3, siz
 
 
 def hot_pages_stream_job(spark, base):
-    out = _replay(spark, "hot_pages_stream",
+    out = replay_feed(spark, "hot_pages_stream",
                   lambda o: hot_pages_stream(spark, feed_path(base, "access_log"), o))
     ranked = read_keyed(spark, f"{out}/rankings", ["window_end", "rank"])
     return ranked.select(event_time("window_end").alias("window_end"), "rank", "url", "cnt")

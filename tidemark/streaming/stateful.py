@@ -27,7 +27,7 @@ from tidemark.session import ship_code
 from tidemark.sources.tables import feed_path
 from tidemark.streaming.clock import event_clock
 from tidemark.streaming.sinks import (read_batches, read_keyed, start, upserter, write_batch)
-from tidemark.streaming.windows import _replay, read_stream
+from tidemark.streaming.windows import replay_feed, read_stream
 
 ORDER_DELAY = "1 minute"
 LOGIN_DELAY = "3 minutes"
@@ -478,46 +478,46 @@ _MATCH_SCHEMA = ("tx_id string, order_id bigint, pay_ts timestamp, receipt_ts ti
 
 
 def order_status_stream_job(spark, base):
-    out = _replay(spark, "order_status_stream",
+    out = replay_feed(spark, "order_status_stream",
                   lambda o: order_status_stream(spark, feed_path(base, "order_events"), o))
     return read_keyed(spark, f"{out}/status", ["order_id"])
 
 
 def order_timeout_cep_stream_job(spark, base):
-    out = _replay(spark, "order_timeout_cep_stream",
+    out = replay_feed(spark, "order_timeout_cep_stream",
                   lambda o: order_timeout_cep_stream(spark, feed_path(base, "order_events"), o))
     return read_batches(spark, f"{out}/paid", _STATUS_SCHEMA).unionByName(
         read_batches(spark, f"{out}/timeout", _STATUS_SCHEMA))
 
 
 def login_fail_stream_job(spark, base):
-    out = _replay(spark, "login_fail_stream",
+    out = replay_feed(spark, "login_fail_stream",
                   lambda o: login_fail_stream(spark, feed_path(base, "login_events"), o))
     return read_batches(spark, f"{out}/warnings", _WARNING_SCHEMA)
 
 
 def login_fail_pairs_stream_job(spark, base):
-    out = _replay(spark, "login_fail_pairs_stream",
+    out = replay_feed(spark, "login_fail_pairs_stream",
                   lambda o: login_fail_pairs_stream(spark, feed_path(base, "login_events"), o))
     return read_batches(spark, f"{out}/warnings", _WARNING_SCHEMA)
 
 
 def login_fail_bursts_stream_job(spark, base):
-    out = _replay(spark, "login_fail_bursts_stream",
+    out = replay_feed(spark, "login_fail_bursts_stream",
                   lambda o: login_fail_bursts_stream(spark, feed_path(base, "login_events"), o))
     return read_batches(spark, f"{out}/warnings",
                         "user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, fails int, message string")
 
 
 def click_blacklist_stream_job(spark, base):
-    out = _replay(spark, "click_blacklist_stream",
+    out = replay_feed(spark, "click_blacklist_stream",
                   lambda o: click_blacklist_stream(spark, feed_path(base, "ad_clicks"), o))
     return read_batches(spark, f"{out}/blacklist",
                         "user_id bigint, ad_id bigint, day date, warn_ts timestamp, message string")
 
 
 def tx_pay_match_stream_job(spark, base):
-    out = _replay(spark, "tx_pay_match_stream",
+    out = replay_feed(spark, "tx_pay_match_stream",
                   lambda o: tx_pay_match_stream(spark, feed_path(base, "order_events"),
                                                 feed_path(base, "receipt_events"), o))
     parts = [read_batches(spark, f"{out}/{name}", _MATCH_SCHEMA)

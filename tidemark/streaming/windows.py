@@ -187,7 +187,9 @@ def pay_receipt_join_stream(spark: SparkSession, orders_source: str, receipts_so
 
 # --- bounded replays of the feeds (run to the end of input, return the output) ---
 
-def _replay(spark: SparkSession, name: str, run) -> str:
+def replay_feed(spark: SparkSession, name: str, run) -> str:
+    """Run a job over complete feeds in a fresh folder under the shared root:
+    signal the end of input, run to completion, return the output folder."""
     out = run_folder(spark, name)
     mark_end_of_input(spark, out)
     drain(run(out))
@@ -195,51 +197,51 @@ def _replay(spark: SparkSession, name: str, run) -> str:
 
 
 def page_views_stream_job(spark, base):
-    out = _replay(spark, "page_views_stream",
+    out = replay_feed(spark, "page_views_stream",
                   lambda o: page_views_stream(spark, feed_path(base, "user_behavior"), o))
     return read_batches(spark, f"{out}/counts", "window_end timestamp, cnt bigint")
 
 
 def unique_visitors_stream_job(spark, base):
-    out = _replay(spark, "unique_visitors_stream",
+    out = replay_feed(spark, "unique_visitors_stream",
                   lambda o: unique_visitors_stream(spark, feed_path(base, "user_behavior"), o))
     return read_batches(spark, f"{out}/counts", "window_end timestamp, uv bigint")
 
 
 def hot_items_stream_job(spark, base):
-    out = _replay(spark, "hot_items_stream",
+    out = replay_feed(spark, "hot_items_stream",
                   lambda o: hot_items_stream(spark, feed_path(base, "user_behavior"), o))
     return read_batches(spark, f"{out}/rankings",
                         "window_end timestamp, rank int, item_id bigint, cnt bigint")
 
 
 def ad_clicks_by_province_stream_job(spark, base):
-    out = _replay(spark, "ad_clicks_by_province_stream",
+    out = replay_feed(spark, "ad_clicks_by_province_stream",
                   lambda o: province_clicks_stream(spark, feed_path(base, "ad_clicks"), o))
     return read_batches(spark, f"{out}/counts", "province string, window_end timestamp, cnt bigint")
 
 
 def marketing_by_channel_stream_job(spark, base):
-    out = _replay(spark, "marketing_by_channel_stream",
+    out = replay_feed(spark, "marketing_by_channel_stream",
                   lambda o: channel_counts_stream(spark, feed_path(base, "marketing_events"), o))
     return read_batches(spark, f"{out}/counts",
                         "channel string, behavior string, window_end timestamp, cnt bigint")
 
 
 def running_unique_visitors_stream_job(spark, base):
-    out = _replay(spark, "running_unique_visitors_stream",
+    out = replay_feed(spark, "running_unique_visitors_stream",
                   lambda o: running_visitors_stream(spark, feed_path(base, "user_behavior"), o))
     return read_batches(spark, f"{out}/positions", "window_end timestamp, ts timestamp, uv bigint")
 
 
 def uv_window_upsert_job(spark, base):
-    out = _replay(spark, "uv_window_upsert",
+    out = replay_feed(spark, "uv_window_upsert",
                   lambda o: uv_bitmap_upsert_stream(spark, feed_path(base, "user_behavior"), o))
     return read_keyed(spark, f"{out}/hours", ["window_end"])
 
 
 def tx_pay_interval_join_stream_job(spark, base):
-    out = _replay(spark, "tx_pay_interval_join_stream",
+    out = replay_feed(spark, "tx_pay_interval_join_stream",
                   lambda o: pay_receipt_join_stream(spark, feed_path(base, "order_events"),
                                                     feed_path(base, "receipt_events"), o))
     return read_batches(spark, f"{out}/pairs",
