@@ -39,11 +39,19 @@ DAY_MS = 86_400_000
 UTC8_MS = 8 * 3_600_000
 
 
+def _values(col: pd.Series) -> list:
+    """Column values as plain Python values (ints stay ints, missing becomes None)."""
+    if col.dtype.kind in "iub":
+        return col.tolist()
+    if col.dtype.kind == "f":
+        return [None if v != v else int(v) for v in col.tolist()]
+    return [None if v is None or (isinstance(v, float) and v != v) else v for v in col.tolist()]
+
+
 def _rows(pdfs: Iterator[pd.DataFrame], columns: list[str]) -> list[list]:
     out = []
     for pdf in pdfs:
-        sub = pdf[columns].astype(object).where(pdf[columns].notna(), None)
-        out.extend(sub.values.tolist())
+        out.extend(map(list, zip(*[_values(pdf[c]) for c in columns])))
     return out
 
 
