@@ -67,3 +67,10 @@ def test_messages_read_back_to_rows(spark):
     rows = feed.selectExpr("user_id", "item_id", "category_id", "coalesce(behavior, '') AS behavior", "ts")
     read = back.selectExpr("user_id", "item_id", "category_id", "coalesce(behavior, '') AS behavior", "ts")
     assert norm_rows(read.collect()) == norm_rows(rows.collect())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fixed_memory_bitmap_equals_distinct_slots(spark, scale):
+    feed = read_feed(spark, data_dir(scale), "user_behavior")
+    assert (norm_rows(behavior.unique_visitors_bitmap(feed, fixed_memory=True).collect())
+            == norm_rows(behavior.unique_visitors_bitmap(feed).collect()))

@@ -176,18 +176,32 @@ def approx_unique_visitors(behavior: DataFrame, lg_entries: int = 14) -> DataFra
             .agg(F.theta_sketch_estimate(sketch).alias("uv")))
 
 
-def unique_visitors_bitmap(behavior: DataFrame) -> DataFrame:
-    """Distinct visitor slots per hour, counted with fixed-size bitmap chunks.
+def _hourly_visitors(behavior: DataFrame) -> DataFrame:
+    """Distinct (hour, user) pairs among views with the hour's first view time.
 
-    Each slot maps to a 32,768-bit chunk; each (hour, chunk) is one bitmap
-    aggregate of bounded size, and chunk counts are summed per hour.
+    Hashing user ids into slots happens after this reduction, so its cost
+    follows the number of visitors per hour, not the number of rows.
     """
-    slot = visitor_slot("user_id")
-    views = loose_views(behavior).select(tumbling_end("ts").alias("hour_end"), slot.alias("slot"))
-    chunks = (views.groupBy("hour_end", F.bitmap_bucket_number("slot").alias("chunk"))
-              .agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("slot"))).alias("n")))
-    return (chunks.groupBy(event_time("hour_end").alias("window_end"))
-            .agg(F.sum("n").cast("long").alias("uv")))
+    views = loose_views(behavior)
+    return views.groupBy(tumbling_end("ts").alias("hour_end"), "user_id").agg(F.min("ts").alias("first_ts"))
+
+
+def unique_visitors_bitmap(behavior: DataFrame, fixed_memory: bool = False) -> DataFrame:
+    """Distinct visitor slots per hour (exact for the slot hash).
+
+    By default slots are counted as a distributed distinct count over the
+    (hour, slot) pairs. With ``fixed_memory`` every (hour, chunk of 32,768
+    slots) is one bitmap aggregate instead, so no window ever holds more than
+    the 2^29-bit bitmap whatever the number of visitors.
+    """
+    pairs = _hourly_visitors(behavior).select("hour_end", visitor_slot("user_id").alias("slot"))
+    if fixed_memory:
+        chunks = (pairs.groupBy("hour_end", F.bitmap_bucket_number("slot").alias("chunk"))
+                  .agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("slot"))).alias("n")))
+        return (chunks.groupBy(event_time("hour_end").alias("window_end"))
+                .agg(F.sum("n").cast("long").alias("uv")))
+    return (pairs.groupBy(event_time("hour_end").alias("window_end"))
+            .agg(F.count_distinct("slot").alias("uv")))
 
 
 def store_window_counts(counts: DataFrame, path: str, version: int) -> None:
@@ -204,9 +218,8 @@ def running_unique_visitors(behavior: DataFrame) -> DataFrame:
     counts gives each second's offset, and slots are numbered inside their
     (hour, second) only.
     """
-    views = loose_views(behavior).select(tumbling_end("ts").alias("hour_end"), "ts",
-                                         visitor_slot("user_id").alias("slot"))
-    firsts = views.groupBy("hour_end", "slot").agg(F.min("ts").alias("first_ts"))
+    visitors = _hourly_visitors(behavior).withColumn("slot", visitor_slot("user_id"))
+    firsts = visitors.groupBy("hour_end", "slot").agg(F.min("first_ts").alias("first_ts"))
     per_second = firsts.groupBy("hour_end", "first_ts").agg(F.count(F.lit(1)).alias("n"))
     by_hour = Window.partitionBy("hour_end").orderBy("first_ts").rowsBetween(Window.unboundedPreceding, 0)
     offsets = per_second.withColumn("before", F.sum("n").over(by_hour) - F.col("n"))
