@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 VERSION = "_version"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a table; by default an existing path is an error, never replaced."""
     df.write.mode(mode).parquet(path)
 
 
@@ -28,7 +29,8 @@ def write_outputs(outputs: dict[str, DataFrame], base: str) -> dict[str, str]:
 
 
 def upsert_version(df: DataFrame, path: str, version: int) -> None:
-    """Write rows as one version of a keyed table; rewriting a version is idempotent."""
+    """Write rows as one version of a keyed table. Only that version's own
+    partition is replaced when it is written again (a replayed micro-batch)."""
     (df.withColumn(VERSION, F.lit(version).cast("long")).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(VERSION).parquet(path))

@@ -35,7 +35,7 @@ def mark_end_of_input(spark: SparkSession, out: str) -> None:
     if os.path.exists(f"{folder.removeprefix('file:')}/_SUCCESS"):
         return
     (spark.range(1).select(F.timestamp_seconds(F.lit(END_OF_INPUT_SECONDS)).alias("_t"))
-     .coalesce(1).write.mode("overwrite").parquet(folder))
+     .coalesce(1).write.mode("append").parquet(folder))
 
 
 def event_clock(events: DataFrame, time_col: str, delay: str, out: str | None = None) -> DataFrame:
