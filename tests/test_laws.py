@@ -74,3 +74,16 @@ def test_fixed_memory_bitmap_equals_distinct_slots(spark, scale):
     feed = read_feed(spark, data_dir(scale), "user_behavior")
     assert (norm_rows(behavior.unique_visitors_bitmap(feed, fixed_memory=True).collect())
             == norm_rows(behavior.unique_visitors_bitmap(feed).collect()))
+
+
+def test_marketing_total_is_sum_of_channels_on_clean_rows(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.plans import marketing
+    raw = read_feed(spark, data_dir("sf0.01"), "marketing_events")
+    clean = raw.where(F.col("channel").isNotNull()
+                      & F.col("behavior").isin("CLICK", "DOWNLOAD", "INSTALL", "UNINSTALL"))
+    total = {r.window_end: r.cnt for r in marketing.marketing_total(clean).collect()}
+    summed = {r.window_end: r.cnt for r in marketing.marketing_by_channel(clean)
+              .groupBy("window_end").agg(F.sum("cnt").alias("cnt")).collect()}
+    assert total == summed
