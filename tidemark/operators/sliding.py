@@ -22,28 +22,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import DAY, col_of, floor_to, window_end_ranges
+from tidemark.operators.topn import top_n
 
 
 def _block_of(c: Column, block: int) -> Column:
     return (floor_to(c, block) / block).cast("long")
 
 
-def ranged_window_counts(df: DataFrame, keys: Sequence[str], first_end: str | Column,
-                         last_end: str | Column, step: int, weight: str | Column | None = None,
-                         block: int = DAY, out: str = "cnt") -> DataFrame:
-    """Add each row's weight to every window end E (a multiple of ``step``) with
-    first_end <= E <= last_end, and return keys, ``window_end`` (epoch seconds)
-    and the summed weight for every end whose sum is positive.
+def _ranges(df: DataFrame, keys: list[str], first_end, last_end, weight) -> DataFrame:
+    w = F.lit(1).cast("long") if weight is None else col_of(weight).cast("long")
+    return (df.groupBy(*[F.col(k) for k in keys], col_of(first_end).alias("_first"),
+                       col_of(last_end).alias("_last"))
+            .agg(F.sum(w).alias("_w")))
 
-    ``block`` must be a multiple of ``step`` and at least the widest range.
-    """
+
+def _spans(ranges: DataFrame, keys: list[str], step: int, block: int, out: str) -> DataFrame:
+    """Runs of window ends with one count per key: keys, _lo, _hi, ``out``."""
     if block % step:
         raise ValueError("block must be a multiple of the step")
-    keys = list(keys)
-    w = F.lit(1).cast("long") if weight is None else col_of(weight).cast("long")
-    ranges = (df.groupBy(*[F.col(k) for k in keys], col_of(first_end).alias("_first"),
-                         col_of(last_end).alias("_last"))
-              .agg(F.sum(w).alias("_w")))
     ranges = ranges.withColumn(
         "_blk", F.explode(F.sequence(_block_of(F.col("_first"), block),
                                      _block_of(F.col("_last"), block))))
@@ -59,13 +55,63 @@ def ranged_window_counts(df: DataFrame, keys: Sequence[str], first_end: str | Co
                .withColumn("_next", F.lead("_p").over(order)))
     lo = F.greatest(F.col("_p"), F.col("_blk") * block)
     hi = F.least(F.col("_next") - step, (F.col("_blk") + 1) * block - step)
-    spans = (running.where((F.col("_run") > 0) & (F.col("_next") > F.col("_p")))
-             .select(*keys, lo.alias("_lo"), hi.alias("_hi"), F.col("_run").alias(out))
-             .where(F.col("_lo") <= F.col("_hi")))
+    return (running.where((F.col("_run") > 0) & (F.col("_next") > F.col("_p")))
+            .select(*keys, lo.alias("_lo"), hi.alias("_hi"), F.col("_run").alias(out))
+            .where(F.col("_lo") <= F.col("_hi")))
+
+
+def _ends(spans: DataFrame, keys: list[str], step: int, out: str) -> DataFrame:
     return spans.select(*keys, F.explode(F.sequence("_lo", "_hi", F.lit(step).cast("long")))
                         .alias("window_end"), out)
 
 
+def ranged_window_counts(df: DataFrame, keys: Sequence[str], first_end: str | Column,
+                         last_end: str | Column, step: int, weight: str | Column | None = None,
+                         block: int = DAY, out: str = "cnt") -> DataFrame:
+    """Add each row's weight to every window end E (a multiple of ``step``) with
+    first_end <= E <= last_end, and return keys, ``window_end`` (epoch seconds)
+    and the summed weight for every end whose sum is positive.
+
+    ``block`` must be a multiple of ``step`` and at least the widest range.
+    """
+    keys = list(keys)
+    spans = _spans(_ranges(df, keys, first_end, last_end, weight), keys, step, block, out)
+    return _ends(spans, keys, step, out)
+
+
+def ranged_window_top_n(df: DataFrame, key: str, first_end: str | Column, last_end: str | Column,
+                        step: int, n: int, block: int = DAY) -> DataFrame:
+    """Top n keys by row count (ties by key) for every window end, as
+    window_end, rank, key, cnt.
+
+    Only counts of at least 2 are spread to all their window ends. A key
+    counted once in a window can rank there only if fewer than n keys have 2
+    or more, so single counts are spread only into those deficient window
+    ends, found from the (time-bounded) set of all window ends. Long-tail keys
+    seen once therefore cost one span row, not one row per window.
+    """
+    ranges = _ranges(df, [key], first_end, last_end, None)
+    spans = _spans(ranges, [key], step, block, "cnt")
+    ends = (ranges.select("_first", "_last").distinct()
+            .select(F.explode(F.sequence("_first", "_last", F.lit(step).cast("long"))).alias("window_end"))
+            .distinct())
+    many = _ends(spans.where(F.col("cnt") >= 2), [key], step, "cnt")
+    full = (many.groupBy("window_end").agg(F.count(F.lit(1)).alias("_k"))
+            .where(F.col("_k") >= n).select("window_end"))
+    short = ends.join(full, "window_end", "left_anti")
+    join_block = max(step, block // 24 - (block // 24) % step)
+    singles = (spans.where(F.col("cnt") < 2)
+               .withColumn("_jb", F.explode(F.sequence(_block_of(F.col("_lo"), join_block),
+                                                       _block_of(F.col("_hi"), join_block)))))
+    short = short.withColumn("_jb", _block_of(F.col("window_end"), join_block))
+    single_rows = (singles.join(short, "_jb")
+                   .where(F.col("window_end").between(F.col("_lo"), F.col("_hi")))
+                   .select(key, "window_end", "cnt"))
+    candidates = many.unionByName(single_rows)
+    ranked = top_n(candidates, ["window_end"], [F.col("cnt").desc(), F.col(key).asc()], n)
+    return ranked.select("window_end", "rank", key, "cnt")
+
+
 def sliding_window_counts(df: DataFrame, keys: Sequence[str], seconds: str | Column,
                           size: int, slide: int, block: int = DAY, out: str = "cnt") -> DataFrame:
     """Rows per key in every window [start, start+size) with start a multiple of
@@ -73,3 +119,10 @@ def sliding_window_counts(df: DataFrame, keys: Sequence[str], seconds: str | Col
     first, last = window_end_ranges(seconds, size, slide)
     return ranged_window_counts(df, keys, first, last, slide,
                                 block=max(block - block % slide, size), out=out)
+
+
+def sliding_window_top_n(df: DataFrame, key: str, seconds: str | Column, size: int, slide: int,
+                         n: int, block: int = DAY) -> DataFrame:
+    """Top n keys by rows in every sliding window (see :func:`ranged_window_top_n`)."""
+    first, last = window_end_ranges(seconds, size, slide)
+    return ranged_window_top_n(df, key, first, last, slide, n, block=max(block - block % slide, size))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.hashing import visitor_slot
 from tidemark.functions.text import ranking_board
 from tidemark.functions.time import HOUR, event_time, local_day, tumbling_end
-from tidemark.operators.sliding import sliding_window_counts
+from tidemark.operators.sliding import sliding_window_counts, sliding_window_top_n
 from tidemark.operators.topn import top_n
 from tidemark.sources.sinks import upsert_version
 from tidemark.sources.tables import read_feed
@@ -61,8 +61,8 @@ def item_view_counts(behavior: DataFrame, size: int = SIZE, slide: int = SLIDE)
 def hot_keys(behavior: DataFrame, key: str, n: int = 5, size: int = SIZE,
              slide: int = SLIDE) -> DataFrame:
     """Top n keys by views per window: window_end, rank, key, cnt."""
-    ranked = top_n(view_counts(behavior, key, size, slide), ["window_end"],
-                   [F.col("cnt").desc(), F.col(key).asc()], n)
+    views = exact_views(behavior).where(F.col(key).isNotNull())
+    ranked = sliding_window_top_n(views, key, "ts", size, slide, n)
     return ranked.select(event_time("window_end").alias("window_end"), "rank", key, "cnt")
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import ranking_board
 from tidemark.functions.time import HOUR, event_time, tumbling_end, window_end_ranges
 from tidemark.operators.arrival import prior_high_water
-from tidemark.operators.sliding import ranged_window_counts, sliding_window_counts
+from tidemark.operators.sliding import (ranged_window_counts, ranged_window_top_n,
+                                        sliding_window_counts)
 from tidemark.operators.topn import top_n
 from tidemark.session import ship_code
 from tidemark.sources.sinks import write_outputs
@@ -108,8 +109,10 @@ def hot_page_counts(requests: DataFrame, size: int = SIZE, slide: int = SLIDE,
 
 def hot_pages(requests: DataFrame, n: int = 3, size: int = SIZE, slide: int = SLIDE,
               disorder: int = DISORDER, lateness: int = LATENESS) -> DataFrame:
-    counts = hot_page_counts(requests, size, slide, disorder, lateness)
-    ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("url").asc()], n)
+    rows = _with_lateness(requests, size, slide, disorder, lateness)
+    counted = rows.where(F.col("first_end") <= F.col("last_end"))
+    ranked = ranged_window_top_n(counted, "url", "first_end", "last_end", slide, n,
+                                 block=max(86400 - 86400 % slide, size))
     return ranked.select(event_time("window_end").alias("window_end"), "rank", "url", "cnt")
 
 
