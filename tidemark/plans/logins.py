@@ -32,9 +32,9 @@ def _is_fail(c: str) -> F.Column:
     return F.coalesce(F.col(c) == "fail", F.lit(False))
 
 
-def _previous(logins: DataFrame, n: int) -> DataFrame:
+def _previous(logins: DataFrame, n: int, after: int = 0) -> DataFrame:
     rows = logins.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    return with_neighbours(rows, ["user_id"], ORDER, "ts", n, ["ts", "login_state"])
+    return with_neighbours(rows, ["user_id"], ORDER, "ts", ["ts", "login_state"], before=n, after=after)
 
 
 def _warnings(matches: DataFrame, first: str, message: str) -> DataFrame:
@@ -87,8 +87,7 @@ def login_fail_bursts(logins: DataFrame, min_fails: int = 2, horizon: int = 2) -
     (user, block) with the carried max of earlier blocks; periods are then
     folded over each chain's sorted distinct fail seconds (with their counts).
     """
-    rows = _previous(logins, 1)
-    rows = with_neighbours(rows, ["user_id"], ORDER, "ts", 1, ["ts", "login_state"], "next")
+    rows = _previous(logins, 1, after=1)
     fails = rows.where(_is_fail("login_state"))
     starts = ~_is_fail("prev1_login_state") | (F.col("ts") - F.col("prev1_ts") > horizon)
     fails = fails.withColumn("_start", F.when(starts, F.col("ts")))
