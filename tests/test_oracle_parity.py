@@ -34,6 +34,7 @@ CASES = [
     (marketing.marketing_total_job, marketing.MARKETING_TOTAL_SQL),
     (marketing.marketing_funnel_daily_job, marketing.MARKETING_FUNNEL_DAILY_SQL),
     (marketing.channel_daily_users_job, marketing.CHANNEL_DAILY_USERS_SQL),
+    (marketing.channel_conversion_daily_job, marketing.CHANNEL_CONVERSION_DAILY_SQL),
     (ads.ad_clicks_by_province_job, ads.AD_CLICKS_BY_PROVINCE_SQL),
     (ads.top_ads_by_province_job, ads.TOP_ADS_BY_PROVINCE_SQL),
     (ads.ad_click_counts_daily_job, ads.AD_CLICK_COUNTS_DAILY_SQL),

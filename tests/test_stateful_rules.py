@@ -41,3 +41,21 @@ def test_tx_pay_match_matches_greedy_walk(spark, scale, bounds):
     matched = sum(1 for x in got if x[5] == "matched")
     assert matched + sum(1 for x in got if x[5] == "unmatched_pay") == len(pays)
     assert matched + sum(1 for x in got if x[5] == "unmatched_receipt") == len(receipts)
+
+
+def test_unreceipted_pays_follow_the_greedy_walk(spark):
+    base = data_dir("odd")
+    o = spark.read.parquet(f"{base}/order_events.parquet").collect()
+    r = spark.read.parquet(f"{base}/receipt_events.parquet").collect()
+    pays = [(x.tx_id, x.order_id, x.ts) for x in o if x.tx_id not in (None, "") and x.ts is not None]
+    receipts = [(x.tx_id, x.pay_channel, x.ts) for x in r if x.tx_id is not None and x.ts is not None]
+    expected = {}
+    for tx, order_id, pay_t, _rt, _ch, status in greedy_match(pays, receipts, -3, 5):
+        if pay_t is None:
+            continue
+        hour = pay_t - pay_t % 3600 + 3600
+        total, missing = expected.get(hour, (0, 0))
+        expected[hour] = (total + 1, missing + (status == "unmatched_pay"))
+    got = {_sec(x.window_end): (x.pays, x.unreceipted)
+           for x in orders.unreceipted_pays_hourly_job(spark, base).collect()}
+    assert got == expected

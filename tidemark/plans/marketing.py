@@ -68,6 +68,13 @@ def channel_daily_users(events: DataFrame) -> DataFrame:
         F.count_distinct(engaged).alias("users"), F.count_distinct(installer).alias("installers"))
 
 
+def channel_conversion_daily(events: DataFrame) -> DataFrame:
+    """Per channel and UTC+8 day: installs per click (null without clicks), to rank channels."""
+    funnel = marketing_funnel_daily(events)
+    rate = F.when(F.col("clicks") > 0, F.col("installs") / F.col("clicks"))
+    return funnel.select("channel", "day", "clicks", "installs", rate.cast("double").alias("install_rate"))
+
+
 # --- oracle SQL (DuckDB) -----------------------------------------------------
 
 _DUCK_SEC = "(ts_ms // 1000)"
@@ -116,6 +123,15 @@ FROM n WHERE stage <> 'UNINSTALL' GROUP BY ALL
 """
 
 
+CHANNEL_CONVERSION_DAILY_SQL = f"""
+WITH {_DUCK_NORM}
+SELECT channel, day, count(*) FILTER (WHERE stage = 'CLICK') AS clicks,
+       count(*) FILTER (WHERE stage = 'INSTALL') AS installs,
+       CASE WHEN clicks > 0 THEN installs / clicks END AS install_rate
+FROM n WHERE stage IN ('CLICK', 'DOWNLOAD', 'INSTALL', 'UNINSTALL') GROUP BY ALL
+"""
+
+
 # --- jobs ---------------------------------------------------------------------
 
 def marketing_by_channel_job(spark, base):
@@ -132,3 +148,7 @@ def marketing_funnel_daily_job(spark, base):
 
 def channel_daily_users_job(spark, base):
     return channel_daily_users(_feed(spark, base))
+
+
+def channel_conversion_daily_job(spark, base):
+    return channel_conversion_daily(_feed(spark, base))

@@ -152,6 +152,17 @@ def order_settlement(orders: DataFrame, receipts: DataFrame, lower: int = RECEIP
                          F.when(has_pay, F.coalesce("hit", F.lit(False))).alias("receipt_matched"))
 
 
+def unreceipted_pays_hourly(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Pays left without a receipt by the one-to-one reconciliation, per UTC hour
+    of the pay, with their share of all pays: the follow-up list for the
+    payment provider."""
+    result = tx_pay_match(orders, receipts).where(F.col("pay_ts").isNotNull())
+    hour = event_time(tumbling_end(F.unix_seconds("pay_ts"), HOUR)).alias("window_end")
+    unmatched = F.col("status") == "unmatched_pay"
+    out = result.groupBy(hour).agg(F.count(F.lit(1)).alias("pays"), F.count_if(unmatched).alias("unreceipted"))
+    return out.withColumn("unreceipted_share", (F.col("unreceipted") / F.col("pays")).cast("double"))
+
+
 def pay_receipt_latency(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     pairs = tx_pay_pairs(orders, receipts)
     offset = F.unix_seconds("receipt_ts") - F.unix_seconds("pay_ts")
@@ -292,3 +303,7 @@ def pay_receipt_latency_job(spark, base):
 
 def order_payment_latency_hourly_job(spark, base):
     return order_payment_latency_hourly(_orders(spark, base))
+
+
+def unreceipted_pays_hourly_job(spark, base):
+    return unreceipted_pays_hourly(_orders(spark, base), _receipts(spark, base))
