@@ -53,3 +53,11 @@ def test_click_outputs_and_existing_path_is_refused(spark):
     assert _count(spark, paths["blacklist"]) == ads.click_blacklist(clicks).count()
     with pytest.raises(Exception):
         ads.run_ad_clicks_with_blacklist(clicks, out)
+
+
+def test_hot_pages_outputs(spark):
+    requests = pages.parse_access_log(read_feed(spark, data_dir("odd"), "access_log"))[0]
+    out = tempfile.mkdtemp(prefix="tidemark-pages-")
+    paths = pages.run_hot_pages(requests, f"{out}/pages")
+    assert _count(spark, paths["rankings"]) == pages.hot_pages(requests).count()
+    assert _count(spark, paths["late"]) == pages.late_page_requests(requests).count()

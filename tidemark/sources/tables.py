@@ -24,10 +24,11 @@ def stream_path(path: str) -> str:
     return path
 
 
-def stream_feed(spark: SparkSession, base: str, name: str,
+def stream_feed(spark: SparkSession, name: str, path: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one feed as a stream of its files, oldest first."""
+    """A feed (one file or a folder the collectors write into) as a stream of
+    its files, oldest first, with its fixed schema."""
     reader = spark.readStream.schema(FEEDS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(feed_path(base, name)))
+    return reader.parquet(stream_path(path))

@@ -20,8 +20,9 @@ from tidemark.operators.topn import top_n
 from tidemark.plans.pages import (DISORDER, LATENESS, SIZE, SLIDE, hot_page_counts,
                                   late_page_requests, parse_access_log)
 from tidemark.sources.tables import feed_path
-from tidemark.streaming.sinks import BATCH, read_batches, read_keyed, start, upserter, write_batch
-from tidemark.streaming.windows import replay_feed, read_stream
+from tidemark.streaming.sinks import BATCH, read_keyed, start, upserter, write_batch
+from tidemark.sources.tables import stream_feed
+from tidemark.streaming.windows import replay_feed
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -34,7 +35,7 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
 def hot_pages_stream(spark: SparkSession, source: str, out: str, n: int = 3, size: int = SIZE,
                      slide: int = SLIDE, disorder: int = DISORDER, lateness: int = LATENESS,
                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    lines = read_stream(spark, "access_log", source, max_files_per_trigger)
+    lines = stream_feed(spark, "access_log", source, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -64,7 +65,3 @@ def hot_pages_stream_job(spark, base):
                   lambda o: hot_pages_stream(spark, feed_path(base, "access_log"), o))
     ranked = read_keyed(spark, f"{out}/rankings", ["window_end", "rank"])
     return ranked.select(event_time("window_end").alias("window_end"), "rank", "url", "cnt")
-
-
-def late_rows_of(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/late")

@@ -27,7 +27,8 @@ from tidemark.session import ship_code
 from tidemark.sources.tables import feed_path
 from tidemark.streaming.clock import event_clock
 from tidemark.streaming.sinks import (read_batches, read_keyed, start, upserter, write_batch)
-from tidemark.streaming.windows import replay_feed, read_stream
+from tidemark.sources.tables import stream_feed
+from tidemark.streaming.windows import replay_feed
 
 ORDER_DELAY = "1 minute"
 LOGIN_DELAY = "3 minutes"
@@ -135,7 +136,7 @@ def order_status_stream(spark: SparkSession, source: str, out: str, delay: str =
     time) for the missing side before its outcome is written.
     """
     ship_code(spark)
-    raw = read_stream(spark, "order_events", source, max_files_per_trigger)
+    raw = stream_feed(spark, "order_events", source, max_files_per_trigger)
     rows = (raw.where(F.col("ts").isNotNull() & F.col("event_type").isin("create", "pay"))
             .select("order_id", "event_type", "ts", F.timestamp_seconds("ts").alias("t")))
     decided = (event_clock(rows, "t", delay, out).groupBy("order_id")
@@ -191,7 +192,7 @@ def order_timeout_cep_stream(spark: SparkSession, source: str, out: str, delay:
     """Created orders matched with their first pay within the limit (main
     output) or timed out at the deadline (side output)."""
     ship_code(spark)
-    raw = read_stream(spark, "order_events", source, max_files_per_trigger)
+    raw = stream_feed(spark, "order_events", source, max_files_per_trigger)
     rows = (raw.where(F.col("ts").isNotNull() & F.col("event_type").isin("create", "pay"))
             .select("order_id", "event_type", "ts", F.timestamp_seconds("ts").alias("t")))
     decided = (event_clock(rows, "t", delay, out).groupBy("order_id")
@@ -244,7 +245,7 @@ def _login_fn(times: int, within: int, inclusive: bool, message: str):
 
 def _login_stream(spark, source, out, fn, delay, max_files, available_now) -> StreamingQuery:
     ship_code(spark)
-    raw = read_stream(spark, "login_events", source, max_files)
+    raw = stream_feed(spark, "login_events", source, max_files)
     rows = (raw.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
             .select("user_id", "ts", "login_state", "ip", F.timestamp_seconds("ts").alias("t")))
     warnings = (event_clock(rows, "t", delay, out).groupBy("user_id")
@@ -324,7 +325,7 @@ def login_fail_bursts_stream(spark: SparkSession, source: str, out: str, min_fai
     """Failure periods of a user with at least ``min_fails`` fails, warned when
     the period is over (a period timer fires at its end)."""
     ship_code(spark)
-    raw = read_stream(spark, "login_events", source, max_files_per_trigger)
+    raw = stream_feed(spark, "login_events", source, max_files_per_trigger)
     rows = (raw.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
             .select("user_id", "ts", "login_state", "ip", F.timestamp_seconds("ts").alias("t")))
     warnings = (event_clock(rows, "t", delay, out).groupBy("user_id")
@@ -379,7 +380,7 @@ def click_blacklist_stream(spark: SparkSession, source: str, out: str, limit: in
                            available_now: bool = True) -> StreamingQuery:
     """Kept clicks to one table and blacklist warnings to a side output."""
     ship_code(spark)
-    raw = read_stream(spark, "ad_clicks", source, max_files_per_trigger)
+    raw = stream_feed(spark, "ad_clicks", source, max_files_per_trigger)
     rows = (raw.where(F.col("ts").isNotNull())
             .select("user_id", "ad_id", "province", "city", "ts", local_day("ts").alias("day"),
                     F.timestamp_seconds("ts").alias("t")))
@@ -452,8 +453,8 @@ def tx_pay_match_stream(spark: SparkSession, orders_source: str, receipts_source
                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Matched pairs to the main output, unmatched pays and receipts to side outputs."""
     ship_code(spark)
-    orders = read_stream(spark, "order_events", orders_source, max_files_per_trigger)
-    receipts = read_stream(spark, "receipt_events", receipts_source, max_files_per_trigger)
+    orders = stream_feed(spark, "order_events", orders_source, max_files_per_trigger)
+    receipts = stream_feed(spark, "receipt_events", receipts_source, max_files_per_trigger)
     pays = (orders.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != "") & F.col("ts").isNotNull())
             .select("tx_id", F.lit("pay").alias("side"), "order_id",
                     F.lit(None).cast("string").alias("pay_channel"), "ts"))

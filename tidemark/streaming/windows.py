@@ -16,9 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.hashing import visitor_slot
 from tidemark.functions.time import millis_to_seconds
 from tidemark.operators.topn import top_n
-from tidemark.schemas import FEEDS
 from tidemark.session import run_folder
-from tidemark.sources.tables import feed_path, stream_path
+from tidemark.sources.tables import feed_path, stream_feed
 from tidemark.streaming.clock import event_clock, mark_end_of_input
 from tidemark.streaming.sinks import (appender, drain, read_batches, read_keyed, start,
                                       upserter, write_batch)
@@ -29,14 +28,6 @@ CLICK_DELAY = "1 hour"
 PAYMENT_DELAY = "1 minute"
 
 
-def read_stream(spark: SparkSession, feed: str, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A feed (one file or a folder of files) as a stream with its fixed schema."""
-    reader = spark.readStream.schema(FEEDS[feed])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(source))
-
-
 def sliding_counts(events: DataFrame, keys: list[str], size: str, slide: str) -> DataFrame:
     """Per-key counts of sliding windows as two chained stateful aggregations.
 
@@ -53,7 +44,7 @@ def sliding_counts(events: DataFrame, keys: list[str], size: str, slide: str) ->
 
 
 def _views(spark, source, max_files):
-    raw = read_stream(spark, "user_behavior", source, max_files)
+    raw = stream_feed(spark, "user_behavior", source, max_files)
     return raw.where((F.lower("behavior") == "pv") & F.col("ts").isNotNull())
 
 
@@ -82,7 +73,7 @@ def hot_items_stream(spark: SparkSession, source: str, out: str, n: int = 5, del
                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Counts per item and window close with the window; each micro-batch ranks the
     windows it closes (all items of a window close in the same micro-batch)."""
-    raw = read_stream(spark, "user_behavior", source, max_files_per_trigger)
+    raw = stream_feed(spark, "user_behavior", source, max_files_per_trigger)
     views = raw.where((F.col("behavior") == "pv") & F.col("ts").isNotNull()).select(
         F.timestamp_seconds("ts").alias("t"), "item_id")
     counts = sliding_counts(event_clock(views, "t", delay, out), ["item_id"], "1 hour", "5 minutes")
@@ -97,7 +88,7 @@ def hot_items_stream(spark: SparkSession, source: str, out: str, n: int = 5, del
 def province_clicks_stream(spark: SparkSession, source: str, out: str, delay: str = CLICK_DELAY,
                            max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
-    raw = read_stream(spark, "ad_clicks", source, max_files_per_trigger)
+    raw = stream_feed(spark, "ad_clicks", source, max_files_per_trigger)
     clicks = raw.where(F.col("ts").isNotNull() & F.col("province").isNotNull()).select(
         F.timestamp_seconds("ts").alias("t"), "province")
     counts = sliding_counts(event_clock(clicks, "t", delay, out), ["province"], "1 hour", "5 minutes")
@@ -107,7 +98,7 @@ def province_clicks_stream(spark: SparkSession, source: str, out: str, delay: st
 def channel_counts_stream(spark: SparkSession, source: str, out: str, delay: str = MARKETING_DELAY,
                           max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
-    raw = read_stream(spark, "marketing_events", source, max_files_per_trigger)
+    raw = stream_feed(spark, "marketing_events", source, max_files_per_trigger)
     events = raw.where(F.col("ts_ms").isNotNull() & F.col("channel").isNotNull()
                        & F.col("behavior").isNotNull() & (F.upper("behavior") != "UNINSTALL"))
     events = events.select(F.timestamp_seconds(millis_to_seconds("ts_ms")).alias("t"), "channel", "behavior")
@@ -170,8 +161,8 @@ def pay_receipt_join_stream(spark: SparkSession, orders_source: str, receipts_so
     """Stream-stream interval join: every pay/receipt pair with equal tx id and
     receipt time in [pay + lower, pay + upper]; state on both sides is dropped
     once the watermark passes the bound."""
-    orders = read_stream(spark, "order_events", orders_source, max_files_per_trigger)
-    receipts = read_stream(spark, "receipt_events", receipts_source, max_files_per_trigger)
+    orders = stream_feed(spark, "order_events", orders_source, max_files_per_trigger)
+    receipts = stream_feed(spark, "receipt_events", receipts_source, max_files_per_trigger)
     pays = (orders.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != "") & F.col("ts").isNotNull())
             .select(F.col("tx_id").alias("p_tx"), "order_id", F.timestamp_seconds("ts").alias("pay_ts"))
             .withWatermark("pay_ts", delay))
