@@ -152,3 +152,17 @@ def test_whole_replay_equals_batch(spark, job, batch_name):
             expected = getattr(mod, f"{batch_name}_job")(spark, base).collect()
             break
     assert_same_rows(job(spark, base).collect(), expected)
+
+
+ODD_REPLAYS = [
+    (stateful.order_status_stream_job, orders.order_pay_status_job),
+    (stateful.login_fail_bursts_stream_job, logins.login_fail_bursts_job),
+    (stateful.tx_pay_match_stream_job, orders.tx_pay_match_job),
+    (stateful.click_blacklist_stream_job, ads.click_blacklist_job),
+]
+
+
+@pytest.mark.parametrize("job,batch_job", ODD_REPLAYS, ids=[b.__name__ for _, b in ODD_REPLAYS])
+def test_replay_of_odd_rows_equals_batch(spark, job, batch_job):
+    base = data_dir("odd")
+    assert_same_rows(job(spark, base).collect(), batch_job(spark, base).collect())
