@@ -60,19 +60,21 @@ def run_order_pay_status(orders: DataFrame, out: str) -> dict[str, str]:
 
 def order_timeout_cep(orders: DataFrame, limit: int = PAY_LIMIT) -> DataFrame:
     """Each created order: paid when its first pay not before the create comes
-    within the limit, else a timeout at the deadline. One shuffle by order:
-    the earliest create is a window value, and the final aggregation reuses
-    the same partitioning."""
-    rows = orders.where(F.col("ts").isNotNull() & F.col("event_type").isin("create", "pay"))
-    is_create = F.col("event_type") == "create"
-    created = F.min(F.when(is_create, F.col("ts"))).over(Window.partitionBy("order_id"))
-    rows = rows.withColumn("_c", created).where(F.col("_c").isNotNull())
-    firsts = rows.groupBy("order_id").agg(
-        F.min("_c").alias("c"),
-        F.min(F.when((F.col("event_type") == "pay") & (F.col("ts") >= F.col("_c")), F.col("ts"))).alias("p"))
+    within the limit, else a timeout at the deadline.
+
+    The earliest create per order is a partial aggregation; pays are joined to
+    it (an equi-join that adaptive execution splits for a skewed order) and
+    reduced to the first pay not before the create.
+    """
+    rows = orders.where(F.col("ts").isNotNull())
+    creates = (rows.where(F.col("event_type") == "create").groupBy("order_id")
+               .agg(F.min("ts").alias("c")))
+    pays = rows.where(F.col("event_type") == "pay").select("order_id", F.col("ts").alias("pay_t"))
+    firsts = (pays.join(creates, "order_id").where(F.col("pay_t") >= F.col("c"))
+              .groupBy("order_id").agg(F.min("pay_t").alias("p")))
+    both = creates.join(firsts, "order_id", "left")
     in_time = F.col("p").isNotNull() & (F.col("p") < F.col("c") + limit)
-    return _status_frame(firsts, F.when(in_time, "paid").otherwise("timeout"),
-                         F.when(in_time, F.col("p")))
+    return _status_frame(both, F.when(in_time, "paid").otherwise("timeout"), F.when(in_time, F.col("p")))
 
 
 def run_order_timeout_cep(orders: DataFrame, out: str) -> dict[str, str]:
