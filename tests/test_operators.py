@@ -74,3 +74,14 @@ def test_prior_high_water_matches_running_max(spark):
         expected[seq] = best
         best = t if best is None else max(best, t)
     assert got == expected
+
+
+def test_positions_match_row_number(spark):
+    from tidemark.operators.topn import positions
+    rng = random.Random(11)
+    rows = [(rng.randint(1, 4), rng.randint(0, 50), rng.choice(["x", "y", None]), i) for i in range(1500)]
+    df = spark.createDataFrame(rows, "g long, t long, c string, i long")
+    got = {r.i: r.pos for r in positions(df, ["g"], "t", [F.col("c").asc_nulls_first(), F.col("i")]).collect()}
+    w = Window.partitionBy("g").orderBy("t", F.col("c").asc_nulls_first(), "i")
+    expected = {r.i: r.pos for r in df.withColumn("pos", F.row_number().over(w)).collect()}
+    assert got == expected

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.topn import positions
+
 
 def interval_pairs(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
                    lower: int, upper: int) -> DataFrame:
@@ -67,13 +69,15 @@ def greedy_one_to_one(left: DataFrame, right: DataFrame, key: str, left_sort: Se
     return _unpack(lefts.select("_k", "l", "r").unionByName(rights.select("_k", "l", "r")), key)
 
 
-def ranked_one_to_one(left: DataFrame, right: DataFrame, key: str, left_sort: Sequence[Column],
-                      right_sort: Sequence[Column]) -> DataFrame:
-    """One-to-one matching per key with no time range: the i-th left row (in
-    ``left_sort`` order) takes the i-th right row. Same output as
-    :func:`greedy_one_to_one`, computed as a full outer join on (key, rank)."""
-    rank_l = left.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(*left_sort)))
-    rank_r = right.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(*right_sort)))
+def ranked_one_to_one(left: DataFrame, right: DataFrame, key: str, left_time: str,
+                      left_ties: Sequence[Column], right_time: str,
+                      right_ties: Sequence[Column]) -> DataFrame:
+    """One-to-one matching per key with no time range: the i-th left row (by
+    time, then ``left_ties``) takes the i-th right row. Same output as
+    :func:`greedy_one_to_one`, computed as a full outer join on (key, position),
+    with positions numbered per (key, second) so a busy key is not one task."""
+    rank_l = positions(left, [key], left_time, left_ties, "_rank")
+    rank_r = positions(right, [key], right_time, right_ties, "_rank")
     l = rank_l.select(F.col(key).alias("_k"), "_rank",
                       F.struct(*[F.col(c) for c in left.columns if c != key]).alias("l"))
     r = rank_r.select(F.col(key).alias("_k"), "_rank",

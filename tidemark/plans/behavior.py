@@ -15,7 +15,7 @@ from tidemark.functions.hashing import visitor_slot
 from tidemark.functions.text import ranking_board
 from tidemark.functions.time import HOUR, event_time, local_day, tumbling_end
 from tidemark.operators.sliding import sliding_window_counts, sliding_window_top_n
-from tidemark.operators.topn import top_n
+from tidemark.operators.topn import positions, top_n
 from tidemark.sources.sinks import upsert_version
 from tidemark.sources.tables import read_feed
 from tidemark.sources.text import to_csv_line
@@ -213,19 +213,12 @@ def running_unique_visitors(behavior: DataFrame) -> DataFrame:
     """Per hour, each slot's first view time and its 1-based position among the
     hour's slots ordered by first view time, then slot.
 
-    Positions are computed without one task per hour: slots are counted per
-    (hour, second) (at most 3,600 rows per hour), a running sum over those
-    counts gives each second's offset, and slots are numbered inside their
-    (hour, second) only.
+    Positions are numbered per (hour, second) with per-second offsets
+    (:func:`positions`), so a busy hour is not one task.
     """
     visitors = _hourly_visitors(behavior).withColumn("slot", visitor_slot("user_id"))
     firsts = visitors.groupBy("hour_end", "slot").agg(F.min("first_ts").alias("first_ts"))
-    per_second = firsts.groupBy("hour_end", "first_ts").agg(F.count(F.lit(1)).alias("n"))
-    by_hour = Window.partitionBy("hour_end").orderBy("first_ts").rowsBetween(Window.unboundedPreceding, 0)
-    offsets = per_second.withColumn("before", F.sum("n").over(by_hour) - F.col("n"))
-    within = Window.partitionBy("hour_end", "first_ts").orderBy("slot")
-    ranked = (firsts.join(offsets.select("hour_end", "first_ts", "before"), ["hour_end", "first_ts"])
-              .withColumn("uv", F.col("before") + F.row_number().over(within)))
+    ranked = positions(firsts, ["hour_end"], "first_ts", [F.col("slot")], "uv")
     return ranked.select(event_time("hour_end").alias("window_end"),
                          event_time("first_ts").alias("ts"), F.col("uv").cast("long").alias("uv"))
 

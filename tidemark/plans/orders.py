@@ -118,8 +118,8 @@ def tx_pay_match(orders: DataFrame, receipts: DataFrame, lower: int | None = REC
     p_sort = [F.col("pay_t"), F.col("order_id")]
     r_sort = [F.col("receipt_t"), F.col("pay_channel").isNotNull(), F.col("pay_channel")]
     if lower is None and upper is None:
-        matched = ranked_one_to_one(p, r, "tx_id", p_sort, [F.col("receipt_t"),
-                                                            F.col("pay_channel").asc_nulls_first()])
+        matched = ranked_one_to_one(p, r, "tx_id", "pay_t", [F.col("order_id")],
+                                    "receipt_t", [F.col("pay_channel").asc_nulls_first()])
     else:
         matched = greedy_one_to_one(p, r, "tx_id", p_sort, r_sort,
                                     -(1 << 40) if lower is None else lower,
