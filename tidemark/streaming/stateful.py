@@ -24,10 +24,9 @@ from tidemark.functions.text import CLICK_WARNING
 from tidemark.functions.time import event_time, local_day
 from tidemark.plans.logins import PAIR_MESSAGE, TRIPLE_MESSAGE
 from tidemark.session import ship_code
-from tidemark.sources.tables import feed_path
+from tidemark.sources.tables import feed_path, stream_feed
 from tidemark.streaming.clock import event_clock
-from tidemark.streaming.sinks import (read_batches, read_keyed, start, upserter, write_batch)
-from tidemark.sources.tables import stream_feed
+from tidemark.streaming.sinks import read_batches, read_keyed, start, upserter, write_batch
 from tidemark.streaming.windows import replay_feed
 
 ORDER_DELAY = "1 minute"
