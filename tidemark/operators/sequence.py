@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +28,9 @@ def _context(rows: DataFrame, keys: list[str], order: list[str], carried: list[s
     asc = [F.col(c).asc_nulls_first() for c in order]
     desc = [F.col(c).desc_nulls_last() for c in order]
     edge = top_n(rows.select(*keys, "_blk", *carried), keys + ["_blk"], desc if before else asc, n, "_rd")
-    edge = edge.withColumn("_pos", F.row_number().over(Window.partitionBy(*keys).orderBy("_blk", *asc)))
+    # At most n rows per (key, block), read by two branches: cached once.
+    edge = (edge.withColumn("_pos", F.row_number().over(Window.partitionBy(*keys).orderBy("_blk", *asc)))
+            .persist(StorageLevel.MEMORY_AND_DISK))
     bound = F.min("_pos") if before else F.max("_pos")
     anchors = edge.groupBy(*keys, "_blk").agg(bound.alias("_target"))
     targets = (F.sequence(F.col("_pos") + 1, F.col("_pos") + n) if before
