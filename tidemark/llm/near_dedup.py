@@ -10,9 +10,8 @@ weight are thrown, so a signature costs one hash per shingle and a few hundred
 darts, however long the text is.
 
 Documents that agree in a whole band of coordinates are candidates. Texts with
-equal words are one candidate, and within a bucket each text is compared with
-the bucket's first and last text instead of with all; texts that match neither
-meet again in smaller buckets. Every link is confirmed on the whole texts.
+equal words are one candidate, and within a bucket all texts are compared with a
+few of them instead of with each other. Every link is confirmed on the whole texts.
 """
 
 from __future__ import annotations
@@ -144,41 +143,44 @@ def _confirmed(pairs: DataFrame, similarity: float) -> DataFrame:
     return pairs.mapInArrow(compare, "a long, b long, bands array<long>, alike boolean")
 
 
-def similar_contents(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links ``a``, ``b`` between different contents that connect all similar ones.
+def similar_contents(base: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links ``a``, ``b`` between different contents that connect the similar ones.
 
-    ``texts`` has one row per content with its text and bands.
+    In each round a few texts of every bucket are compared with all of its texts.
+    Texts that match one of them are done with the bucket; the rest go on to the
+    next round, which compares with twice as many. A large group of copies is
+    settled at once, and a bucket of texts that are all different is compared
+    exhaustively after as many rounds as its size has binary digits.
     """
-    members = texts.select(F.col("__content").alias("a"), F.explode("__bands").alias("band"))
-    links = None
+    texts = (base.where("__content is not null").groupBy("__content")
+             .agg(F.min(F.struct("__row", "__bands")).alias("one")).select("__content", "one.*"))
+    texts = stored(texts, "near_dedup")
+    banded = texts.select(F.col("__content").alias("a"), F.explode("__bands").alias("band"))
+    shared = stored(banded.groupBy("band").count().where("count > 1").select("band"), "near_dedup")
+    members = stored(banded.join(shared, "band"), "near_dedup")
+    needed = texts.join(members.select(F.col("a").alias("__content")).distinct(), "__content").select("__content", "__row")
+    bodies = stored(base.select("__row", "text").join(needed, "__row").select("__content", "text"), "near_dedup")
+    of_a, of_b = bodies.toDF("a", "text_a"), bodies.toDF("b", "text_b")
+    links, leaders = None, 8
     while True:
-        # Only buckets of two and more, stored: Spark can then split the joins on hot buckets and texts.
-        buckets = stored(members.groupBy("band").agg(F.min("a").alias("low"), F.max("a").alias("high"))
-                         .where("low < high"), "near_dedup")
-        if buckets.isEmpty():
-            break
-        pairs = (members.join(buckets, "band")
-                 .select("a", "band", F.explode(F.array("low", "high")).alias("b")).where("a <> b")
-                 .groupBy("a", "b").agg(F.collect_set("band").alias("bands")))
-        of_a = texts.select(F.col("__content").alias("a"), F.col("text").alias("text_a"))
-        of_b = texts.select(F.col("__content").alias("b"), F.col("text").alias("text_b"))
-        checked = stored(_confirmed(pairs.join(of_a, "a").join(of_b, "b"), similarity), "near_dedup")
+        slot = F.pmod(F.xxhash64("a"), F.lit(leaders))
+        chosen = stored(members.groupBy("band", slot.alias("slot")).agg(F.min("a").alias("b")).select("band", "b"), "near_dedup")
+        pairs = members.join(chosen, "band").where("a <> b").groupBy("a", "b").agg(F.collect_set("band").alias("bands"))
+        checked = stored(_confirmed(stored(pairs, "near_dedup").join(of_a, "a").join(of_b, "b"), similarity), "near_dedup")
         found = checked.where("alike").select("a", "b")
         links = found if links is None else links.unionAll(found)
-        # Texts that matched neither end of a bucket form a smaller bucket for the next round.
-        members = (checked.select("a", "alike", F.explode("bands").alias("band"))
-                   .groupBy("a", "band").agg(F.max("alike").alias("alike")).where("not alike").select("a", "band")
-                   .join(buckets.select("band", "low", "high"), "band").where("a <> low and a <> high")
-                   .select("a", "band"))
-    return links if links is not None else texts.sparkSession.createDataFrame([], "a long, b long")
+        settled = (checked.where("alike").select("a", F.explode("bands").alias("band"))
+                   .unionAll(chosen.select(F.col("b").alias("a"), "band")))
+        members = stored(members.join(settled.distinct(), ["a", "band"], "left_anti"), "near_dedup")
+        if members.isEmpty():
+            return links
+        leaders *= 2
 
 
 def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows, stored with ``__row``, and what group each belongs to (``__first``: the row that stands for it)."""
+    """The rows, stored with ``__row``, and the group of each row."""
     base = stored(with_bands(docs).withColumn("__row", F.monotonically_increasing_id()), "near_dedup")
-    chosen = base.where("__content is not null").groupBy("__content").agg(F.min("__row").alias("__row"))
-    texts = stored(base.select("__row", "text", "__bands").join(chosen, "__row"), "near_dedup")
-    joined = components(similar_contents(texts), "near_dedup").toDF("__content", "component")
+    joined = components(similar_contents(base), "near_dedup").toDF("__content", "component")
     rows = base.select("doc_id", "__row", "__content").join(joined, "__content", "left").select(
         "doc_id", "__row", F.coalesce("component", "__content").alias("group"))
     rows = stored(rows, "near_dedup")

@@ -99,11 +99,11 @@ class PieceCache:
     """Encodes blocks of texts, calling ``encode`` once per distinct piece.
 
     ``encode`` maps a list of pieces (bytes) to their id lists. The cache is
-    emptied when it holds ``limit`` pieces, which bounds a worker's memory and
-    changes no result.
+    emptied when it holds ``limit`` pieces, and new pieces are encoded in short
+    lists; both bound a worker's memory and change no result.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], Sequence[Sequence[int]]], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[bytes]], Sequence[Sequence[int]]], limit: int = 500_000):
         self.encode, self.limit = encode, limit
         self._clear()
 
@@ -138,10 +138,11 @@ class PieceCache:
             self._clear()
         hashes = distinct.tolist()
         new = [k for k, h in enumerate(hashes) if h not in self.known]
-        if new:
-            raw, at = data.tobytes(), where[new]
-            self._add([hashes[k] for k in new],
-                      [raw[s:e] for s, e in zip(starts[at].tolist(), ends[at].tolist())])
+        for part in range(0, len(new), 5_000):
+            chosen = new[part:part + 5_000]
+            at = where[chosen]
+            self._add([hashes[k] for k in chosen],
+                      [data[s:e].tobytes() for s, e in zip(starts[at].tolist(), ends[at].tolist())])
         known = self.known
         slot = np.fromiter((known[h] for h in hashes), dtype=np.int64, count=len(hashes))[back]
         begin, size = self.ends[slot], self.ends[slot + 1] - self.ends[slot]

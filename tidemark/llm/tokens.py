@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 from tidemark.llm.pretokens import PieceCache
@@ -10,6 +11,7 @@ from tidemark.llm.pretokens import PieceCache
 @lru_cache(maxsize=2)
 def piece_encoder(path: str) -> PieceCache:
     """Encoder of a byte-level BPE tokenizer file; special tokens in a text are ordinary text."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
