@@ -37,7 +37,7 @@ def _classes() -> np.ndarray:
     return table
 
 
-def _byte_classes(data: np.ndarray) -> np.ndarray:
+def byte_classes(data: np.ndarray) -> np.ndarray:
     """Class of the character that each byte belongs to."""
     table = _classes()
     found = table[:256][data]
@@ -64,7 +64,7 @@ def split_pieces(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     size = len(data)
     if not size:
         return np.zeros(0, dtype=np.int64)
-    kind = _byte_classes(data)
+    kind = byte_classes(data)
     first = np.zeros(size + 1, dtype=bool)
     first[bounds] = True
     first = first[:size]
