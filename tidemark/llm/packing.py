@@ -143,8 +143,9 @@ def pack(pieces: DataFrame, length: int = SEQUENCE) -> DataFrame:
     bins = done[0]
     for more in done[1:]:
         bins = bins.unionAll(more)
-    placed = bins.select(F.monotonically_increasing_id().alias("sequence_id"), F.posexplode("members").alias("at", "p"),
-                         "members")
+    # Numbered before the bins are taken apart, so that all members share the number.
+    numbered = bins.withColumn("sequence_id", F.monotonically_increasing_id())
+    placed = numbered.select("sequence_id", F.posexplode("members").alias("at", "p"), "members")
     before_it = F.aggregate(F.slice("members", 1, F.col("at")), F.lit(0).cast("long"), lambda sum_, m: sum_ + m.length)
     return placed.select("p.*", "sequence_id", before_it.alias("offset"))
 
