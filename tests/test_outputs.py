@@ -61,3 +61,20 @@ def test_hot_pages_outputs(spark):
     paths = pages.run_hot_pages(requests, f"{out}/pages")
     assert _count(spark, paths["rankings"]) == pages.hot_pages(requests).count()
     assert _count(spark, paths["late"]) == pages.late_page_requests(requests).count()
+
+
+def test_results_follow_a_replaced_feed(spark, tmp_path):
+    """A job run again in the same session sees the feed's new rows, not those of the first run."""
+    from tidemark.plans import behavior, logins
+    from tidemark.schemas import FEEDS
+
+    views = [(1, 7, 1, "pv", 1_710_000_000 + k) for k in range(3)]
+    fails = [(1, "10.0.0.1", "fail", 1_710_003_599)]
+    for more in (0, 1):
+        spark.createDataFrame(views * (1 + 2 * more), FEEDS["user_behavior"]).write.mode("overwrite").parquet(
+            f"{tmp_path}/user_behavior.parquet")
+        spark.createDataFrame(fails + more * [(1, "10.0.0.1", "fail", 1_710_003_600)], FEEDS["login_events"]).write.mode(
+            "overwrite").parquet(f"{tmp_path}/login_events.parquet")
+        top = behavior.hot_items_job(spark, str(tmp_path)).collect()
+        assert {row["cnt"] for row in top} == {9 if more else 3}
+        assert logins.login_fail_detect_job(spark, str(tmp_path)).count() == more

@@ -97,10 +97,10 @@ CASES = {
         lambda s, out: read_batches(s, f"{out}/warnings"), logins.login_fail_detect_job),
     "order_pay_status": (["order_events"], lambda s, live, out: stateful.order_status_stream(
         s, live["order_events"], out, max_files_per_trigger=1),
-        lambda s, out: read_keyed(s, f"{out}/status", ["order_id"]), orders.order_pay_status_job),
+        stateful.order_statuses, orders.order_pay_status_job),
     "order_timeout_cep": (["order_events"], lambda s, live, out: stateful.order_timeout_cep_stream(
         s, live["order_events"], out, max_files_per_trigger=1),
-        lambda s, out: read_batches(s, f"{out}/paid").unionByName(read_batches(s, f"{out}/timeout")),
+        stateful.order_matches,
         orders.order_timeout_cep_job),
     "tx_pay_match": (["order_events", "receipt_events"], lambda s, live, out: stateful.tx_pay_match_stream(
         s, live["order_events"], live["receipt_events"], out, max_files_per_trigger=1),
@@ -166,3 +166,26 @@ ODD_REPLAYS = [
 def test_replay_of_odd_rows_equals_batch(spark, job, batch_job):
     base = data_dir("odd")
     assert_same_rows(job(spark, base).collect(), batch_job(spark, base).collect())
+
+
+def test_orders_stay_final_over_many_micro_batches(spark, tmp_path):
+    """Later pays and creates of a decided order don't change or repeat its result."""
+    from tidemark.schemas import FEEDS
+
+    start = 1_710_000_000
+    events = [(1, "create", "", 0), (1, "pay", "a", 10), (2, "create", "", 0), (3, "create", "", 0), (3, "pay", "c", 20),
+              (9, "create", "", 5_000), (1, "pay", "b", 6_000), (2, "pay", "d", 6_000), (3, "create", "", 6_000),
+              (9, "pay", "e", 12_000)]
+    for order_id, kind, tx, at in events:
+        spark.createDataFrame([(order_id, kind, tx, start + at)], FEEDS["order_events"]).coalesce(1).write.mode(
+            "append").parquet(f"{tmp_path}/live")
+    for stream, read, batch in ((stateful.order_status_stream, stateful.order_statuses, orders.order_pay_status),
+                                (stateful.order_timeout_cep_stream, stateful.order_matches, orders.order_timeout_cep)):
+        out = f"{tmp_path}/{batch.__name__}"
+        stream(spark, f"{tmp_path}/live", out, max_files_per_trigger=2).awaitTermination()
+        windows.mark_end_of_input(spark, out)
+        stream(spark, f"{tmp_path}/live", out, max_files_per_trigger=2).awaitTermination()
+        rows = read(spark, out).collect()
+        if batch is orders.order_pay_status:
+            assert {row["order_id"]: row["status"] for row in rows} == {1: "paid", 2: "paid_late", 3: "paid", 9: "paid_late"}
+        assert len(rows) == 4

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import col_of, utc_text
 
-CLICK_WARNING = "click over 100times."
+def click_warning(limit: int) -> str:
+    """Text of the warning for more than ``limit`` clicks."""
+    return f"click over {limit}times."
 
 
 def ranking_board(window_end: str | Column, entries: str | Column, key_label: str,

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,11 +90,7 @@ def ranged_window_top_n(df: DataFrame, key: str, first_end: str | Column, last_e
     ends, found from the (time-bounded) set of all window ends. Long-tail keys
     seen once therefore cost one span row, not one row per window.
     """
-    # The span table feeds three branches; caching it (memory, then disk) means
-    # the input is read once. Lost blocks are recomputed from lineage, and an
-    # identical plan reuses the same cached table.
-    spans = (_spans(_ranges(df, [key], first_end, last_end, None), [key], step, block, "cnt")
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    spans = _spans(_ranges(df, [key], first_end, last_end, None), [key], step, block, "cnt")
     ends = (spans.select("_lo", "_hi").distinct()
             .select(F.explode(F.sequence("_lo", "_hi", F.lit(step).cast("long"))).alias("window_end"))
             .distinct())

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import CLICK_WARNING
+from tidemark.functions.text import click_warning
 from tidemark.functions.time import HOUR, event_time, local_day
 from tidemark.operators.sliding import sliding_window_counts
 from tidemark.operators.topn import top_n
+from tidemark.session import run_folder
 from tidemark.sources.sinks import write_outputs
 from tidemark.sources.tables import read_feed
 
@@ -63,32 +64,45 @@ def click_positions(clicks: DataFrame, limit: int = CLICK_LIMIT) -> DataFrame:
                   F.col("city").asc_nulls_first()], limit + 1, rank_col="pos")
 
 
+def _capped(positions: DataFrame, limit: int) -> DataFrame:
+    return positions.where(F.col("pos") <= limit)
+
+
+def _warnings(positions: DataFrame, limit: int) -> DataFrame:
+    over = positions.where(F.col("pos") == limit + 1)
+    return over.select("user_id", "ad_id", "day", event_time("ts").alias("warn_ts"),
+                       F.lit(click_warning(limit)).alias("message"))
+
+
+def _clicks(positions: DataFrame) -> DataFrame:
+    return positions.select("user_id", "ad_id", "province", "city", event_time("ts").alias("ts"))
+
+
 def click_cap(clicks: DataFrame, limit: int = CLICK_LIMIT) -> DataFrame:
     """The first ``limit`` clicks of every user, ad and day; the rest are dropped."""
-    kept = click_positions(clicks, limit).where(F.col("pos") <= limit)
-    return kept.select("user_id", "ad_id", "province", "city", event_time("ts").alias("ts"))
+    return _clicks(_capped(click_positions(clicks, limit), limit))
 
 
 def click_blacklist(clicks: DataFrame, limit: int = CLICK_LIMIT) -> DataFrame:
     """One warning per user, ad and day, raised by click ``limit + 1``."""
-    over = click_positions(clicks, limit).where(F.col("pos") == limit + 1)
-    return over.select("user_id", "ad_id", "day", event_time("ts").alias("warn_ts"),
-                       F.lit(CLICK_WARNING).alias("message"))
+    return _warnings(click_positions(clicks, limit), limit)
 
 
 def capped_province_counts(clicks: DataFrame, limit: int = CLICK_LIMIT) -> DataFrame:
     """Province window counts over the capped clicks; a blacklisted group's first
     ``limit`` clicks still count."""
-    kept = click_positions(clicks, limit).where(F.col("pos") <= limit)
-    return province_counts(kept)
+    return province_counts(_capped(click_positions(clicks, limit), limit))
 
 
 def run_ad_clicks_with_blacklist(clicks: DataFrame, out: str,
                                  limit: int = CLICK_LIMIT) -> dict[str, str]:
-    """Write capped clicks, blacklist warnings (side output) and province counts."""
-    return write_outputs({"capped_clicks": click_cap(clicks, limit),
-                          "blacklist": click_blacklist(clicks, limit),
-                          "province_counts": capped_province_counts(clicks, limit)}, out)
+    """Write capped clicks, blacklist warnings (side output) and province counts;
+    the clicks are ranked once, for all three."""
+    ranked = write_outputs({"click_positions": click_positions(clicks, limit)}, out)
+    positions = clicks.sparkSession.read.parquet(ranked["click_positions"])
+    return write_outputs({"capped_clicks": _clicks(_capped(positions, limit)),
+                          "blacklist": _warnings(positions, limit),
+                          "province_counts": province_counts(_capped(positions, limit))}, out)
 
 
 # --- oracle SQL (DuckDB) -----------------------------------------------------
@@ -158,8 +172,14 @@ def ad_click_counts_daily_job(spark, base):
     return ad_click_counts_daily(_feed(spark, base))
 
 
+def _with_warnings(spark, base, job: str, output: str) -> DataFrame:
+    """Write all click outputs to a folder of this run, warnings among them, and return one."""
+    paths = run_ad_clicks_with_blacklist(_feed(spark, base), run_folder(spark, job))
+    return spark.read.parquet(paths[output])
+
+
 def click_cap_job(spark, base):
-    return click_cap(_feed(spark, base))
+    return _with_warnings(spark, base, "click_cap", "capped_clicks")
 
 
 def click_blacklist_job(spark, base):
@@ -167,4 +187,4 @@ def click_blacklist_job(spark, base):
 
 
 def ad_clicks_with_blacklist_job(spark, base):
-    return capped_province_counts(_feed(spark, base))
+    return _with_warnings(spark, base, "ad_clicks_with_blacklist", "province_counts")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import event_time, event_time_millis
+from tidemark.session import run_folder
 from tidemark.sources.sinks import write_outputs
 from tidemark.sources.tables import read_feed
 
@@ -166,25 +167,31 @@ WHERE tx_id IS NOT NULL AND trim(tx_id) <> '' AND ts IS NOT NULL
 
 # --- jobs ---------------------------------------------------------------------
 
+def _ingested(spark, base, feed: str) -> DataFrame:
+    """Write a feed's clean events and its quarantine to a folder of this run; return the clean events."""
+    paths = run_ingest(ingest_feed(spark, base, feed), run_folder(spark, f"ingest_{feed}"), feed)
+    return spark.read.parquet(paths[feed])
+
+
 def ingest_user_behavior_job(spark, base):
-    return ingest_feed(spark, base, "user_behavior")[0]
+    return _ingested(spark, base, "user_behavior")
 
 
 def ingest_login_events_job(spark, base):
-    return ingest_feed(spark, base, "login_events")[0]
+    return _ingested(spark, base, "login_events")
 
 
 def ingest_marketing_events_job(spark, base):
-    return ingest_feed(spark, base, "marketing_events")[0]
+    return _ingested(spark, base, "marketing_events")
 
 
 def ingest_ad_clicks_job(spark, base):
-    return ingest_feed(spark, base, "ad_clicks")[0]
+    return _ingested(spark, base, "ad_clicks")
 
 
 def ingest_order_events_job(spark, base):
-    return ingest_feed(spark, base, "order_events")[0]
+    return _ingested(spark, base, "order_events")
 
 
 def ingest_receipt_events_job(spark, base):
-    return ingest_feed(spark, base, "receipt_events")[0]
+    return _ingested(spark, base, "receipt_events")

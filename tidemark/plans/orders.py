@@ -30,8 +30,8 @@ def _receipts(spark: SparkSession, base: str) -> DataFrame:
     return read_feed(spark, base, "receipt_events")
 
 
-def _status_frame(firsts: DataFrame, status, paid_at) -> DataFrame:
-    deadline = F.col("c") + PAY_LIMIT
+def _status_frame(firsts: DataFrame, status, paid_at, limit: int) -> DataFrame:
+    deadline = F.col("c") + limit
     return firsts.select("order_id", status.alias("status"), event_time("c").alias("created_at"),
                          event_time(paid_at).alias("paid_at"), event_time(deadline).alias("deadline"))
 
@@ -42,12 +42,17 @@ def order_pay_status(orders: DataFrame, limit: int = PAY_LIMIT) -> DataFrame:
     firsts = rows.groupBy("order_id").agg(
         F.min(F.when(F.col("event_type") == "create", F.col("ts"))).alias("c"),
         F.min(F.when(F.col("event_type") == "pay", F.col("ts"))).alias("p"))
+    return status_of_times(firsts, limit)
+
+
+def status_of_times(firsts: DataFrame, limit: int = PAY_LIMIT) -> DataFrame:
+    """Status of each order from its first create ``c`` and first pay ``p`` (epoch seconds, null if none)."""
     c, p = F.col("c"), F.col("p")
     status = (F.when(c.isNotNull() & p.isNotNull() & (p < c + limit), "paid")
               .when(c.isNotNull() & p.isNotNull(), "paid_late")
               .when(c.isNotNull(), "timeout")
               .otherwise("missing_create"))
-    return _status_frame(firsts, status, p)
+    return _status_frame(firsts, status, p, limit)
 
 
 def run_order_pay_status(orders: DataFrame, out: str) -> dict[str, str]:
@@ -74,7 +79,7 @@ def order_timeout_cep(orders: DataFrame, limit: int = PAY_LIMIT) -> DataFrame:
               .groupBy("order_id").agg(F.min("pay_t").alias("p")))
     both = creates.join(firsts, "order_id", "left")
     in_time = F.col("p").isNotNull() & (F.col("p") < F.col("c") + limit)
-    return _status_frame(both, F.when(in_time, "paid").otherwise("timeout"), F.when(in_time, F.col("p")))
+    return _status_frame(both, F.when(in_time, "paid").otherwise("timeout"), F.when(in_time, F.col("p")), limit)
 
 
 def run_order_timeout_cep(orders: DataFrame, out: str) -> dict[str, str]:

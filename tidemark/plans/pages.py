@@ -17,7 +17,7 @@ from tidemark.operators.arrival import prior_high_water
 from tidemark.operators.sliding import (ranged_window_counts, ranged_window_top_n,
                                         sliding_window_counts)
 from tidemark.operators.topn import top_n
-from tidemark.session import ship_code
+from tidemark.session import run_folder, ship_code
 from tidemark.sources.sinks import write_outputs
 from tidemark.sources.tables import read_feed
 
@@ -281,7 +281,10 @@ def _requests(spark, base):
 
 
 def parse_access_log_job(spark, base):
-    return _requests(spark, base)
+    """Write parsed requests and the quarantine of bad lines to a folder of this run; return the requests."""
+    requests, rejects = parse_access_log(_feed(spark, base))
+    paths = write_outputs({"requests": requests, "quarantine": rejects}, run_folder(spark, "parse_access_log"))
+    return spark.read.parquet(paths["requests"])
 
 
 def page_counts_job(spark, base):

@@ -64,13 +64,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_dir(path: str) -> str:
-    """Create a local folder if the path is local; remote stores need no mkdir."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
-
-
 _SHIPPED_FLAG = "tidemark.codeShipped"
 
 
@@ -86,9 +79,7 @@ def ship_code(spark: SparkSession) -> None:
     import shutil
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    root = shared_root(spark)
-    local_root = root.removeprefix("file:") if ("://" not in root or root.startswith("file:")) else None
-    folder = ensure_dir(f"{local_root}/code") if local_root else tempfile.mkdtemp(prefix="tidemark-code-")
+    folder = tempfile.mkdtemp(prefix="tidemark-code-")  # Spark serves the archive from here to the executors
     archive = shutil.make_archive(f"{folder}/tidemark-{uuid.uuid4().hex}", "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir="tidemark")
     spark.sparkContext.addPyFile(archive)

@@ -14,13 +14,9 @@ marker that failed a filter would never reach it).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import ensure_dir
-
 # 3000-01-01T00:00:00Z in epoch seconds: later than any event the jobs handle.
 END_OF_INPUT_SECONDS = 32503680000
 
@@ -29,10 +25,17 @@ def end_folder(out: str) -> str:
     return f"{out.rstrip('/')}/_end_of_input"
 
 
+def _open_folder(spark: SparkSession, out: str) -> str:
+    """The signal folder, created by writing an empty table: Spark can't stream from a missing one."""
+    folder = end_folder(out)
+    spark.range(0).select(F.timestamp_seconds("id").alias("_t")).write.mode("ignore").parquet(folder)
+    return folder
+
+
 def mark_end_of_input(spark: SparkSession, out: str) -> None:
     """Signal that the replayed input is complete (idempotent)."""
-    folder = end_folder(out)
-    if os.path.exists(f"{folder.removeprefix('file:')}/_SUCCESS"):
+    folder = _open_folder(spark, out)
+    if not spark.read.schema("_t timestamp").parquet(folder).isEmpty():
         return
     (spark.range(1).select(F.timestamp_seconds(F.lit(END_OF_INPUT_SECONDS)).alias("_t"))
      .coalesce(1).write.mode("append").parquet(folder))
@@ -44,7 +47,7 @@ def event_clock(events: DataFrame, time_col: str, delay: str, out: str | None =
     if out is None:
         return events.withWatermark(time_col, delay)
     spark = events.sparkSession
-    folder = ensure_dir(end_folder(out))
+    folder = _open_folder(spark, out)
     marker = spark.readStream.schema("_t timestamp").parquet(folder)
     marker = marker.select(*[
         F.col("_t").alias(f.name) if f.name == time_col else F.lit(None).cast(f.dataType).alias(f.name)

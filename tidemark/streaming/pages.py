@@ -11,6 +11,7 @@ late for every window go to a side output.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,14 +21,16 @@ from tidemark.operators.topn import top_n
 from tidemark.plans.pages import (DISORDER, LATENESS, SIZE, SLIDE, hot_page_counts,
                                   late_page_requests, parse_access_log)
 from tidemark.sources.tables import feed_path, stream_feed
-from tidemark.streaming.sinks import BATCH, read_keyed, start, upserter, write_batch
+from tidemark.streaming.sinks import BATCH, NO_ROWS_YET, read_keyed, start, upserter, write_batch
 from tidemark.streaming.windows import replay_feed
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     try:
         return spark.read.parquet(path).where(F.col(BATCH) < batch_id)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() not in NO_ROWS_YET:
+            raise
         return None
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.sources.sinks import read_latest, upsert_version
 
 BATCH = "_batch"
+# Reading fails this way if nothing has been written, or only micro-batches without rows.
+NO_ROWS_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -27,8 +30,8 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     """All rows written by :func:`write_batch` (empty with ``schema`` when none yet)."""
     try:
         return spark.read.parquet(path).drop(BATCH)
-    except Exception:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() not in NO_ROWS_YET:
             raise
         return spark.createDataFrame([], schema)
 
@@ -54,8 +57,17 @@ def start(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None]
           mode: str = "append", available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Start a query writing each micro-batch through ``sink``; ``available_now``
     processes what is there and stops (a replay), else it runs until stopped."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A sink may write several outputs; the cache keeps state functions from running for each.
+        batch = batch.persist()
+        try:
+            sink(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     writer = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(sink))
+              .foreachBatch(write))
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

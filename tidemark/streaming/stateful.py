@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidemark.functions.text import CLICK_WARNING
+from tidemark.functions.text import click_warning
 from tidemark.functions.time import event_time, local_day
 from tidemark.plans.logins import PAIR_MESSAGE, TRIPLE_MESSAGE
+from tidemark.plans.orders import status_of_times
 from tidemark.session import ship_code
 from tidemark.sources.tables import feed_path, stream_feed
 from tidemark.streaming.clock import event_clock
-from tidemark.streaming.sinks import read_batches, read_keyed, start, upserter, write_batch
+from tidemark.streaming.sinks import appender, read_batches, start, write_batch
 from tidemark.streaming.windows import replay_feed
 
 ORDER_DELAY = "1 minute"
@@ -68,7 +69,8 @@ def _timer(state: GroupState, at_ms: int) -> None:
 
 
 def _frame(rows: list[list], columns: list[str]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=columns)
+    # Plain objects keep whole numbers exact where a column also has nulls.
+    return pd.DataFrame(rows, columns=columns, dtype=object)
 
 
 BUFFER_STATE = "buf string"
@@ -121,15 +123,33 @@ def _order_status_fn(grace: int, limit: int):
     return fn
 
 
-def _status_columns(df: DataFrame) -> DataFrame:
-    return df.select("order_id", "status", event_time("c").alias("created_at"),
-                     event_time("p").alias("paid_at"), event_time(F.col("c") + PAY_LIMIT).alias("deadline"))
+def order_statuses(spark: SparkSession, out: str, limit: int = PAY_LIMIT) -> DataFrame:
+    """One final status per order from all that :func:`order_status_stream` has decided.
+
+    A decided order's state is dropped, so rows that come later are decided on
+    their own. The earliest create and pay over all decisions settle the order.
+    """
+    decided = read_batches(spark, f"{out}/decided", STATUS_OUT)
+    return status_of_times(decided.groupBy("order_id").agg(F.min("c").alias("c"), F.min("p").alias("p")), limit)
+
+
+def order_matches(spark: SparkSession, out: str, limit: int = PAY_LIMIT) -> DataFrame:
+    """One row per created order from both outputs of :func:`order_timeout_cep_stream`.
+
+    An order that was decided twice counts from its earliest create and pay.
+    """
+    rows = read_batches(spark, f"{out}/paid", STATUS_OUT).unionByName(read_batches(spark, f"{out}/timeout", STATUS_OUT))
+    times = rows.groupBy("order_id").agg(F.min("c").alias("c"), F.min("p").alias("p"))
+    in_time = F.col("p") < F.col("c") + limit
+    return times.select("order_id", F.when(in_time, "paid").otherwise("timeout").alias("status"),
+                        event_time("c").alias("created_at"), event_time(F.when(in_time, F.col("p"))).alias("paid_at"),
+                        event_time(F.col("c") + limit).alias("deadline"))
 
 
 def order_status_stream(spark: SparkSession, source: str, out: str, delay: str = ORDER_DELAY,
                         grace: int = ORDER_GRACE, limit: int = PAY_LIMIT,
                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Per order: paid, paid_late, timeout or missing_create, upserted by order id.
+    """Per order: paid, paid_late, timeout or missing_create, read with :func:`order_statuses`.
 
     A create waits ``grace`` seconds past its deadline (and a lone pay past its
     time) for the missing side before its outcome is written.
@@ -141,8 +161,7 @@ def order_status_stream(spark: SparkSession, source: str, out: str, delay: str =
     decided = (event_clock(rows, "t", delay, out).groupBy("order_id")
                .applyInPandasWithState(_order_status_fn(grace, limit), STATUS_OUT, BUFFER_STATE, "append",
                                        GroupStateTimeout.EventTimeTimeout))
-    return start(_status_columns(decided), f"{out}/_checkpoint", upserter(f"{out}/status"),
-                 "append", available_now)
+    return start(decided, f"{out}/_checkpoint", appender(f"{out}/decided"), "append", available_now)
 
 
 def _order_timeout_fn(limit: int):
@@ -202,7 +221,7 @@ def order_timeout_cep_stream(spark: SparkSession, source: str, out: str, delay:
         write_batch(batch.where("status = 'paid'"), f"{out}/paid", batch_id)
         write_batch(batch.where("status = 'timeout'"), f"{out}/timeout", batch_id)
 
-    return start(_status_columns(decided), f"{out}/_checkpoint", sink, "append", available_now)
+    return start(decided, f"{out}/_checkpoint", sink, "append", available_now)
 
 
 # --- login failure patterns ---------------------------------------------------
@@ -391,7 +410,7 @@ def click_blacklist_stream(spark: SparkSession, source: str, out: str, limit: in
         clicks = batch.where("kind = 'click'").select("user_id", "ad_id", "province", "city",
                                                       event_time("ts").alias("ts"))
         warnings = batch.where("kind = 'warning'").select(
-            "user_id", "ad_id", "day", event_time("ts").alias("warn_ts"), F.lit(CLICK_WARNING).alias("message"))
+            "user_id", "ad_id", "day", event_time("ts").alias("warn_ts"), F.lit(click_warning(limit)).alias("message"))
         write_batch(clicks, f"{out}/clicks", batch_id)
         write_batch(warnings, f"{out}/blacklist", batch_id)
 
@@ -412,10 +431,10 @@ def _match_fn(lower: int, upper: int):
         pays, receipts = _load(state, [[], []])
         for side, order_id, channel, ts in _rows(pdfs, ["side", "order_id", "pay_channel", "ts"]):
             if side == "pay":
-                pays.append([ts, order_id])
+                pays.append([ts, None if order_id is None else int(order_id)])  # sent as text, exact beyond 2^53
             else:
                 receipts.append([ts, channel])
-        pays.sort(key=lambda p: (p[0], p[1]))
+        pays.sort(key=lambda p: (p[0], p[1] is not None, p[1] or 0))
         receipts.sort(key=lambda r: (r[0], _nulls_first(r[1])))
         wm = state.getCurrentWatermarkMs()
         tx = key[0]
@@ -455,10 +474,10 @@ def tx_pay_match_stream(spark: SparkSession, orders_source: str, receipts_source
     orders = stream_feed(spark, "order_events", orders_source, max_files_per_trigger)
     receipts = stream_feed(spark, "receipt_events", receipts_source, max_files_per_trigger)
     pays = (orders.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != "") & F.col("ts").isNotNull())
-            .select("tx_id", F.lit("pay").alias("side"), "order_id",
+            .select("tx_id", F.lit("pay").alias("side"), F.col("order_id").cast("string").alias("order_id"),
                     F.lit(None).cast("string").alias("pay_channel"), "ts"))
     rcpts = (receipts.where(F.col("tx_id").isNotNull() & F.col("ts").isNotNull())
-             .select("tx_id", F.lit("receipt").alias("side"), F.lit(None).cast("long").alias("order_id"),
+             .select("tx_id", F.lit("receipt").alias("side"), F.lit(None).cast("string").alias("order_id"),
                      "pay_channel", "ts"))
     # Each feed keeps its own event-time clock; the union follows the slower one.
     pays = event_clock(pays.withColumn("t", F.timestamp_seconds("ts")), "t", delay, out)
@@ -479,7 +498,6 @@ def tx_pay_match_stream(spark: SparkSession, orders_source: str, receipts_source
 
 # --- bounded replays ------------------------------------------------------------
 
-_STATUS_SCHEMA = "order_id bigint, status string, created_at timestamp, paid_at timestamp, deadline timestamp"
 _WARNING_SCHEMA = "user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, message string"
 _MATCH_SCHEMA = ("tx_id string, order_id bigint, pay_ts timestamp, receipt_ts timestamp, "
                  "pay_channel string, status string")
@@ -488,14 +506,13 @@ _MATCH_SCHEMA = ("tx_id string, order_id bigint, pay_ts timestamp, receipt_ts ti
 def order_status_stream_job(spark, base):
     out = replay_feed(spark, "order_status_stream",
                   lambda o: order_status_stream(spark, feed_path(base, "order_events"), o))
-    return read_keyed(spark, f"{out}/status", ["order_id"])
+    return order_statuses(spark, out)
 
 
 def order_timeout_cep_stream_job(spark, base):
     out = replay_feed(spark, "order_timeout_cep_stream",
                   lambda o: order_timeout_cep_stream(spark, feed_path(base, "order_events"), o))
-    return read_batches(spark, f"{out}/paid", _STATUS_SCHEMA).unionByName(
-        read_batches(spark, f"{out}/timeout", _STATUS_SCHEMA))
+    return order_matches(spark, out)
 
 
 def login_fail_stream_job(spark, base):
