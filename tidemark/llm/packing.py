@@ -94,9 +94,10 @@ def _pack_round(bins: DataFrame, length: int, last: bool) -> DataFrame:
     Items are put in a fixed order first, so a repeated task makes the same bins.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        filled = [batch for batch in batches if batch.num_rows]
+        if not filled:
             return
+        table = pa.Table.from_batches(filled)
         members = table.column("members").combine_chunks()
         bounds = np.asarray(members.offsets, dtype=np.int64)
         flat = members.values
