@@ -148,9 +148,9 @@ def similar_contents(base: DataFrame, similarity: float = SIMILARITY) -> DataFra
 
     In each round a few texts of every bucket are compared with all of its texts.
     Texts that match one of them are done with the bucket; the rest go on to the
-    next round, which compares with twice as many. A large group of copies is
+    next round, which compares with four times as many. A large group of copies is
     settled at once, and a bucket of texts that are all different is compared
-    exhaustively after as many rounds as its size has binary digits.
+    exhaustively after a few rounds.
     """
     texts = (base.where("__content is not null").groupBy("__content")
              .agg(F.min(F.struct("__row", "__bands")).alias("one")).select("__content", "one.*"))
@@ -174,7 +174,7 @@ def similar_contents(base: DataFrame, similarity: float = SIMILARITY) -> DataFra
         members = stored(members.join(settled.distinct(), ["a", "band"], "left_anti"), "near_dedup")
         if members.isEmpty():
             return links
-        leaders *= 2
+        leaders *= 4
 
 
 def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
