@@ -19,6 +19,6 @@ def piece_encoder(path: str) -> PieceCache:
 
     def encode(pieces: list[bytes]) -> list[list[int]]:
         return [coded.ids for coded in
-                tokenizer.encode_batch([piece.decode() for piece in pieces], add_special_tokens=False)]
+                tokenizer.encode_batch_fast([piece.decode() for piece in pieces], add_special_tokens=False)]
 
     return PieceCache(encode)
