@@ -56,6 +56,21 @@ def test_near_duplicates_equal_pairwise_similarity(spark):
     assert sum(row["kept"] for row in rows) == len(set(group.values()))
 
 
+def test_no_link_within_a_bucket_is_lost(spark):
+    """Overlapping excerpts match several compared texts each; every group must still come out whole."""
+    rng = random.Random(5)
+    words = prose(6000, 77).split()
+    starts = sorted(rng.sample(range(5800), 250))
+    base = near_dedup.with_bands(documents(spark, [" ".join(words[at:at + 200]) for at in starts])).selectExpr(
+        "doc_id as __row", "text", "__content", "array(1L) as __bands")
+    groups = {row["node"]: row["component"] for row in near_dedup.similar_contents(base).collect()}
+    contents = [row["__content"] for row in base.orderBy("__row").collect()]
+    found = [groups.get(content, content) for content in contents]
+    for left, right, a, b in zip(starts, starts[1:], found, found[1:]):
+        shared = 196 - (right - left)
+        assert (a == b) == (shared >= 0.8 * (392 - shared))
+
+
 def test_repeated_passages_go_and_first_copies_stay(spark):
     passage = "\n".join(prose(n, n) for n in (20, 4, 15))
     texts = ODD_TEXTS + [prose(30, 1) + "\n" + passage, passage + "\n" + prose(30, 2), prose(30, 3) + "\nshort line", "short line",

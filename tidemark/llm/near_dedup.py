@@ -123,8 +123,8 @@ def with_bands(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.mapInArrow(sign, f"{fields}, __content long, __bands array<long>")
 
 
-def _confirmed(pairs: DataFrame, similarity: float) -> DataFrame:
-    """Each pair's weighted Jaccard similarity over its whole texts, compared with the threshold."""
+def _measured(pairs: DataFrame) -> DataFrame:
+    """Each pair's weighted Jaccard similarity over its whole texts."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text_b"):
@@ -136,15 +136,14 @@ def _confirmed(pairs: DataFrame, similarity: float) -> DataFrame:
             (left, left_owners), (right, right_owners) = sides
             both = np.bincount(left_owners[np.isin(left, right)], minlength=count)
             total = np.bincount(left_owners, minlength=count) + np.bincount(right_owners, minlength=count) - both
-            alike = both >= similarity * total
-            yield pa.record_batch([block.column("a"), block.column("b"), block.column("bands"), pa.array(alike)],
-                                  names=["a", "b", "bands", "alike"])
+            yield pa.record_batch([block.column("a"), block.column("b"), block.column("bands"), pa.array(both / total)],
+                                  names=["a", "b", "bands", "similarity"])
 
-    return pairs.mapInArrow(compare, "a long, b long, bands array<long>, alike boolean")
+    return pairs.mapInArrow(compare, "a long, b long, bands array<long>, similarity double")
 
 
-def similar_contents(base: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links ``a``, ``b`` between different contents that connect the similar ones.
+def _compared(bodies: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
+    """Similarity of the texts of each bucket (``a``) with some of its texts (``b``).
 
     In each round a few texts of every bucket are compared with all of its texts.
     Texts that match one of them are done with the bucket; the rest go on to the
@@ -152,35 +151,60 @@ def similar_contents(base: DataFrame, similarity: float = SIMILARITY) -> DataFra
     settled at once, and a bucket of texts that are all different is compared
     exhaustively after a few rounds.
     """
-    texts = (base.where("__content is not null").groupBy("__content")
-             .agg(F.min(F.struct("__row", "__bands")).alias("one")).select("__content", "one.*"))
-    texts = stored(texts, "near_dedup")
-    banded = texts.select(F.col("__content").alias("a"), F.explode("__bands").alias("band"))
-    shared = stored(banded.groupBy("band").count().where("count > 1").select("band"), "near_dedup")
-    members = stored(banded.join(shared, "band"), "near_dedup")
-    needed = texts.join(members.select(F.col("a").alias("__content")).distinct(), "__content").select("__content", "__row")
-    bodies = stored(base.select("__row", "text").join(needed, "__row").select("__content", "text"), "near_dedup")
     of_a, of_b = bodies.toDF("a", "text_a"), bodies.toDF("b", "text_b")
-    links, leaders = None, 8
+    compared, leaders = None, 8
     while True:
         slot = F.pmod(F.xxhash64("a"), F.lit(leaders))
         chosen = stored(members.groupBy("band", slot.alias("slot")).agg(F.min("a").alias("b")).select("band", "b"), "near_dedup")
         pairs = members.join(chosen, "band").where("a <> b").groupBy("a", "b").agg(F.collect_set("band").alias("bands"))
-        checked = stored(_confirmed(stored(pairs, "near_dedup").join(of_a, "a").join(of_b, "b"), similarity), "near_dedup")
-        found = checked.where("alike").select("a", "b")
-        links = found if links is None else links.unionAll(found)
-        settled = (checked.where("alike").select("a", F.explode("bands").alias("band"))
+        checked = stored(_measured(stored(pairs, "near_dedup").join(of_a, "a").join(of_b, "b")), "near_dedup")
+        compared = checked.drop("bands") if compared is None else compared.unionAll(checked.drop("bands"))
+        settled = (checked.where(F.col("similarity") >= similarity).select("a", F.explode("bands").alias("band"))
                    .unionAll(chosen.select(F.col("b").alias("a"), "band")))
         members = stored(members.join(settled.distinct(), ["a", "band"], "left_anti"), "near_dedup")
         if members.isEmpty():
-            return links
+            return compared
         leaders *= 4
 
 
+def similar_contents(base: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Groups of similar contents: ``node`` (a content with a similar one) and ``component``.
+
+    A text that matched text L was not compared with the rest of its bucket. One
+    minus the similarity is a distance, so whatever resembles that text lies
+    within twice the threshold's distance of L. Such texts that ended up in
+    another group than L are compared with all texts that matched L, which leaves
+    no link between two texts of a bucket unseen.
+    """
+    texts = (base.where("__content is not null").groupBy("__content")
+             .agg(F.min(F.struct("__row", "__bands")).alias("one")).select("__content", "one.*"))
+    texts = stored(texts, "near_dedup")
+    banded = texts.select(F.col("__content").alias("a"), F.explode("__bands").alias("band"))
+    shared = stored(banded.groupBy("band").count().where("count > 1").select("band"), "near_dedup")
+    members = stored(banded.join(shared, "band"), "near_dedup")
+    needed = texts.join(members.select(F.col("a").alias("__content")).distinct(), "__content").select("__content", "__row")
+    bodies = stored(base.select("__row", "text").join(needed, "__row").select("__content", "text"), "near_dedup")
+    compared = _compared(bodies, members, similarity)
+    links = compared.where(F.col("similarity") >= similarity)
+    groups = components(links.select("a", "b"), "near_dedup")
+
+    # The margin covers rounding; a pair too many costs one comparison.
+    reach = 1 - similarity + 1e-9
+    near = (compared.where((F.col("similarity") < similarity) & (F.col("similarity") >= 1 - 2 * reach))
+            .join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b")
+            .where("group_a is null or group_a <> group_b").select("a", "b", F.col("similarity").alias("to_b")))
+    matched = links.select(F.col("a").alias("other"), "b", "similarity")
+    pairs = (near.join(matched, "b").where(F.col("similarity") - F.col("to_b") <= reach)
+             .select("a", F.col("other").alias("b")).distinct().withColumn("bands", F.array().cast("array<long>")))
+    late = stored(_measured(stored(pairs, "near_dedup").join(bodies.toDF("a", "text_a"), "a")
+                            .join(bodies.toDF("b", "text_b"), "b")).where(F.col("similarity") >= similarity), "near_dedup")
+    return groups if late.isEmpty() else components(links.unionAll(late.drop("bands")).select("a", "b"), "near_dedup")
+
+
 def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows, stored with ``__row``, and the group of each row."""
     base = stored(with_bands(docs).withColumn("__row", F.monotonically_increasing_id()), "near_dedup")
-    joined = components(similar_contents(base), "near_dedup").toDF("__content", "component")
+    joined = similar_contents(base).toDF("__content", "component")
     rows = base.select("doc_id", "__row", "__content").join(joined, "__content", "left").select(
         "doc_id", "__row", F.coalesce("component", "__content").alias("group"))
     rows = stored(rows, "near_dedup")
