@@ -123,48 +123,51 @@ def with_bands(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.mapInArrow(sign, f"{fields}, __content long, __bands array<long>")
 
 
-def _measured(pairs: DataFrame) -> DataFrame:
-    """Each pair's weighted Jaccard similarity over its whole texts."""
+def with_units(texts: DataFrame) -> DataFrame:
+    """``__content`` and ``units`` (hashes of the weight units, all different) of rows with ``text``."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text_b"):
-            count = block.num_rows
-            sides = []
-            for name in ("text_a", "text_b"):
-                units, owners, _ = weighted_shingles(block.column(name))
-                sides.append((units ^ mix(owners.astype(np.uint64), 29), owners))
-            (left, left_owners), (right, right_owners) = sides
-            both = np.bincount(left_owners[np.isin(left, right)], minlength=count)
-            total = np.bincount(left_owners, minlength=count) + np.bincount(right_owners, minlength=count) - both
-            yield pa.record_batch([block.column("a"), block.column("b"), block.column("bands"), pa.array(both / total)],
-                                  names=["a", "b", "bands", "similarity"])
+    def units_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            units, owners, content = weighted_shingles(block.column("text"))
+            units = units[np.argsort(owners, kind="stable")]
+            bounds = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(content)))]).astype(np.int32)
+            yield pa.record_batch([block.column("__content"),
+                                   pa.ListArray.from_arrays(pa.array(bounds), pa.array(units.view(np.int64)))],
+                                  names=["__content", "units"])
 
-    return pairs.mapInArrow(compare, "a long, b long, bands array<long>, similarity double")
+    return texts.select("__content", "text").mapInArrow(units_of, "__content long, units array<long>")
+
+
+def _measured(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
+    """The pairs with ``similarity``, the weighted Jaccard similarity of their whole texts."""
+    both = F.size(F.array_intersect("units_a", "units_b"))
+    return (pairs.join(bodies.toDF("a", "units_a"), "a").join(bodies.toDF("b", "units_b"), "b")
+            .withColumn("similarity", both / (F.size("units_a") + F.size("units_b") - both)).drop("units_a", "units_b"))
 
 
 def _compared(bodies: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
     """Similarity of the texts of each bucket (``a``) with some of its texts (``b``).
 
-    In each round a few texts of every bucket are compared with all of its texts.
-    Texts that match one of them are done with the bucket; the rest go on to the
-    next round, which compares with four times as many. A large group of copies is
-    settled at once, and a bucket of texts that are all different is compared
-    exhaustively after a few rounds.
+    The first round compares each bucket's texts with the one that shares the most
+    bands with others: in a group of edited copies, that is the least edited one,
+    which resembles nearly all. Texts that match are done with the bucket; the rest
+    go on to the next round, which compares with eight times as many. A bucket of
+    texts that are all different is compared exhaustively after a few rounds.
     """
-    of_a, of_b = bodies.toDF("a", "text_a"), bodies.toDF("b", "text_b")
-    compared, leaders = None, 8
+    compared, leaders = None, 1
     while True:
         slot = F.pmod(F.xxhash64("a"), F.lit(leaders))
-        chosen = stored(members.groupBy("band", slot.alias("slot")).agg(F.min("a").alias("b")).select("band", "b"), "near_dedup")
+        chosen = stored(members.groupBy("band", slot.alias("slot")).agg(F.max(F.struct("crowd", "a")).alias("top"))
+                        .select("band", F.col("top.a").alias("b")), "near_dedup")
         pairs = members.join(chosen, "band").where("a <> b").groupBy("a", "b").agg(F.collect_set("band").alias("bands"))
-        checked = stored(_measured(stored(pairs, "near_dedup").join(of_a, "a").join(of_b, "b")), "near_dedup")
+        checked = stored(_measured(stored(pairs, "near_dedup"), bodies).select("a", "b", "bands", "similarity"), "near_dedup")
         compared = checked.drop("bands") if compared is None else compared.unionAll(checked.drop("bands"))
         settled = (checked.where(F.col("similarity") >= similarity).select("a", F.explode("bands").alias("band"))
                    .unionAll(chosen.select(F.col("b").alias("a"), "band")))
         members = stored(members.join(settled.distinct(), ["a", "band"], "left_anti"), "near_dedup")
         if members.isEmpty():
             return compared
-        leaders *= 4
+        leaders *= 8
 
 
 def similar_contents(base: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -180,10 +183,11 @@ def similar_contents(base: DataFrame, similarity: float = SIMILARITY) -> DataFra
              .agg(F.min(F.struct("__row", "__bands")).alias("one")).select("__content", "one.*"))
     texts = stored(texts, "near_dedup")
     banded = texts.select(F.col("__content").alias("a"), F.explode("__bands").alias("band"))
-    shared = stored(banded.groupBy("band").count().where("count > 1").select("band"), "near_dedup")
-    members = stored(banded.join(shared, "band"), "near_dedup")
+    shared = stored(banded.groupBy("band").count().where("count > 1"), "near_dedup")
+    sized = stored(banded.join(shared, "band"), "near_dedup")
+    members = stored(sized.drop("count").join(sized.groupBy("a").agg(F.sum("count").alias("crowd")), "a"), "near_dedup")
     needed = texts.join(members.select(F.col("a").alias("__content")).distinct(), "__content").select("__content", "__row")
-    bodies = stored(base.select("__row", "text").join(needed, "__row").select("__content", "text"), "near_dedup")
+    bodies = stored(with_units(base.select("__row", "text").join(needed, "__row")), "near_dedup")
     compared = _compared(bodies, members, similarity)
     links = compared.where(F.col("similarity") >= similarity)
     groups = components(links.select("a", "b"), "near_dedup")
@@ -195,10 +199,9 @@ def similar_contents(base: DataFrame, similarity: float = SIMILARITY) -> DataFra
             .where("group_a is null or group_a <> group_b").select("a", "b", F.col("similarity").alias("to_b")))
     matched = links.select(F.col("a").alias("other"), "b", "similarity")
     pairs = (near.join(matched, "b").where(F.col("similarity") - F.col("to_b") <= reach)
-             .select("a", F.col("other").alias("b")).distinct().withColumn("bands", F.array().cast("array<long>")))
-    late = stored(_measured(stored(pairs, "near_dedup").join(bodies.toDF("a", "text_a"), "a")
-                            .join(bodies.toDF("b", "text_b"), "b")).where(F.col("similarity") >= similarity), "near_dedup")
-    return groups if late.isEmpty() else components(links.unionAll(late.drop("bands")).select("a", "b"), "near_dedup")
+             .select("a", F.col("other").alias("b")).distinct())
+    late = stored(_measured(pairs, bodies).where(F.col("similarity") >= similarity).select("a", "b"), "near_dedup")
+    return groups if late.isEmpty() else components(links.select("a", "b").unionAll(late), "near_dedup")
 
 
 def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
