@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir
-from tidemark.plans import ads, behavior, logins, orders, pages
-from tidemark.sources.tables import feed_path
+from tidemark.plans import ads, behavior, logins, marketing, orders, pages
+from tidemark.sources.tables import feed_path, read_feed
+from tidemark.sources.text import feed_from_lines, read_lines, to_csv_line
 from tidemark.streaming import pages as page_streams
 from tidemark.streaming import stateful, windows
 from tidemark.streaming.clock import mark_end_of_input
@@ -89,6 +90,12 @@ CASES = {
     "click_cap": (["ad_clicks"], lambda s, live, out: stateful.click_blacklist_stream(
         s, live["ad_clicks"], out, max_files_per_trigger=1),
         lambda s, out: read_batches(s, f"{out}/clicks"), ads.click_cap_job),
+    "ad_clicks_with_blacklist": (["ad_clicks"], lambda s, live, out: stateful.click_blacklist_stream(
+        s, live["ad_clicks"], out, max_files_per_trigger=1),
+        stateful.province_windows, ads.ad_clicks_with_blacklist_job),
+    "marketing_total": (["marketing_events"], lambda s, live, out: windows.promotion_total_stream(
+        s, live["marketing_events"], out, max_files_per_trigger=1),
+        lambda s, out: read_batches(s, f"{out}/counts"), marketing.marketing_total_job),
     "login_fail_cep": (["login_events"], lambda s, live, out: stateful.login_fail_stream(
         s, live["login_events"], out, max_files_per_trigger=1),
         lambda s, out: read_batches(s, f"{out}/warnings"), logins.login_fail_cep_job),
@@ -134,6 +141,16 @@ def test_stream_with_restart_equals_batch(spark, name):
     assert_same_rows(actual, expected)
 
 
+def test_stream_from_text_lines_equals_batch(spark, tmp_path):
+    feed = read_feed(spark, data_dir(SCALE), "user_behavior")
+    feed.select(to_csv_line(feed, feed.columns).alias("value")).write.text(f"{tmp_path}/lines")
+    lines = feed_from_lines(read_lines(spark, f"{tmp_path}/lines", streaming=True), "user_behavior")
+    mark_end_of_input(spark, f"{tmp_path}/out")
+    drain(windows.hot_items_stream(spark, lines, f"{tmp_path}/out"))
+    assert_same_rows(read_batches(spark, f"{tmp_path}/out/rankings").collect(),
+                     behavior.hot_items_job(spark, data_dir(SCALE)).collect())
+
+
 REPLAYS = [
     (windows.marketing_by_channel_stream_job, "marketing_by_channel"),
     (windows.tx_pay_interval_join_stream_job, "tx_pay_match_by_join"),

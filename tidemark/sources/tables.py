@@ -24,11 +24,14 @@ def stream_path(path: str) -> str:
     return path
 
 
-def stream_feed(spark: SparkSession, name: str, path: str,
+def stream_feed(spark: SparkSession, name: str, source: str | DataFrame,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A feed (one file or a folder the collectors write into) as a stream of
-    its files, oldest first, with its fixed schema."""
+    its files, oldest first, with its fixed schema. A streaming DataFrame with
+    the feed's columns, from a topic or from text lines, is taken as it is."""
+    if isinstance(source, DataFrame):
+        return source
     reader = spark.readStream.schema(FEEDS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(source))

@@ -34,7 +34,7 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
         return None
 
 
-def hot_pages_stream(spark: SparkSession, source: str, out: str, n: int = 3, size: int = SIZE,
+def hot_pages_stream(spark: SparkSession, source: str | DataFrame, out: str, n: int = 3, size: int = SIZE,
                      slide: int = SLIDE, disorder: int = DISORDER, lateness: int = LATENESS,
                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     lines = stream_feed(spark, "access_log", source, max_files_per_trigger)

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.functions.text import click_warning
-from tidemark.functions.time import event_time, local_day
+from tidemark.functions.time import HOUR, event_time, local_day
 from tidemark.plans.logins import PAIR_MESSAGE, TRIPLE_MESSAGE
 from tidemark.plans.orders import status_of_times
 from tidemark.session import ship_code
@@ -146,7 +146,7 @@ def order_matches(spark: SparkSession, out: str, limit: int = PAY_LIMIT) -> Data
                         event_time(F.col("c") + limit).alias("deadline"))
 
 
-def order_status_stream(spark: SparkSession, source: str, out: str, delay: str = ORDER_DELAY,
+def order_status_stream(spark: SparkSession, source: str | DataFrame, out: str, delay: str = ORDER_DELAY,
                         grace: int = ORDER_GRACE, limit: int = PAY_LIMIT,
                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Per order: paid, paid_late, timeout or missing_create, read with :func:`order_statuses`.
@@ -204,7 +204,7 @@ def _order_timeout_fn(limit: int):
     return fn
 
 
-def order_timeout_cep_stream(spark: SparkSession, source: str, out: str, delay: str = ORDER_DELAY,
+def order_timeout_cep_stream(spark: SparkSession, source: str | DataFrame, out: str, delay: str = ORDER_DELAY,
                              limit: int = PAY_LIMIT, max_files_per_trigger: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
     """Created orders matched with their first pay within the limit (main
@@ -275,14 +275,14 @@ def _login_stream(spark, source, out, fn, delay, max_files, available_now) -> St
                  lambda b, i: write_batch(b, f"{out}/warnings", i), "append", available_now)
 
 
-def login_fail_stream(spark: SparkSession, source: str, out: str, delay: str = LOGIN_DELAY,
+def login_fail_stream(spark: SparkSession, source: str | DataFrame, out: str, delay: str = LOGIN_DELAY,
                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Three directly consecutive fails of a user spanning under 5 s."""
     return _login_stream(spark, source, out, _login_fn(3, 5, False, TRIPLE_MESSAGE), delay,
                          max_files_per_trigger, available_now)
 
 
-def login_fail_pairs_stream(spark: SparkSession, source: str, out: str, delay: str = LOGIN_DELAY,
+def login_fail_pairs_stream(spark: SparkSession, source: str | DataFrame, out: str, delay: str = LOGIN_DELAY,
                             max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
     """Two directly consecutive fails of a user at most 2 s apart."""
@@ -336,7 +336,7 @@ def _burst_fn(min_fails: int, horizon: int):
     return fn
 
 
-def login_fail_bursts_stream(spark: SparkSession, source: str, out: str, min_fails: int = 2,
+def login_fail_bursts_stream(spark: SparkSession, source: str | DataFrame, out: str, min_fails: int = 2,
                              horizon: int = 2, delay: str = LOGIN_DELAY,
                              max_files_per_trigger: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
@@ -357,6 +357,7 @@ def login_fail_bursts_stream(spark: SparkSession, source: str, out: str, min_fai
 
 # --- click cap and blacklist --------------------------------------------------
 
+PANE = 300
 CLICK_OUT = "kind string, user_id long, ad_id long, province string, city string, ts long, day date"
 
 
@@ -393,10 +394,11 @@ def _click_fn(limit: int):
     return fn
 
 
-def click_blacklist_stream(spark: SparkSession, source: str, out: str, limit: int = 100,
+def click_blacklist_stream(spark: SparkSession, source: str | DataFrame, out: str, limit: int = 100,
                            delay: str = CLICK_DELAY, max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
-    """Kept clicks to one table and blacklist warnings to a side output."""
+    """Kept clicks to one table, blacklist warnings to a side output, and the kept
+    clicks of each province and 5-minute pane, from which :func:`province_windows` counts."""
     ship_code(spark)
     raw = stream_feed(spark, "ad_clicks", source, max_files_per_trigger)
     rows = (raw.where(F.col("ts").isNotNull())
@@ -413,10 +415,23 @@ def click_blacklist_stream(spark: SparkSession, source: str, out: str, limit: in
             "user_id", "ad_id", "day", event_time("ts").alias("warn_ts"), F.lit(click_warning(limit)).alias("message"))
         write_batch(clicks, f"{out}/clicks", batch_id)
         write_batch(warnings, f"{out}/blacklist", batch_id)
+        pane = F.col("ts") - F.pmod("ts", F.lit(PANE))
+        panes = (batch.where("kind = 'click' and province is not null")
+                 .groupBy("province", pane.alias("pane")).agg(F.count("*").alias("n")))
+        write_batch(panes, f"{out}/province_panes", batch_id)
 
     return start(marked, f"{out}/_checkpoint", sink, "append", available_now)
 
 
+def province_windows(spark: SparkSession, out: str) -> DataFrame:
+    """Kept clicks per province in every 1-hour window sliding by 5 minutes."""
+    panes = (read_batches(spark, f"{out}/province_panes", "province string, pane bigint, n bigint")
+             .groupBy("province", "pane").agg(F.sum("n").alias("n")))
+    ends = F.explode(F.sequence(F.col("pane") + PANE, F.col("pane") + HOUR, F.lit(PANE)))
+    return (panes.select("province", ends.alias("end"), "n").groupBy("province", "end").agg(F.sum("n").alias("cnt"))
+            .select("province", event_time("end").alias("window_end"), "cnt"))
+
+
 # --- pay and receipt reconciliation -------------------------------------------
 
 MATCH_OUT = "tx_id string, order_id long, pay_t long, receipt_t long, pay_channel string, status string"
@@ -466,7 +481,7 @@ def _match_fn(lower: int, upper: int):
     return fn
 
 
-def tx_pay_match_stream(spark: SparkSession, orders_source: str, receipts_source: str, out: str,
+def tx_pay_match_stream(spark: SparkSession, orders_source: str | DataFrame, receipts_source: str | DataFrame, out: str,
                         lower: int = -3, upper: int = 5, delay: str = PAY_DELAY,
                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Matched pairs to the main output, unmatched pays and receipts to side outputs."""
@@ -541,6 +556,12 @@ def click_blacklist_stream_job(spark, base):
                         "user_id bigint, ad_id bigint, day date, warn_ts timestamp, message string")
 
 
+def ad_clicks_with_blacklist_stream_job(spark, base):
+    out = replay_feed(spark, "ad_clicks_with_blacklist_stream",
+                  lambda o: click_blacklist_stream(spark, feed_path(base, "ad_clicks"), o))
+    return province_windows(spark, out)
+
+
 def tx_pay_match_stream_job(spark, base):
     out = replay_feed(spark, "tx_pay_match_stream",
                   lambda o: tx_pay_match_stream(spark, feed_path(base, "order_events"),

@@ -48,7 +48,7 @@ def _views(spark, source, max_files):
     return raw.where((F.lower("behavior") == "pv") & F.col("ts").isNotNull())
 
 
-def page_views_stream(spark: SparkSession, source: str, out: str, delay: str = BEHAVIOR_DELAY,
+def page_views_stream(spark: SparkSession, source: str | DataFrame, out: str, delay: str = BEHAVIOR_DELAY,
                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     views = _views(spark, source, max_files_per_trigger).select(F.timestamp_seconds("ts").alias("t"))
     counts = (event_clock(views, "t", delay, out).groupBy(F.window("t", "1 hour"))
@@ -57,7 +57,7 @@ def page_views_stream(spark: SparkSession, source: str, out: str, delay: str = B
     return start(counts, f"{out}/_checkpoint", appender(f"{out}/counts"), "append", available_now)
 
 
-def unique_visitors_stream(spark: SparkSession, source: str, out: str, delay: str = BEHAVIOR_DELAY,
+def unique_visitors_stream(spark: SparkSession, source: str | DataFrame, out: str, delay: str = BEHAVIOR_DELAY,
                            max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
     """Exact distinct viewers per hour: distinct (hour, user) pairs, then a count per hour."""
@@ -69,7 +69,7 @@ def unique_visitors_stream(spark: SparkSession, source: str, out: str, delay: st
     return start(uv, f"{out}/_checkpoint", appender(f"{out}/counts"), "append", available_now)
 
 
-def hot_items_stream(spark: SparkSession, source: str, out: str, n: int = 5, delay: str = BEHAVIOR_DELAY,
+def hot_items_stream(spark: SparkSession, source: str | DataFrame, out: str, n: int = 5, delay: str = BEHAVIOR_DELAY,
                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Counts per item and window close with the window; each micro-batch ranks the
     windows it closes (all items of a window close in the same micro-batch)."""
@@ -85,7 +85,7 @@ def hot_items_stream(spark: SparkSession, source: str, out: str, n: int = 5, del
     return start(counts, f"{out}/_checkpoint", rank, "append", available_now)
 
 
-def province_clicks_stream(spark: SparkSession, source: str, out: str, delay: str = CLICK_DELAY,
+def province_clicks_stream(spark: SparkSession, source: str | DataFrame, out: str, delay: str = CLICK_DELAY,
                            max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
     raw = stream_feed(spark, "ad_clicks", source, max_files_per_trigger)
@@ -95,7 +95,7 @@ def province_clicks_stream(spark: SparkSession, source: str, out: str, delay: st
     return start(counts, f"{out}/_checkpoint", appender(f"{out}/counts"), "append", available_now)
 
 
-def channel_counts_stream(spark: SparkSession, source: str, out: str, delay: str = MARKETING_DELAY,
+def channel_counts_stream(spark: SparkSession, source: str | DataFrame, out: str, delay: str = MARKETING_DELAY,
                           max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
     raw = stream_feed(spark, "marketing_events", source, max_files_per_trigger)
@@ -107,7 +107,19 @@ def channel_counts_stream(spark: SparkSession, source: str, out: str, delay: str
     return start(counts, f"{out}/_checkpoint", appender(f"{out}/counts"), "append", available_now)
 
 
-def running_visitors_stream(spark: SparkSession, source: str, out: str, delay: str = BEHAVIOR_DELAY,
+def promotion_total_stream(spark: SparkSession, source: str | DataFrame, out: str, delay: str = MARKETING_DELAY,
+                           max_files_per_trigger: int | None = None,
+                           available_now: bool = True) -> StreamingQuery:
+    """All promotion events except exact 'UNINSTALL' rows per sliding window."""
+    raw = stream_feed(spark, "marketing_events", source, max_files_per_trigger)
+    events = raw.where(F.col("ts_ms").isNotNull() & (F.col("behavior").isNull() | (F.col("behavior") != "UNINSTALL")))
+    events = events.select(F.timestamp_seconds(millis_to_seconds("ts_ms")).alias("t"))
+    counts = sliding_counts(event_clock(events, "t", delay, out), [], "1 hour", "5 seconds")
+    labelled = counts.select(F.lit("total").alias("channel"), F.lit("total").alias("behavior"), "window_end", "cnt")
+    return start(labelled, f"{out}/_checkpoint", appender(f"{out}/counts"), "append", available_now)
+
+
+def running_visitors_stream(spark: SparkSession, source: str | DataFrame, out: str, delay: str = BEHAVIOR_DELAY,
                             max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
     """Per hour, each visitor slot's first view time and its position among the
@@ -127,7 +139,7 @@ def running_visitors_stream(spark: SparkSession, source: str, out: str, delay: s
     return start(firsts, f"{out}/_checkpoint", number, "append", available_now)
 
 
-def uv_bitmap_upsert_stream(spark: SparkSession, source: str, out: str, delay: str = BEHAVIOR_DELAY,
+def uv_bitmap_upsert_stream(spark: SparkSession, source: str | DataFrame, out: str, delay: str = BEHAVIOR_DELAY,
                             max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
     """Distinct visitor slots per hour as a keyed table overwritten by newer counts.
@@ -154,7 +166,7 @@ def uv_bitmap_upsert_stream(spark: SparkSession, source: str, out: str, delay: s
     return start(chunks, f"{out}/_checkpoint", upsert, "update", available_now)
 
 
-def pay_receipt_join_stream(spark: SparkSession, orders_source: str, receipts_source: str, out: str,
+def pay_receipt_join_stream(spark: SparkSession, orders_source: str | DataFrame, receipts_source: str | DataFrame, out: str,
                             delay: str = PAYMENT_DELAY, lower: int = -3, upper: int = 5,
                             max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
@@ -219,6 +231,13 @@ def marketing_by_channel_stream_job(spark, base):
                         "channel string, behavior string, window_end timestamp, cnt bigint")
 
 
+def marketing_total_stream_job(spark, base):
+    out = replay_feed(spark, "marketing_total_stream",
+                  lambda o: promotion_total_stream(spark, feed_path(base, "marketing_events"), o))
+    return read_batches(spark, f"{out}/counts",
+                        "channel string, behavior string, window_end timestamp, cnt bigint")
+
+
 def running_unique_visitors_stream_job(spark, base):
     out = replay_feed(spark, "running_unique_visitors_stream",
                   lambda o: running_visitors_stream(spark, feed_path(base, "user_behavior"), o))
