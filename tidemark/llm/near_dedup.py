@@ -160,7 +160,8 @@ def _compared(bodies: DataFrame, members: DataFrame, similarity: float) -> DataF
         chosen = stored(members.groupBy("band", slot.alias("slot")).agg(F.max(F.struct("crowd", "a")).alias("top"))
                         .select("band", F.col("top.a").alias("b")), "near_dedup")
         pairs = members.join(chosen, "band").where("a <> b").groupBy("a", "b").agg(F.collect_set("band").alias("bands"))
-        checked = stored(_measured(stored(pairs, "near_dedup"), bodies).select("a", "b", "bands", "similarity"), "near_dedup")
+        measured = _measured(stored(pairs, "near_dedup"), bodies)
+        checked = stored(measured.select("a", "b", "bands", "similarity"), "near_dedup")
         compared = checked.drop("bands") if compared is None else compared.unionAll(checked.drop("bands"))
         settled = (checked.where(F.col("similarity") >= similarity).select("a", F.explode("bands").alias("band"))
                    .unionAll(chosen.select(F.col("b").alias("a"), "band")))
