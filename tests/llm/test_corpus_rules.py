@@ -142,6 +142,15 @@ def test_class_scores_are_probabilities_and_beat_single_words(spark):
     assert {row["n_tokens"] for row in rows if row["doc_id"] < 3} == {1}
 
 
+def test_every_repeated_word_chooses_its_own_class(spark):
+    rng = random.Random(11)
+    one, two = ([f"{sign}{k}end" for k in range(1500)] for sign in "ab")
+    texts = [" ".join(f"{rng.choice(one)} {rng.choice(two)}" for _ in range(400)) for _ in range(100)]
+    rows = class_lm.class_scores(documents(spark, texts), "doc_id % 10 = 0").where("held_out").collect()
+    # Words alternate between two groups of 1,500, so each is one of 1,500 and not of 3,000.
+    assert sum(row["score"] for row in rows) / sum(row["n_tokens"] for row in rows) > -np.log10(1500) - 0.06
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     rng = random.Random(5)
