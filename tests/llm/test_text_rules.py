@@ -128,3 +128,16 @@ def test_token_ledger_adds_takes_back_and_commits_once(spark, tmp_path):
         spark.createDataFrame([("three",), ("un deux trois",)], "text string"),
         os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).selectExpr("text", "size(ids) as n").collect()}
     assert found == {("a", "en"): (1, sizes["three"]), ("a", "fr"): (1, sizes["un deux trois"]), (None, None): (1, 0)}
+
+
+def test_totals_after_all_changes_equal_a_recount(spark):
+    texts = [*ODD_TEXTS, *(f"text number {k} of many" for k in range(400))]
+    docs = documents(spark, texts)
+    batches = dict(token_totals.change_batches(docs))
+    assert {row["op"] for row in batches["corrections"].select("op").distinct().collect()} == {"revise", "delete", "insert"}
+    versions = {"one": bpe.vocabulary("byte_bpe_50k.json"), "multi": bpe.vocabulary("byte_bpe_multi_50k.tiktoken")}
+    sizes = bpe.encode_texts(docs, versions["multi"]).selectExpr("sum(size(ids))").head()[0]
+    assert token_totals.count_tokens(docs, versions["multi"]).agg({"n_tokens": "sum"}).head()[0] == sizes
+    found = {tuple(row) for row in token_totals.token_totals(docs, versions).select("lang", "tokenizer_version", "n_docs", "n_tokens").collect()}
+    assert found == {("en", name, len(texts), token_totals.count_tokens(docs, path).agg({"n_tokens": "sum"}).head()[0])
+                     for name, path in versions.items()}

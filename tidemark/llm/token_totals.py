@@ -14,6 +14,7 @@ and changes nothing, and what a broken-off run left is written anew.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,23 +23,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tidemark.llm.blocks import text_blocks
-from tidemark.llm.bpe import vocabulary
+from tidemark.llm.bpe import read_ranks, vocabulary
+from tidemark.llm.pretokens import PieceCache
 from tidemark.llm.tables import read_table
 from tidemark.llm.tokens import piece_encoder
 from tidemark.session import run_folder, ship_code
 
+ARRIVALS = 3
 KEYS = ["source", "lang", "tokenizer_version"]
 DELTAS = "source string, lang string, tokenizer_version string, n_docs long, n_tokens long, batch_id string"
 
 
+@lru_cache(maxsize=2)
+def rank_encoder(path: str) -> PieceCache:
+    """Encoder of a rank file; each piece of the split pattern is encoded as it is."""
+    import tiktoken
+
+    coder = tiktoken.Encoding(path, pat_str="(?s:.+)", mergeable_ranks=read_ranks(path), special_tokens={})
+    return PieceCache(lambda pieces: [coder.encode_ordinary(piece.decode()) for piece in pieces])
+
+
 def count_tokens(rows: DataFrame, tokenizer: str, text: str = "text", into: str = "n_tokens") -> DataFrame:
     """The rows with the number of token ids of a text in place of the text (null: 0)."""
     ship_code(rows.sparkSession)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields if f.name != text)
 
+    encoder = rank_encoder if tokenizer.endswith(".tiktoken") else piece_encoder
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, text):
-            _, bounds = piece_encoder(tokenizer)(block.column(text))
+            _, bounds = encoder(tokenizer)(block.column(text))
             rest = [name for name in block.schema.names if name != text]
             yield pa.record_batch([block.column(name) for name in rest] + [pa.array(np.diff(bounds))],
                                   names=[*rest, into])
@@ -91,17 +105,43 @@ class TokenLedger:
                 .where("n_docs <> 0 or n_tokens <> 0"))
 
 
-def token_totals(docs: DataFrame, tokenizer: str, version: str) -> DataFrame:
-    """Totals of a new ledger after its first batch, which inserts all documents.
+def change_batches(docs: DataFrame) -> list[tuple[str, DataFrame]]:
+    """A history of changes that ends with exactly the given documents.
 
-    Null sources and languages form groups of their own, null texts count as
-    empty, and repeated rows count each time.
+    Documents arrive in ``ARRIVALS`` batches, one in 50 as a draft: the first half
+    of its text without a language. A last batch revises the drafts, and deletes
+    and inserts again another one in 50.
+    """
+    docs = docs.select("source", "lang", "text", F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(50 * ARRIVALS)), F.lit(0)).alias("draw"))
+    draft, moved = F.col("draw") < ARRIVALS, F.col("draw").between(ARRIVALS, 2 * ARRIVALS - 1)
+    half = F.expr("substring(text, 1, cast(length(text) / 2 as int))")
+    text, lang = F.when(draft, half).otherwise(F.col("text")), F.when(~draft, F.col("lang"))
+    arrivals = [(f"arrival-{k}", docs.where(F.col("draw") % ARRIVALS == k).select(
+        F.lit("insert").alias("op"), "source", lang.alias("lang"), text.alias("text"),
+        *(F.lit(None).cast("string").alias(f"old_{name}") for name in ("source", "lang", "text")))) for k in range(ARRIVALS)]
+    ops = F.when(draft, F.array(F.lit("revise"))).otherwise(F.array(F.lit("delete"), F.lit("insert")))
+    corrections = docs.where(draft | moved).select(
+        F.explode(ops).alias("op"), "source", "lang", "text", F.col("source").alias("old_source"), lang.alias("old_lang"),
+        text.alias("old_text"))
+    return [*arrivals, ("corrections", corrections)]
+
+
+def token_totals(docs: DataFrame, tokenizers: dict[str, str]) -> DataFrame:
+    """Totals of a new ledger after all changes that led to the documents, for each version of ``tokenizers``.
+
+    The first batch is delivered twice and counts once. Null sources and
+    languages form groups of their own, null texts count as empty, and repeated
+    rows count each time.
     """
     ledger = TokenLedger(docs.sparkSession, run_folder(docs.sparkSession, "token_totals"))
-    ledger.commit("initial", docs.select(F.lit(1).alias("sign"), "source", "lang", "text"), tokenizer, version)
+    batches = change_batches(docs)
+    for version, tokenizer in tokenizers.items():
+        for batch, changes in [*batches, batches[0]]:
+            ledger.commit(f"{version}-{batch}", signed_changes(changes), tokenizer, version)
     return ledger.totals()
 
 
 def token_totals_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token totals of all documents by source, language and tokenizer version."""
-    return token_totals(read_table(spark, sf_dir, "documents"), vocabulary("byte_bpe_50k.json"), "byte_bpe_50k")
+    return token_totals(read_table(spark, sf_dir, "documents"), {
+        "byte_bpe_50k": vocabulary("byte_bpe_50k.json"), "byte_bpe_multi_50k": vocabulary("byte_bpe_multi_50k.tiktoken")})
