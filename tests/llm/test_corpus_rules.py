@@ -125,6 +125,14 @@ def test_embedding_links_equal_all_pairs(spark):
     assert all(row["kept"] == (row["component_id"] == row["vec_id"]) for row in found.values())
 
 
+def test_sign_codes_and_factors_are_stored(spark):
+    vectors = spark.createDataFrame([(1, 1, [1.0, 2.0, -3.0], "a")], "__row long, vec_id long, embedding array<double>, label string")
+    row = embedding_dedup._with_codes(vectors).head()
+    turned = np.array([1, 2, -3]) / np.sqrt(14) @ embedding_dedup.rotation(3, 0)
+    assert np.unpackbits(np.frombuffer(row["signs"], dtype=np.uint8), count=3).tolist() == (turned > 0).tolist()
+    assert row["factor"] == pytest.approx(turned @ np.sign(turned) / np.sqrt(3))
+
+
 def test_exchange_finds_alternating_classes():
     counts = np.zeros((8, 8))
     counts[:4, 4:], counts[4:, :4] = np.random.default_rng(7).poisson(20, size=(2, 4, 4))

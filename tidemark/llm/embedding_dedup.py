@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,13 +49,20 @@ def band_codes(unit: np.ndarray) -> np.ndarray:
     return (bits @ (1 << np.arange(BITS))).astype(np.int32)
 
 
-def linked_pairs(left: np.ndarray, right: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (row of left, row of right) of unit vectors whose exact cosine reaches the threshold."""
+def sign_codes(turned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The packed signs of turned unit vectors, and the cosine of each vector with its code."""
+    return np.packbits(turned > 0, axis=1), np.abs(turned).sum(axis=1) / np.sqrt(turned.shape[1])
+
+
+def linked_pairs(left: np.ndarray, right: np.ndarray, signs: np.ndarray, factor: np.ndarray,
+                 cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (row of left, row of right) of turned unit vectors whose exact cosine reaches the threshold.
+
+    ``signs`` and ``factor`` are the codes of the left ones.
+    """
     size = left.shape[1]
-    turn = rotation(size, 0)
-    codes = np.where(left @ turn > 0, 1.0, -1.0) / np.sqrt(size)
-    factor = np.einsum("ij,ij->i", codes, left @ turn)
-    estimate = (codes @ (right @ turn).T) / factor[:, None]
+    codes = (2.0 * np.unpackbits(signs, axis=1, count=size) - 1) / np.sqrt(size)
+    estimate = (codes @ right.T) / factor[:, None]
     spread = CONFIDENCE * np.sqrt(np.maximum(1 - factor ** 2, 0)) / factor / np.sqrt(max(size - 1, 1))
     a, b = np.nonzero(estimate + spread[:, None] >= cosine)
     exact = np.concatenate([np.zeros(0), *(np.einsum("ij,ij->i", left[a[k:k + 16384]], right[b[k:k + 16384]])
@@ -73,25 +81,36 @@ def _roots(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
             return roots
 
 
-def _with_codes(vectors: DataFrame, dimension: int) -> DataFrame:
-    """Usable vectors scaled to length one, with their band codes."""
+def _by_size(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, apart by the number of components of their vectors."""
+    sizes = np.asarray(pc.list_value_length(batch.column("embedding")))
+    for size in np.unique(sizes):
+        yield batch.take(pa.array(np.flatnonzero(sizes == size)))
+
+
+def _with_codes(vectors: DataFrame) -> DataFrame:
+    """Usable vectors scaled to length one and turned, with their sign codes, factors and band codes."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = np.asarray(batch.column("embedding").flatten(), dtype=np.float64).reshape(-1, dimension)
+        for batch in (part for batch in batches for part in _by_size(batch)):
+            values = np.asarray(batch.column("embedding").flatten(), dtype=np.float64).reshape(batch.num_rows, -1)
             values = values / np.abs(values).max(axis=1, keepdims=True)
             unit = values / np.linalg.norm(values, axis=1, keepdims=True)
             codes = band_codes(unit)
-            rows = len(codes)
+            rows, size = unit.shape
+            turned = unit @ rotation(size, 0)
+            signs, factor = sign_codes(turned)
             yield pa.record_batch({
                 "__row": batch.column("__row"), "vec_id": batch.column("vec_id"), "label": batch.column("label"),
-                "unit": [row.tobytes() for row in unit],
+                "size": np.full(rows, size, dtype=np.int32), "turned": [row.tobytes() for row in turned],
+                "signs": [row.tobytes() for row in signs], "factor": factor,
                 "codes": pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * BANDS),
                                                   pa.array(codes.reshape(-1)))})
 
     label = vectors.schema["label"].dataType.simpleString()
     return vectors.select("__row", "vec_id", "label", "embedding").mapInArrow(
-        encode, f"__row long, vec_id long, label {label}, unit binary, codes array<int>")
+        encode, f"__row long, vec_id long, label {label}, size int, turned binary, signs binary, "
+                f"factor double, codes array<int>")
 
 
 def _compare(cosine: float):
@@ -100,11 +119,13 @@ def _compare(cosine: float):
     def compare(group: pa.Table) -> pa.Table:
         band, one, two = (group.column(name)[0].as_py() for name in ("band", "one", "two"))
         rows, ids = np.asarray(group.column("__row")), np.asarray(group.column("vec_id"))
-        unit = np.frombuffer(b"".join(group.column("unit").to_pylist())).reshape(len(rows), -1)
+        turned = np.frombuffer(b"".join(group.column("turned").to_pylist())).reshape(len(rows), -1)
+        signs = np.frombuffer(b"".join(group.column("signs").to_pylist()), dtype=np.uint8).reshape(len(rows), -1)
+        factor = np.asarray(group.column("factor"))
         codes = np.asarray(group.column("codes").combine_chunks().flatten()).reshape(len(rows), -1)
         block = np.asarray(group.column("block"))
         left, right = np.flatnonzero(block == one), np.flatnonzero(block == two)
-        a, b = linked_pairs(unit[left], unit[right], cosine)
+        a, b = linked_pairs(turned[left], turned[right], signs[left], factor[left], cosine)
         a, b = left[a], right[b]
         new = a < b if one == two else np.ones(len(a), dtype=bool)
         a, b = a[new], b[new]
@@ -136,13 +157,10 @@ def linked_embeddings(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         "vec_id is not null and label is not null and size(embedding) > 0 and exists(embedding, x -> x <> 0) and "
         "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))")
     sizes = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").head(1)
-    alone = base.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                        F.lit(True).alias("kept"))
-    if not sizes:
-        return alone
-    coded = stored(_with_codes(usable.where(F.size("embedding") == sizes[0]["size"]), sizes[0]["size"]), "embedding_dedup")
-    key = ["label", "band", "code"]
-    blocks = (coded.select("label", F.posexplode("codes").alias("band", "code")).groupBy(*key).count().where("count > 1")
+    usable = usable.where(F.size("embedding") == (sizes[0]["size"] if sizes else 0))
+    coded = stored(_with_codes(usable), "embedding_dedup")
+    key = ["size", "label", "band", "code"]
+    blocks = (coded.select("size", "label", F.posexplode("codes").alias("band", "code")).groupBy(*key).count().where("count > 1")
               .select(*key, F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
     rows = (coded.select("*", F.posexplode("codes").alias("band", "code")).join(stored(blocks, "embedding_dedup"), key)
             .withColumn("block", F.pmod(F.xxhash64("__row"), F.col("blocks")).cast("int"))
