@@ -125,6 +125,14 @@ def test_embedding_links_equal_all_pairs(spark):
     assert all(row["kept"] == (row["component_id"] == row["vec_id"]) for row in found.values())
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    rows = [(k, [1.0, 2.0, float(k % 5)] + [0.5] * (k % 2), "a") for k in range(30)] + [(90, [3.0, 1.0], "a"), (91, [3.0, 1.0], "a")]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label string")
+    found = {row["vec_id"]: row for row in embedding_dedup.linked_embeddings(table).collect()}
+    assert found[90]["n_links"] == found[91]["n_links"] == 1 and found[90]["kept"] and not found[91]["kept"]
+    assert all(found[k]["n_links"] >= 2 for k in range(30))
+
+
 def test_sign_codes_and_factors_are_stored(spark):
     vectors = spark.createDataFrame([(1, 1, [1.0, 2.0, -3.0], "a")], "__row long, vec_id long, embedding array<double>, label string")
     row = embedding_dedup._with_codes(vectors).head()

@@ -145,10 +145,10 @@ def _compare(cosine: float):
 def linked_embeddings(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """One row per vector: ``n_links``, ``component_id`` (smallest vec_id it reaches) and ``kept``.
 
-    Vectors are compared if their labels are equal and not null. A vector that is
-    null, empty, zero, or holds a null or non-finite number has no links, and
-    neither have vectors of other lengths than the most common one. Repeated rows
-    are vectors of their own and link with each other.
+    Vectors are compared if they have equally many components and their labels are
+    equal and not null. A vector that is null, empty, zero, or holds a null or
+    non-finite number has no links. Repeated rows are vectors of their own and
+    link with each other.
     """
     ship_code(vectors.sparkSession)
     base = stored(vectors.select("vec_id", "embedding", "label", F.monotonically_increasing_id().alias("__row")),
@@ -156,8 +156,6 @@ def linked_embeddings(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     usable = base.where(
         "vec_id is not null and label is not null and size(embedding) > 0 and exists(embedding, x -> x <> 0) and "
         "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))")
-    sizes = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").head(1)
-    usable = usable.where(F.size("embedding") == (sizes[0]["size"] if sizes else 0))
     coded = stored(_with_codes(usable), "embedding_dedup")
     key = ["size", "label", "band", "code"]
     blocks = (coded.select("size", "label", F.posexplode("codes").alias("band", "code")).groupBy(*key).count().where("count > 1")
