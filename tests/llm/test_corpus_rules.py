@@ -186,6 +186,13 @@ def test_languages_of_unseen_texts(labelled):
     assert {row["lang_pred"] for row in nothing} == {"und"}
 
 
+def test_every_language_is_learned(spark):
+    letters = "abcdefghi"
+    rows = [(k, " ".join(f"{letters[k % 70 // 9]}{letters[k % 70 % 9]}" * 2 + x for x in "klmn"), f"l{k % 70}") for k in range(280)]
+    found = language_crf.predict_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "false").collect()
+    assert {row["doc_id"]: row["lang_pred"] for row in found} == {k: lang for k, _, lang in rows}
+
+
 def test_code_switched_words_get_their_own_language(labelled):
     field = language_crf.train(labelled)
     words = ["abcab"] * 70 + ["uvwxy"] * 70 + ["edcba"] * 70

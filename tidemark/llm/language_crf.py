@@ -22,17 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.blocks import SPACES, flat_bytes, hash_spans, owner_of, spans_of, text_blocks
+from tidemark.llm.blocks import BLOCK_BYTES, SPACES, flat_bytes, hash_spans, owner_of, spans_of, text_blocks
 from tidemark.llm.pretokens import LETTER, byte_classes
 from tidemark.llm.tables import read_table
 from tidemark.session import ship_code
 
 SAMPLE_TEXTS = 300
 SAMPLE_WORDS = 100
-MAX_LANGUAGES = 64
 BUCKETS = 1 << 15
 SEQUENCE = 100
 SEGMENT = 64
+# Scores of words and languages that the fit works on at a time.
+FIT_SCORES = 1 << 21
 UNKNOWN = "und"
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -119,13 +120,14 @@ def fit(languages: list[str], features: np.ndarray, labels: np.ndarray, rounds:
     size, count = len(languages), len(features) // SEQUENCE * SEQUENCE or len(features)
     shape = (max(count // SEQUENCE, 1), min(count, SEQUENCE))
     features, labels = features[:count], labels[:count].reshape(shape)
-    truth = np.eye(size)[labels]
     seen = np.zeros((size, size))
     np.add.at(seen, (labels[:, :-1], labels[:, 1:]), 1)
     field = LanguageField(languages, np.zeros((BUCKETS, size)), np.zeros((size, size)))
     moments = [[np.zeros_like(p), np.zeros_like(p)] for p in (field.weights, field.change)]
-    flat = features.reshape(-1)
-    for turn in range(1, rounds + 1):
+
+    def slopes_of(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What some of the sequences add to the slopes of weights and changes."""
+        shape = labels.shape
         word = field._likelihoods(features).reshape(*shape, size)
         step = np.exp(field.change - field.change.max())
         forward, backward = np.empty_like(word), np.full_like(word, 1 / size)
@@ -134,12 +136,20 @@ def fit(languages: list[str], features: np.ndarray, labels: np.ndarray, rounds:
             forward[:, k] = _scaled((forward[:, k - 1] @ step) * word[:, k])
         for k in range(shape[1] - 2, -1, -1):
             backward[:, k] = _scaled((backward[:, k + 1] * word[:, k + 1]) @ step.T)
-        error = (_scaled(forward * backward) - truth).reshape(-1, size)
-        pairs = forward[:, :-1, :, None] * step * (word * backward)[:, 1:, None, :]
-        pairs /= pairs.sum(axis=(2, 3), keepdims=True)
-        slopes = (np.stack([np.bincount(flat, weights=np.repeat(error[:, k], features.shape[1]), minlength=BUCKETS)
-                            for k in range(size)], axis=1) + 0.1 * field.weights,
-                  pairs.sum(axis=(0, 1)) - seen + 0.1 * field.change)
+        error = _scaled(forward * backward).reshape(-1, size)
+        error[np.arange(len(error)), labels.reshape(-1)] -= 1
+        left, right = forward[:, :-1].reshape(-1, size), (word * backward)[:, 1:].reshape(-1, size)
+        left = left / ((left @ step) * right).sum(axis=1, keepdims=True)
+        flat = features.reshape(-1)
+        return (np.stack([np.bincount(flat, weights=np.repeat(error[:, k], features.shape[1]), minlength=BUCKETS)
+                          for k in range(size)], axis=1), step * (left.T @ right))
+
+    some = max(FIT_SCORES // (shape[1] * size), 1) if count else 1
+    for turn in range(1, rounds + 1):
+        slopes = [0.1 * field.weights, 0.1 * field.change - seen]
+        for at in range(0, shape[0], some):
+            for slope, more in zip(slopes, slopes_of(features[at * shape[1]:(at + some) * shape[1]], labels[at:at + some])):
+                slope += more
         for values, slope, (mean, square) in zip((field.weights, field.change), slopes, moments):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope ** 2 - square)
@@ -151,7 +161,7 @@ def train(docs: DataFrame) -> LanguageField | None:
     """A field for the languages of the labelled texts (None: there are no words to learn from)."""
     ship_code(docs.sparkSession)
     labelled = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    sizes = labelled.groupBy("lang").count().collect()
     if not sizes:
         return None
     languages = sorted(row["lang"] for row in sizes)
@@ -193,7 +203,8 @@ def predict_languages(docs: DataFrame, held_out: str) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         field = shared.value
         names = np.array([*(field.languages if field else []), UNKNOWN], dtype=object)
-        for block in text_blocks(batches):
+        # Each word has a score per language, so blocks are smaller when there are many.
+        for block in text_blocks(batches, block_bytes=BLOCK_BYTES * 16 // max(len(names), 16)):
             best, score = np.full(block.num_rows, -1), np.zeros(block.num_rows)
             if field:
                 features, first, lettered = word_features(block.column("text"))
