@@ -77,7 +77,7 @@ def test_encoded_texts_decode_to_themselves(spark):
     docs = documents(spark, ODD_TEXTS).select("doc_id", "text")
     back = bpe.decode_texts(bpe.encode_texts(docs, path).drop("text"), path, chunk=3).collect()
     assert {row["doc_id"]: row["text"] for row in back} == {k: text or "" for k, text in enumerate(ODD_TEXTS)}
-    for row in bpe.round_trip_digests(docs, path).collect():
+    for row in bpe.round_trip_digests(docs, path, chunk=3).collect():
         assert row["decoded_sha256"] == hashlib.sha256((ODD_TEXTS[row["doc_id"]] or "").encode()).hexdigest()
 
 

@@ -247,20 +247,23 @@ def encode_texts(df: DataFrame, ranks: str, text: str = "text", into: str = "ids
     return df.mapInArrow(encode, f"{fields}, `{into}` array<int>")
 
 
+def decoded_parts(ids: np.ndarray, ranks: str, chunk: int) -> Iterator[str]:
+    """The text of a sequence of ids, part by part as chunks of ids come in."""
+    stream = Utf8Stream()
+    for at in range(0, len(ids), chunk):
+        yield stream.push(codec(ranks).decode(ids[at:at + chunk]))
+    yield stream.push(b"", final=True)
+
+
 def decode_texts(df: DataFrame, ranks: str, ids: str = "ids", into: str = "text", chunk: int = 4096) -> DataFrame:
     """The table with the text of each id array, decoded in chunks of ids (null: empty)."""
     ship_code(df.sparkSession)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != into)
 
-    def text_of(values: np.ndarray) -> str:
-        stream = Utf8Stream()
-        parts = [stream.push(codec(ranks).decode(values[at:at + chunk])) for at in range(0, len(values), chunk)]
-        return "".join([*parts, stream.push(b"", final=True)])
-
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rest = [name for name in batch.schema.names if name != into]
-            texts = [text_of(np.asarray(row.values if row.is_valid else [], dtype=np.int64))
+            texts = ["".join(decoded_parts(np.asarray(row.values if row.is_valid else [], dtype=np.int64), ranks, chunk))
                      for row in batch.column(ids)]
             yield pa.record_batch([batch.column(name) for name in rest] + [pa.array(texts, type=pa.string())],
                                   names=[*rest, into])
@@ -268,14 +271,20 @@ def decode_texts(df: DataFrame, ranks: str, ids: str = "ids", into: str = "text"
     return df.mapInArrow(decode, f"{fields}, `{into}` string")
 
 
-def round_trip_digests(docs: DataFrame, ranks: str) -> DataFrame:
-    """Per document: number of ids, and SHA-256 of the ids and of the bytes decoded from them.
+def round_trip_digests(docs: DataFrame, ranks: str, chunk: int = 4096) -> DataFrame:
+    """Per document: number of ids, and SHA-256 of the ids and of the text decoded from them in chunks.
 
-    Ids are hashed as little-endian unsigned 32-bit integers. A null text counts
-    as empty; repeated rows are digested separately.
+    Ids are hashed as little-endian unsigned 32-bit integers, texts as UTF-8. A
+    null text counts as empty; repeated rows are digested separately.
     """
     ship_code(docs.sparkSession)
 
+    def text_digest(ids: np.ndarray) -> str:
+        digest = hashlib.sha256()
+        for part in decoded_parts(ids, ranks, chunk):
+            digest.update(part.encode())
+        return digest.hexdigest()
+
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             ids, bounds = codec(ranks).encode(block.column("text"))
@@ -284,7 +293,7 @@ def round_trip_digests(docs: DataFrame, ranks: str) -> DataFrame:
                 "doc_id": block.column("doc_id"),
                 "n_tokens": pa.array(np.diff(bounds)),
                 "ids_sha256": [hashlib.sha256(row.astype("<u4").tobytes()).hexdigest() for row in rows],
-                "decoded_sha256": [hashlib.sha256(codec(ranks).decode(row)).hexdigest() for row in rows]})
+                "decoded_sha256": [text_digest(row) for row in rows]})
 
     return docs.select("doc_id", "text").mapInArrow(
         digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
