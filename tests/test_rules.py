@@ -82,6 +82,18 @@ def test_access_log_parsing(spark):
     assert kept == {2, 6}
 
 
+def test_late_rows_of_one_hour_are_revised_in_several_tasks(spark):
+    times = [*range(1000, 1200), *range(1199, 1150, -1)]
+    lines = [(seq, f"192.0.2.1 - - 09/03/2024:16:{t // 60:02}:{t % 60:02} +0000 GET /{t % 7}") for seq, t in enumerate(times)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        good, _ = pages.parse_access_log(frame(spark, ACCESS_LOG, lines))
+        rows = pages.hot_pages_revisions(good).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len({row.window_end.hour for row in rows}) == 1 and len({row.task for row in rows}) > 1
+
+
 def test_marketing_total_counts_null_and_mixed_case(spark):
     rows = [(1, "UNINSTALL", "weibo", T0 * 1000), (2, "Uninstall", "weibo", T0 * 1000 + 1),
             (3, None, None, T0 * 1000 + 999), (4, "CLICK", "wechat", T0 * 1000 + 4999)]

@@ -141,6 +141,17 @@ def test_stream_with_restart_equals_batch(spark, name):
     assert_same_rows(actual, expected)
 
 
+def test_visitors_of_one_hour_are_numbered_in_several_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = run_twice(spark, *CASES["running_unique_visitors"][:1], lambda live, o: windows.running_visitors_stream(
+            spark, live["user_behavior"], o))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = read_batches(spark, f"{out}/positions").selectExpr("window_end", "input_file_name() as file").distinct()
+    assert files.groupBy("window_end").count().where("count > 1").count()
+
+
 def test_stream_from_text_lines_equals_batch(spark, tmp_path):
     feed = read_feed(spark, data_dir(SCALE), "user_behavior")
     feed.select(to_csv_line(feed, feed.columns).alias("value")).write.text(f"{tmp_path}/lines")

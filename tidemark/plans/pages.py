@@ -7,6 +7,8 @@ URLs that do not end in a static-asset suffix.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,25 +129,26 @@ def late_page_requests(requests: DataFrame, size: int = SIZE, slide: int = SLIDE
 REVISION_COLUMNS = ["seq", "window_end", "rank", "url", "cnt"]
 
 
-def _revise_window(pdf: pd.DataFrame, n: int, out: list) -> None:
-    base = pdf[pdf["kind"] == "base"]
-    counts = dict(zip(base["url"], base["cnt"].astype("int64")))
-    late = pdf[pdf["kind"] == "late"].sort_values("seq")
-    end = int(pdf["window_end"].iloc[0])
-    for seq, url, start in zip(late["seq"], late["url"], late["cnt"]):
-        counts[url] = counts.get(url, int(start)) + 1
-        top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:n]
-        out.extend([int(seq), end, rank, u, c] for rank, (u, c) in enumerate(top, start=1))
-
-
-def _revise(pdf: pd.DataFrame, n: int) -> pd.DataFrame:
+def _revise(batches: Iterator[pd.DataFrame], n: int) -> Iterator[pd.DataFrame]:
     """Replay each window's late rows in arrival order over its on-time top n and
     emit the top n after each (urls outside the on-time top n start from their
-    on-time count, which cannot beat the tracked ones until they grow)."""
-    out: list = []
-    for _, window in pdf.groupby("window_end", sort=False):
-        _revise_window(window, n, out)
-    return pd.DataFrame(out, columns=REVISION_COLUMNS)
+    on-time count, which cannot beat the tracked ones until they grow).
+
+    Rows come sorted by window, the on-time ones first; a window may span batches.
+    """
+    end, counts = None, {}
+    for pdf in batches:
+        out: list = []
+        for window_end, kind, seq, url, cnt in zip(*(pdf[c] for c in ("window_end", "kind", "seq", "url", "cnt"))):
+            if window_end != end:
+                end, counts = window_end, {}
+            if kind == "base":
+                counts[url] = int(cnt)
+                continue
+            counts[url] = counts.get(url, int(cnt)) + 1
+            top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:n]
+            out.extend([int(seq), int(end), rank, u, c] for rank, (u, c) in enumerate(top, start=1))
+        yield pd.DataFrame(out, columns=REVISION_COLUMNS)
 
 
 def hot_pages_revisions(requests: DataFrame, n: int = 3, size: int = SIZE, slide: int = SLIDE,
@@ -157,8 +160,8 @@ def hot_pages_revisions(requests: DataFrame, n: int = 3, size: int = SIZE, slide
     counts in it (within the allowed lateness) revises it. Revisions are
     replayed per window over the window's late rows only, seeded with its
     on-time top n: at most (disorder + lateness) / slide windows per late row,
-    never the whole window's rows; one pandas call handles the late rows of one
-    hour of window ends.
+    never the whole window's rows. Windows are spread over the tasks one by one,
+    and each task reads its windows in a row.
     """
     ship_code(requests.sparkSession)
     rows = _with_lateness(requests, size, slide, disorder, lateness)
@@ -182,10 +185,8 @@ def hot_pages_revisions(requests: DataFrame, n: int = 3, size: int = SIZE, slide
                    [F.col("cnt").desc(), F.col("url").asc()], n)
              .select("window_end", F.lit("base").alias("kind"), "url", "cnt",
                      F.lit(None).cast("long").alias("seq")))
-    # One pandas call per hour of window ends replays all of that hour's windows.
-    bucket = (F.col("window_end") - F.pmod("window_end", F.lit(HOUR))).alias("_hour")
-    revised = late.unionByName(seeds).groupBy(bucket).applyInPandas(
-        lambda pdf: _revise(pdf, n), "seq long, window_end long, rank int, url string, cnt long")
+    revised = (late.unionByName(seeds).repartition("window_end").sortWithinPartitions("window_end", "kind", "seq")
+               .mapInPandas(lambda batches: _revise(batches, n), "seq long, window_end long, rank int, url string, cnt long"))
     return revised.select("seq", event_time("window_end").alias("window_end"), "rank", "url", "cnt")
 
 

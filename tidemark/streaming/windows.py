@@ -9,13 +9,13 @@ lateness the feed is known to have.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.hashing import visitor_slot
 from tidemark.functions.time import millis_to_seconds
-from tidemark.operators.topn import top_n
+from tidemark.operators.topn import positions, top_n
 from tidemark.session import run_folder
 from tidemark.sources.tables import feed_path, stream_feed
 from tidemark.streaming.clock import event_clock, mark_end_of_input
@@ -131,10 +131,10 @@ def running_visitors_stream(spark: SparkSession, source: str | DataFrame, out: s
               .select(F.col("window.end").alias("window_end"), "slot", "first_t"))
 
     def number(batch: DataFrame, batch_id: int) -> None:
-        order = Window.partitionBy("window_end").orderBy("first_t", "slot")
-        ranked = batch.select("window_end", F.col("first_t").alias("ts"),
-                              F.row_number().over(order).cast("long").alias("uv"))
-        write_batch(ranked, f"{out}/positions", batch_id)
+        batch = batch.persist()  # read twice: for the counts per second and for the rows
+        ranked = positions(batch, ["window_end"], "first_t", [F.col("slot")], "uv")
+        write_batch(ranked.select("window_end", F.col("first_t").alias("ts"), "uv"), f"{out}/positions", batch_id)
+        batch.unpersist()
 
     return start(firsts, f"{out}/_checkpoint", number, "append", available_now)
 
