@@ -148,7 +148,8 @@ class Transducer:
             at, skip = shared[-1], len(shared) - 1
             if at:
                 live = [(end - at, token, tuple([bound - at for bound in path[skip:]])) for end, token, path in live]
-            last = next((token for end, token, _ in live if not end), pending[shared[-2]:at] if skip else state["last"])
+            # The token before matters only while the next one can still begin right behind it.
+            last = next((token for end, token, _ in live if not end), b"")
             following = self._state(last, pending[at:], live)
         step = following, done
         if following["kept"]:
