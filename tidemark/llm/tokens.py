@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 from functools import lru_cache
 
@@ -12,13 +13,19 @@ from tidemark.llm.pretokens import PieceCache
 def piece_encoder(path: str) -> PieceCache:
     """Encoder of a byte-level BPE tokenizer file; special tokens in a text are ordinary text."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
+    # The pieces come split, so the library needn't look for the pattern again.
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
     def encode(pieces: list[bytes]) -> list[list[int]]:
-        return [coded.ids for coded in
-                tokenizer.encode_batch_fast([piece.decode() for piece in pieces], add_special_tokens=False)]
+        gc.disable()  # thousands of short-lived encodings, none of them in a cycle
+        try:
+            return [coded.ids for coded in
+                    tokenizer.encode_batch_fast([piece.decode() for piece in pieces], add_special_tokens=False)]
+        finally:
+            gc.enable()
 
     return PieceCache(encode)
