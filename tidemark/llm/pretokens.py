@@ -12,6 +12,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Callable, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -108,23 +109,39 @@ class PieceCache:
         self._clear()
 
     def _clear(self) -> None:
-        self.known: dict[int, int] = {}
+        self.hashes = np.zeros(0, dtype=np.uint64)  # of the known pieces, sorted
+        self.slots = np.zeros(0, dtype=np.int64)  # where the ids of each begin and end in ``ends``
         self.ids = np.zeros(1 << 16, dtype=np.uint32)
-        self.ends = np.zeros(1 << 16, dtype=np.int64)
+        self.ends = np.zeros(1, dtype=np.int64)
 
-    def _add(self, hashes: list[int], pieces: list[bytes]) -> None:
-        count = len(self.known)
+    def _add(self, pieces: list[bytes]) -> None:
         coded = self.encode(pieces)
-        sizes = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
-        used = int(self.ends[count])
-        need = used + int(sizes.sum())
+        ends = self.ends[-1] + np.cumsum(np.fromiter(map(len, coded), dtype=np.int64, count=len(coded)))
+        used, need = int(self.ends[-1]), int(ends[-1])
         while len(self.ids) < need:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while len(self.ends) <= count + len(coded):
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.ids[used:need] = np.fromiter((i for ids in coded for i in ids), dtype=np.uint32, count=need - used)
-        self.ends[count + 1:count + 1 + len(coded)] = used + np.cumsum(sizes)
-        self.known.update(zip(hashes, range(count, count + len(coded))))
+        self.ids[used:need] = np.fromiter(chain.from_iterable(coded), dtype=np.uint32, count=need - used)
+        self.ends = np.concatenate([self.ends, ends])
+
+    def _slots_of(self, distinct: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Slot of each distinct piece (sorted by hash), after encoding those not met before."""
+        if len(self.hashes) + len(distinct) > self.limit:
+            self._clear()
+        at = np.searchsorted(self.hashes, distinct)
+        known = np.zeros(len(distinct), dtype=bool)
+        inside = at < len(self.hashes)
+        known[inside] = self.hashes[at[inside]] == distinct[inside]
+        slots = np.empty(len(distinct), dtype=np.int64)
+        slots[known] = self.slots[at[known]]
+        new = np.flatnonzero(~known)
+        slots[new] = np.arange(len(self.slots), len(self.slots) + len(new))
+        text = data.tobytes()
+        for part in range(0, len(new), 5_000):
+            chosen = new[part:part + 5_000]
+            self._add([text[a:b] for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist())])
+        self.hashes = np.insert(self.hashes, at[new], distinct[new])
+        self.slots = np.insert(self.slots, at[new], slots[new])
+        return slots
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids begin."""
@@ -134,17 +151,7 @@ class PieceCache:
             return np.zeros(0, dtype=np.uint32), np.zeros(len(bounds), dtype=np.int64)
         ends = np.append(starts[1:], len(data))
         distinct, where, back = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.known) + len(distinct) > self.limit:
-            self._clear()
-        hashes = distinct.tolist()
-        new = [k for k, h in enumerate(hashes) if h not in self.known]
-        for part in range(0, len(new), 5_000):
-            chosen = new[part:part + 5_000]
-            at = where[chosen]
-            self._add([hashes[k] for k in chosen],
-                      [data[s:e].tobytes() for s, e in zip(starts[at].tolist(), ends[at].tolist())])
-        known = self.known
-        slot = np.fromiter((known[h] for h in hashes), dtype=np.int64, count=len(hashes))[back]
+        slot = self._slots_of(distinct, data, starts[where], ends[where])[back]
         begin, size = self.ends[slot], self.ends[slot + 1] - self.ends[slot]
         total = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.arange(total[-1]) + np.repeat(begin - total[:-1], size)]

@@ -3,28 +3,35 @@
 from __future__ import annotations
 
 import gc
-import os
 from functools import lru_cache
 
 from tidemark.llm.pretokens import PieceCache
 
 
+def byte_signs() -> dict[int, str]:
+    """The sign that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 signs stand for themselves, all other bytes for the signs from U+0100 on, in order.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(byte) for byte in visible} | {byte: chr(256 + k) for k, byte in enumerate(hidden)}
+
+
 @lru_cache(maxsize=2)
 def piece_encoder(path: str) -> PieceCache:
-    """Encoder of a byte-level BPE tokenizer file; special tokens in a text are ordinary text."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
-    from tokenizers import Tokenizer, pre_tokenizers
+    """Encoder of a byte-level BPE tokenizer file; special tokens in a text are ordinary text.
+
+    The pieces come split, so they go straight to the file's merge model.
+    """
+    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    # The pieces come split, so the library needn't look for the pattern again.
-    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    model, signs = Tokenizer.from_file(path).model, byte_signs()
 
     def encode(pieces: list[bytes]) -> list[list[int]]:
-        gc.disable()  # thousands of short-lived encodings, none of them in a cycle
+        gc.disable()  # many short-lived tokens, none of them in a cycle
         try:
-            return [coded.ids for coded in
-                    tokenizer.encode_batch_fast([piece.decode() for piece in pieces], add_special_tokens=False)]
+            return [[token.id for token in model.tokenize(piece.decode("latin-1").translate(signs))] for piece in pieces]
         finally:
             gc.enable()
 
