@@ -65,10 +65,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end: int = END
 def read_token_files(spark: SparkSession, path: str, doc_ids: Sequence[int] | None = None) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it) and ``ids`` of all documents, or of the given ones."""
     rows = spark.read.schema(COLUMNS).orc(path)
-    parts = rows.groupBy("part").agg(F.max("until").alias("n"))  # reads two columns, not the ids
-    before = F.sum("n").over(Window.orderBy("part")) - F.col("n")  # one row per range
+    # One short row per range, so as many as the writing job had tasks; it reads two columns, not the ids.
+    parts = rows.groupBy("part").agg(F.max("until").alias("n"))
+    before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
     wanted = rows if doc_ids is None else rows.where(F.col("doc_id").isin(list(doc_ids)))
-    return (wanted.join(parts.select("part", before.alias("before")), "part")
+    return (wanted.join(F.broadcast(parts.select("part", before.alias("before"))), "part")
             .select("doc_id", (F.col("before") + F.col("until") - F.size("ids")).alias("start"), "ids"))
 
 
