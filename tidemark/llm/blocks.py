@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+BLOCK_TEXTS = 4096
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -46,8 +47,8 @@ def _power_table(base: np.uint64, size: int) -> np.ndarray:
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
-                block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches whose texts hold about ``block_bytes`` together."""
+                block_bytes: int = BLOCK_BYTES, texts: int = BLOCK_TEXTS) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with at most so many texts, which hold about ``block_bytes`` together."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -56,7 +57,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
         start = 0
         while start < batch.num_rows:
             limit = block_bytes + (total[start - 1] if start else 0)
-            end = max(start + 1, int(np.searchsorted(total, limit, side="right")))
+            end = min(max(start + 1, int(np.searchsorted(total, limit, side="right"))), start + texts)
             yield batch.slice(start, end - start)
             start = end
 

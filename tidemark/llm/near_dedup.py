@@ -31,6 +31,8 @@ from tidemark.session import ship_code
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 26, 5
+# A signature takes several hundred darts, however short its text is; small blocks bound a worker's memory.
+BLOCK_BYTES, BLOCK_TEXTS = 1 << 18, 512
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -107,7 +109,7 @@ def with_bands(docs: DataFrame, text: str = "text") -> DataFrame:
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, text):
+        for block in text_blocks(batches, text, BLOCK_BYTES, BLOCK_TEXTS):
             units, owners, content = weighted_shingles(block.column(text))
             darts = signatures(units, owners, len(content), BANDS * ROWS).reshape(-1, BANDS, ROWS)
             bands = mix(np.arange(BANDS, dtype=np.uint64), 19)[None, :].repeat(len(content), axis=0)
