@@ -25,7 +25,7 @@ from tidemark.llm.tables import stored
 from tidemark.session import ship_code
 
 BLOCK, ANCHORS = 8192, 1024
-SHRINK, CHILDREN, LEAF = 1.3, 16, 256
+SHRINK, CHILDREN, LEAF = 1.3, 16, 1024
 
 
 class CoverTree:
@@ -33,9 +33,9 @@ class CoverTree:
 
     def __init__(self, rows: np.ndarray):
         squares = np.einsum("ij,ij->i", rows, rows)
-        self.rows, self.square = rows, squares.max()
+        self.square = squares.max()
         self.points = np.column_stack([rows, np.sqrt(self.square - squares)])
-        # A node is (rows it covers, its children's centres, radii and nodes); a leaf has no children.
+        # A node is (numbers of its rows, its rows, nothing), or (nothing, nothing, its children's centres, radii and nodes).
         start = self._distances(np.arange(len(rows)), 0)
         self.root = self._node(np.arange(len(rows)), start)
 
@@ -46,7 +46,7 @@ class CoverTree:
         """Cover the members with balls of a smaller radius, around the farthest ones from the centres so far."""
         radius = near.max()
         if len(members) <= LEAF or not radius:
-            return members, None
+            return members, self.points[members, :-1], None
         centres, owner = [members[near.argmin()]], np.zeros(len(members), dtype=np.int64)
         while len(centres) < CHILDREN and near.max() > radius / SHRINK:
             centres.append(members[near.argmax()])
@@ -55,9 +55,9 @@ class CoverTree:
             owner[closer], near = len(centres) - 1, np.minimum(near, far)
         parts = [np.flatnonzero(owner == k) for k in range(len(centres))]
         if max(map(len, parts)) == len(members):
-            return members, None
+            return members, self.points[members, :-1], None
         chosen = [k for k, part in enumerate(parts) if len(part)]
-        return members, (self.points[[centres[k] for k in chosen]], np.array([near[parts[k]].max() for k in chosen]),
+        return None, None, (self.points[[centres[k] for k in chosen]], np.array([near[parts[k]].max() for k in chosen]),
                          [self._node(members[parts[k]], near[parts[k]]) for k in chosen])
 
     def best(self, query: np.ndarray, allowed: np.ndarray, ids: np.ndarray, windows: np.ndarray,
@@ -72,7 +72,7 @@ class CoverTree:
         least, most = windows[:, 0].copy(), windows[:, 1]  # a row must reach ``least`` to get on a window's list
         queue, turn = [(-np.inf, 0, self.root)], 0
         while queue and -queue[0][0] >= least.min():
-            members, below = heapq.heappop(queue)[2]
+            members, rows, below = heapq.heappop(queue)[2]
             if below:
                 centres, radii, nodes = below
                 distance = np.sqrt(np.maximum(square - 2 * (centres[:, :-1] @ query), 0))
@@ -83,16 +83,17 @@ class CoverTree:
                     turn += 1
                     heapq.heappush(queue, (-upper[k], turn, nodes[k]))
                 continue
-            scores = self.rows[members] @ query
-            usable = allowed[members] & (scores >= least.min()) & (scores <= most.max())
+            scores = rows @ query
+            usable = np.flatnonzero((scores >= least.min()) & (scores <= most.max()))
+            usable = usable[allowed[members[usable]]]
             members, scores = members[usable], scores[usable]
             for k in range(len(windows)):
                 fit = (scores >= least[k]) & (scores <= most[k])
                 if fit.any():
-                    rows = np.concatenate([found[k][0], members[fit]])
+                    places = np.concatenate([found[k][0], members[fit]])
                     points = np.concatenate([found[k][1], scores[fit]])
-                    top = np.lexsort((ids[rows], -points))[:count]
-                    found[k] = rows[top], points[top]
+                    top = np.lexsort((ids[places], -points))[:count]
+                    found[k] = places[top], points[top]
                     if len(top) == count:
                         least[k] = points[top[-1]]
         return found
