@@ -1,219 +1,138 @@
-"""Continuous jobs equal their batch jobs: replayed whole, and replayed as
-several micro-batches with a stop and a restart from the checkpoint halfway."""
+"""Continuous jobs equal their batch jobs over the folder of odd rows, cut into
+micro-batches in stored order, with a stop and a restart from the checkpoint halfway."""
 
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir
 from tidemark.plans import ads, behavior, logins, marketing, orders, pages
+from tidemark.schemas import FEEDS
 from tidemark.sources.tables import feed_path, read_feed
 from tidemark.sources.text import feed_from_lines, read_lines, to_csv_line
 from tidemark.streaming import pages as page_streams
-from tidemark.streaming import stateful, windows
-from tidemark.streaming.clock import mark_end_of_input
-from tidemark.streaming.sinks import drain, read_batches, read_keyed
+from tidemark.streaming import partials, stateful, windows
+from tidemark.streaming.sinks import drain, read_batches
 
-SCALE = "sf0.001"
+CASES = {
+    "hot_items": (["user_behavior"], windows.hot_items_stream, windows.hot_items, behavior.hot_items_job),
+    "page_views": (["user_behavior"], windows.page_views_stream, windows.page_views, behavior.page_views_job),
+    "unique_visitors": (["user_behavior"], windows.unique_visitors_stream, windows.unique_visitors, behavior.unique_visitors_job),
+    "hourly_visitors": (["user_behavior"], windows.uv_bitmap_upsert_stream, windows.hourly_visitors,
+                        behavior.unique_visitors_bitmap_job),
+    "running_visitors": (["user_behavior"], windows.running_visitors_stream, windows.running_visitors,
+                         behavior.running_unique_visitors_job),
+    "province_clicks": (["ad_clicks"], windows.province_clicks_stream, windows.province_clicks, ads.ad_clicks_by_province_job),
+    "channel_counts": (["marketing_events"], windows.channel_counts_stream, windows.promotion_counts,
+                       marketing.marketing_by_channel_job),
+    "promotion_total": (["marketing_events"], windows.promotion_total_stream, windows.promotion_counts,
+                        marketing.marketing_total_job),
+    "blacklist": (["ad_clicks"], stateful.click_blacklist_stream, stateful.blacklist, ads.click_blacklist_job),
+    "kept_clicks": (["ad_clicks"], stateful.click_blacklist_stream, stateful.kept_clicks, ads.click_cap_job),
+    "kept_province_clicks": (["ad_clicks"], stateful.click_blacklist_stream, stateful.kept_province_clicks,
+                             ads.ad_clicks_with_blacklist_job),
+    "login_triples": (["login_events"], stateful.login_rule_stream, stateful.TRIPLES.read, logins.login_fail_cep_job),
+    "login_pairs": (["login_events"], lambda *a, **k: stateful.login_rule_stream(*a, rule=stateful.PAIRS, **k),
+                    stateful.PAIRS.read, logins.login_fail_detect_job),
+    "login_bursts": (["login_events"], lambda *a, **k: stateful.login_rule_stream(*a, rule=stateful.BURSTS, **k),
+                     stateful.BURSTS.read, logins.login_fail_bursts_job),
+    "order_statuses": (["order_events"], stateful.order_status_stream, stateful.order_statuses, orders.order_pay_status_job),
+    "order_timeouts": (["order_events"], stateful.order_timeout_cep_stream, stateful.order_statuses, orders.order_timeout_cep_job),
+    "payment_matches": (["order_events", "receipt_events"], stateful.tx_pay_match_stream, stateful.payment_matches,
+                        orders.tx_pay_match_job),
+    "payment_pairs": (["order_events", "receipt_events"], stateful.pay_receipt_join_stream, stateful.payment_pairs,
+                      orders.tx_pay_match_by_join_job),
+    "hot_pages": (["access_log"], page_streams.hot_pages_stream, page_streams.hot_pages, pages.hot_pages_job),
+}
 
 
-def split_feed(base: str, feed: str, parts: int, folder: str) -> list[str]:
-    """The feed's rows in stored (arrival) order, cut into ``parts`` files."""
-    table = pq.read_table(feed_path(base, feed))
+def deliver(feed: str, folder: str, numbers: range, parts: int) -> None:
+    """Put some of a feed's ``parts`` files into a folder: rows as they are stored, log lines as they arrived."""
+    os.makedirs(folder, exist_ok=True)
+    table = pq.read_table(feed_path(data_dir("odd"), feed))
+    table = table.sort_by("seq") if "seq" in table.column_names else table
     step = -(-table.num_rows // parts)
-    paths = []
-    for i in range(parts):
-        path = os.path.join(folder, f"part-{i:03d}.parquet")
-        pq.write_table(table.slice(i * step, step), path)
-        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
-        paths.append(path)
-    return paths
-
-
-def staged(feed_names: list[str], parts: int = 4):
-    """Input folders that receive the feed files in two deliveries."""
-    base = data_dir(SCALE)
-    stage = tempfile.mkdtemp(prefix="tidemark-stage-")
-    live = {}
-    held = {}
-    for feed in feed_names:
-        os.makedirs(os.path.join(stage, feed))
-        live[feed] = tempfile.mkdtemp(prefix=f"tidemark-{feed}-")
-        held[feed] = split_feed(base, feed, parts, os.path.join(stage, feed))
-    return live, held
-
-
-def deliver(live, held, first: bool):
-    for feed, files in held.items():
-        half = len(files) // 2
-        for path in (files[:half] if first else files[half:]):
-            target = os.path.join(live[feed], os.path.basename(path))
-            os.link(path, target)
-
-
-def run_twice(spark, feeds, build):
-    """Deliver half of the files, run, stop; deliver the rest, mark the end of
-    input and run again from the same checkpoint."""
-    live, held = staged(feeds)
-    out = tempfile.mkdtemp(prefix="tidemark-out-")
-    deliver(live, held, first=True)
-    drain(build(live, out))
-    deliver(live, held, first=False)
-    mark_end_of_input(spark, out)
-    drain(build(live, out))
-    return out
-
-
-CASES = {
-    "hot_items": (["user_behavior"], lambda s, live, out: windows.hot_items_stream(
-        s, live["user_behavior"], out, max_files_per_trigger=1),
-        lambda s, out: read_batches(s, f"{out}/rankings"), behavior.hot_items_job),
-    "page_views": (["user_behavior"], lambda s, live, out: windows.page_views_stream(
-        s, live["user_behavior"], out, max_files_per_trigger=1),
-        lambda s, out: read_batches(s, f"{out}/counts"), behavior.page_views_job),
-    "unique_visitors": (["user_behavior"], lambda s, live, out: windows.unique_visitors_stream(
-        s, live["user_behavior"], out, max_files_per_trigger=1),
-        lambda s, out: read_batches(s, f"{out}/counts"), behavior.unique_visitors_job),
-    "uv_window_upsert": (["user_behavior"], lambda s, live, out: windows.uv_bitmap_upsert_stream(
-        s, live["user_behavior"], out, max_files_per_trigger=1),
-        lambda s, out: read_keyed(s, f"{out}/hours", ["window_end"]), behavior.unique_visitors_bitmap_job),
-    "ad_clicks_by_province": (["ad_clicks"], lambda s, live, out: windows.province_clicks_stream(
-        s, live["ad_clicks"], out, max_files_per_trigger=1),
-        lambda s, out: read_batches(s, f"{out}/counts"), ads.ad_clicks_by_province_job),
-    "click_blacklist": (["ad_clicks"], lambda s, live, out: stateful.click_blacklist_stream(
-        s, live["ad_clicks"], out, max_files_per_trigger=1),
-        lambda s, out: read_batches(s, f"{out}/blacklist"), ads.click_blacklist_job),
-    "click_cap": (["ad_clicks"], lambda s, live, out: stateful.click_blacklist_stream(
-        s, live["ad_clicks"], out, max_files_per_trigger=1),
-        lambda s, out: read_batches(s, f"{out}/clicks"), ads.click_cap_job),
-    "ad_clicks_with_blacklist": (["ad_clicks"], lambda s, live, out: stateful.click_blacklist_stream(
-        s, live["ad_clicks"], out, max_files_per_trigger=1),
-        stateful.province_windows, ads.ad_clicks_with_blacklist_job),
-    "marketing_total": (["marketing_events"], lambda s, live, out: windows.promotion_total_stream(
-        s, live["marketing_events"], out, max_files_per_trigger=1),
-        lambda s, out: read_batches(s, f"{out}/counts"), marketing.marketing_total_job),
-    "login_fail_cep": (["login_events"], lambda s, live, out: stateful.login_fail_stream(
-        s, live["login_events"], out, max_files_per_trigger=1),
-        lambda s, out: read_batches(s, f"{out}/warnings"), logins.login_fail_cep_job),
-    "login_fail_detect": (["login_events"], lambda s, live, out: stateful.login_fail_pairs_stream(
-        s, live["login_events"], out, max_files_per_trigger=1),
-        lambda s, out: read_batches(s, f"{out}/warnings"), logins.login_fail_detect_job),
-    "order_pay_status": (["order_events"], lambda s, live, out: stateful.order_status_stream(
-        s, live["order_events"], out, max_files_per_trigger=1),
-        stateful.order_statuses, orders.order_pay_status_job),
-    "order_timeout_cep": (["order_events"], lambda s, live, out: stateful.order_timeout_cep_stream(
-        s, live["order_events"], out, max_files_per_trigger=1),
-        stateful.order_matches,
-        orders.order_timeout_cep_job),
-    "tx_pay_match": (["order_events", "receipt_events"], lambda s, live, out: stateful.tx_pay_match_stream(
-        s, live["order_events"], live["receipt_events"], out, max_files_per_trigger=1),
-        lambda s, out: read_batches(s, f"{out}/matched").unionByName(read_batches(s, f"{out}/unmatched_pays"))
-        .unionByName(read_batches(s, f"{out}/unmatched_receipts")), orders.tx_pay_match_job),
-    "tx_pay_match_by_join": (["order_events", "receipt_events"],
-                             lambda s, live, out: windows.pay_receipt_join_stream(
-                                 s, live["order_events"], live["receipt_events"], out, max_files_per_trigger=1),
-                             lambda s, out: read_batches(s, f"{out}/pairs"), orders.tx_pay_match_by_join_job),
-    "login_fail_bursts": (["login_events"], lambda s, live, out: stateful.login_fail_bursts_stream(
-        s, live["login_events"], out, max_files_per_trigger=1),
-        lambda s, out: read_batches(s, f"{out}/warnings"), logins.login_fail_bursts_job),
-    "running_unique_visitors": (["user_behavior"], lambda s, live, out: windows.running_visitors_stream(
-        s, live["user_behavior"], out, max_files_per_trigger=1),
-        lambda s, out: read_batches(s, f"{out}/positions"), behavior.running_unique_visitors_job),
-    "hot_pages": (["access_log"], lambda s, live, out: page_streams.hot_pages_stream(
-        s, live["access_log"], out, max_files_per_trigger=1),
-        lambda s, out: read_keyed(
-            s, f"{out}/rankings", ["window_end", "rank"]).selectExpr(
-            "timestamp_seconds(window_end) AS window_end", "rank", "url", "cnt"), pages.hot_pages_job),
-}
+    for k in numbers:
+        path = f"{folder}/part-{k:03d}.parquet"
+        pq.write_table(table.slice(k * step, step), path)
+        os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_stream_with_restart_equals_batch(spark, name):
-    feeds, build, read, batch_job = CASES[name]
-    out = run_twice(spark, feeds, lambda live, o: build(spark, live, o))
-    expected = batch_job(spark, data_dir(SCALE)).collect()
+def test_stream_with_late_rows_and_restart_equals_batch(spark, tmp_path, name):
+    feeds, stream, read, batch_job = CASES[name]
+    folders = [f"{tmp_path}/{feed}" for feed in feeds]
+    for numbers in (range(0, 2), range(2, 4)):
+        for feed, folder in zip(feeds, folders):
+            deliver(feed, folder, numbers, 4)
+        drain(stream(spark, *folders, f"{tmp_path}/out", max_files_per_trigger=1))
+    expected = batch_job(spark, data_dir("odd")).collect()
     assert expected
-    actual = read(spark, out).collect()
-    assert_same_rows(actual, expected)
-
-
-def test_visitors_of_one_hour_are_numbered_in_several_tasks(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        out = run_twice(spark, *CASES["running_unique_visitors"][:1], lambda live, o: windows.running_visitors_stream(
-            spark, live["user_behavior"], o))
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    files = read_batches(spark, f"{out}/positions").selectExpr("window_end", "input_file_name() as file").distinct()
-    assert files.groupBy("window_end").count().where("count > 1").count()
+    assert_same_rows(read(spark, f"{tmp_path}/out").collect(), expected)
 
 
 def test_stream_from_text_lines_equals_batch(spark, tmp_path):
-    feed = read_feed(spark, data_dir(SCALE), "user_behavior")
+    feed = read_feed(spark, data_dir("odd"), "user_behavior")
     feed.select(to_csv_line(feed, feed.columns).alias("value")).write.text(f"{tmp_path}/lines")
     lines = feed_from_lines(read_lines(spark, f"{tmp_path}/lines", streaming=True), "user_behavior")
-    mark_end_of_input(spark, f"{tmp_path}/out")
     drain(windows.hot_items_stream(spark, lines, f"{tmp_path}/out"))
-    assert_same_rows(read_batches(spark, f"{tmp_path}/out/rankings").collect(),
-                     behavior.hot_items_job(spark, data_dir(SCALE)).collect())
-
-
-REPLAYS = [
-    (windows.marketing_by_channel_stream_job, "marketing_by_channel"),
-    (windows.tx_pay_interval_join_stream_job, "tx_pay_match_by_join"),
-    (stateful.tx_pay_match_stream_job, "tx_pay_match"),
-    (page_streams.hot_pages_stream_job, "hot_pages"),
-]
-
-
-@pytest.mark.parametrize("job,batch_name", REPLAYS, ids=[b for _, b in REPLAYS])
-def test_whole_replay_equals_batch(spark, job, batch_name):
-    import importlib
-    base = data_dir(SCALE)
-    for module in ("marketing", "orders", "pages"):
-        mod = importlib.import_module(f"tidemark.plans.{module}")
-        if hasattr(mod, f"{batch_name}_job"):
-            expected = getattr(mod, f"{batch_name}_job")(spark, base).collect()
-            break
-    assert_same_rows(job(spark, base).collect(), expected)
-
-
-ODD_REPLAYS = [
-    (stateful.order_status_stream_job, orders.order_pay_status_job),
-    (stateful.login_fail_bursts_stream_job, logins.login_fail_bursts_job),
-    (stateful.tx_pay_match_stream_job, orders.tx_pay_match_job),
-    (stateful.click_blacklist_stream_job, ads.click_blacklist_job),
-]
-
+    assert_same_rows(windows.hot_items(spark, f"{tmp_path}/out").collect(), behavior.hot_items_job(spark, data_dir("odd")).collect())
 
-@pytest.mark.parametrize("job,batch_job", ODD_REPLAYS, ids=[b.__name__ for _, b in ODD_REPLAYS])
-def test_replay_of_odd_rows_equals_batch(spark, job, batch_job):
-    base = data_dir("odd")
-    assert_same_rows(job(spark, base).collect(), batch_job(spark, base).collect())
 
+def test_pages_keep_late_and_bad_lines(spark, tmp_path):
+    deliver("access_log", f"{tmp_path}/log", range(0, 4), 4)
+    drain(page_streams.hot_pages_stream(spark, f"{tmp_path}/log", f"{tmp_path}/out", max_files_per_trigger=1))
+    requests, rejects = pages.parse_access_log(read_feed(spark, data_dir("odd"), "access_log"))
+    assert_same_rows(read_batches(spark, f"{tmp_path}/out/late").collect(), pages.late_page_requests(requests).collect())
+    assert_same_rows(read_batches(spark, f"{tmp_path}/out/rejects").collect(), rejects.collect())
 
-def test_orders_stay_final_over_many_micro_batches(spark, tmp_path):
-    """Later pays and creates of a decided order don't change or repeat its result."""
-    from tidemark.schemas import FEEDS
 
+def test_a_late_event_reopens_its_key(spark, tmp_path):
+    """Made-up events: a success that arrives days late withdraws a warning, a late pay a timeout."""
     start = 1_710_000_000
-    events = [(1, "create", "", 0), (1, "pay", "a", 10), (2, "create", "", 0), (3, "create", "", 0), (3, "pay", "c", 20),
-              (9, "create", "", 5_000), (1, "pay", "b", 6_000), (2, "pay", "d", 6_000), (3, "create", "", 6_000),
-              (9, "pay", "e", 12_000)]
-    for order_id, kind, tx, at in events:
-        spark.createDataFrame([(order_id, kind, tx, start + at)], FEEDS["order_events"]).coalesce(1).write.mode(
-            "append").parquet(f"{tmp_path}/live")
-    for stream, read, batch in ((stateful.order_status_stream, stateful.order_statuses, orders.order_pay_status),
-                                (stateful.order_timeout_cep_stream, stateful.order_matches, orders.order_timeout_cep)):
-        out = f"{tmp_path}/{batch.__name__}"
-        stream(spark, f"{tmp_path}/live", out, max_files_per_trigger=2).awaitTermination()
-        windows.mark_end_of_input(spark, out)
-        stream(spark, f"{tmp_path}/live", out, max_files_per_trigger=2).awaitTermination()
-        rows = read(spark, out).collect()
-        if batch is orders.order_pay_status:
-            assert {row["order_id"]: row["status"] for row in rows} == {1: "paid", 2: "paid_late", 3: "paid", 9: "paid_late"}
-        assert len(rows) == 4
+    fails = [(1, "10.0.0.1", "fail", start + k) for k in (0, 1, 3)]
+    for rows in (fails, [(2, "10.0.0.2", "fail", start + 200_000)], [(1, "10.0.0.1", "success", start + 2)]):
+        spark.createDataFrame(rows, FEEDS["login_events"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/logins")
+        drain(stateful.login_rule_stream(spark, f"{tmp_path}/logins", f"{tmp_path}/warnings"))
+        found = stateful.TRIPLES.read(spark, f"{tmp_path}/warnings").count()
+        assert found == (0 if rows[0][2] == "success" else 1)
+    for rows, status in (([(7, "create", "", start)], "timeout"), ([(7, "pay", "a", start + 899)], "paid")):
+        spark.createDataFrame(rows, FEEDS["order_events"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/orders")
+        drain(stateful.order_status_stream(spark, f"{tmp_path}/orders", f"{tmp_path}/statuses"))
+        assert [row["status"] for row in stateful.order_statuses(spark, f"{tmp_path}/statuses").collect()] == [status]
+        due = stateful.order_statuses(spark, f"{tmp_path}/statuses", now=start + 100).count()
+        assert due == (status == "paid")
+
+
+def test_partial_results_merge_fold_and_survive_a_replay(spark, tmp_path):
+    table = partials.sums(f"{tmp_path}/table", "name string")
+    assert table.read(spark).count() == 0
+    rows = [spark.range(1).select(F.lit(k % 3).cast("long").alias("span"), F.lit("x").alias("name"), F.lit(k).cast("long").alias("n"))
+            for k in range(20)]
+    for k in (*range(16), 15, *range(16, 20), 19):
+        table.add(rows[k], k)
+    assert {row["span"]: row["n"] for row in table.read(spark).collect()} == {s: sum(range(s, 20, 3)) for s in range(3)}
+    assert sum(row["n"] for row in table.read(spark, upto=9).collect()) == sum(range(10))
+    assert [row["n"] for row in table.read(spark, spans=[2]).collect()] == [sum(range(2, 20, 3))]
+    assert partials.folds(20) == [(1, 7), (1, 15), (0, 16), (0, 17), (0, 18), (0, 19)]
+
+
+def test_a_micro_batch_reads_only_the_days_it_touches(spark, tmp_path, monkeypatch):
+    parts, seen = partials.PartialTable._parts, []
+
+    def watched(table, session, chosen, spans):
+        found = parts(table, session, chosen, spans)
+        if table.path.endswith("chunks"):
+            seen.append({row[0] for row in found.select(F.regexp_extract(F.input_file_name(), "span=(\\d+)", 1)).distinct().collect()})
+        return found
+
+    for k in range(7):
+        views = [(user, 1, 1, "pv", 1_710_000_000 + k * 86_400) for user in range(3)]
+        spark.createDataFrame(views, FEEDS["user_behavior"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/views")
+    monkeypatch.setattr(partials.PartialTable, "_parts", watched)
+    drain(windows.uv_bitmap_upsert_stream(spark, f"{tmp_path}/views", f"{tmp_path}/out", max_files_per_trigger=1))
+    assert len(seen) == 7 and all(len(days) == 1 for days in seen)

@@ -80,9 +80,9 @@ def ranged_window_counts(df: DataFrame, keys: Sequence[str], first_end: str | Co
 
 
 def ranged_window_top_n(df: DataFrame, key: str, first_end: str | Column, last_end: str | Column,
-                        step: int, n: int, block: int = DAY) -> DataFrame:
-    """Top n keys by row count (ties by key) for every window end, as
-    window_end, rank, key, cnt.
+                        step: int, n: int, block: int = DAY, weight: str | Column | None = None) -> DataFrame:
+    """Top n keys by row count, or by the sum of ``weight`` (whole numbers above 0),
+    with ties by key, for every window end, as window_end, rank, key, cnt.
 
     Only counts of at least 2 are spread to all their window ends. A key
     counted once in a window can rank there only if fewer than n keys have 2
@@ -90,7 +90,7 @@ def ranged_window_top_n(df: DataFrame, key: str, first_end: str | Column, last_e
     ends, found from the (time-bounded) set of all window ends. Long-tail keys
     seen once therefore cost one span row, not one row per window.
     """
-    spans = _spans(_ranges(df, [key], first_end, last_end, None), [key], step, block, "cnt")
+    spans = _spans(_ranges(df, [key], first_end, last_end, weight), [key], step, block, "cnt")
     ends = (spans.select("_lo", "_hi").distinct()
             .select(F.explode(F.sequence("_lo", "_hi", F.lit(step).cast("long"))).alias("window_end"))
             .distinct())

@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.sources.sinks import read_latest, upsert_version
+from tidemark.streaming.partials import NO_ROWS_YET
 
 BATCH = "_batch"
-# Reading fails this way if nothing has been written, or only micro-batches without rows.
-NO_ROWS_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -22,10 +20,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
 
 
-def appender(path: str) -> Callable[[DataFrame, int], None]:
-    return lambda df, batch_id: write_batch(df, path, batch_id)
-
-
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All rows written by :func:`write_batch` (empty with ``schema`` when none yet)."""
     try:
@@ -44,29 +38,20 @@ def printer(rows: int = 20) -> Callable[[DataFrame, int], None]:
     return show
 
 
-def upserter(path: str) -> Callable[[DataFrame, int], None]:
-    """Keyed table sink: each micro-batch is one version; readers keep the newest row per key."""
-    return lambda df, batch_id: upsert_version(df, path, batch_id)
-
-
-def read_keyed(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    return read_latest(spark, path, keys)
-
-
 def start(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
-          mode: str = "append", available_now: bool = True, name: str | None = None) -> StreamingQuery:
+          available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Start a query writing each micro-batch through ``sink``; ``available_now``
     processes what is there and stops (a replay), else it runs until stopped."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A sink may write several outputs; the cache keeps state functions from running for each.
+        # A sink may write several outputs; the cache keeps it from reading the input for each.
         batch = batch.persist()
         try:
             sink(batch, batch_id)
         finally:
             batch.unpersist()
 
-    writer = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    writer = (df.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(write))
     if name:
         writer = writer.queryName(name)

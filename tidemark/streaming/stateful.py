@@ -1,571 +1,279 @@
-"""Continuous rule jobs with per-key state and event-time timers.
-
-Each job keys its stream (order, user, user/ad/day, transaction), keeps a
-small state per key with ``applyInPandasWithState`` and fires event-time
-timers. Rules that depend on event order hold arriving rows until the
-watermark passes them: once the watermark is past a time, no row before it
-can still arrive (Spark drops rows behind the watermark), so held rows are
-released in the same order the batch jobs use and give the same result.
-State is removed as soon as no future row can change a key's outcome.
+"""Continuous rules over the events of each key: login attacks, click fraud, order deadlines, payments.
+
+A rule's state is the events that its keys have had, stored by span (days, or ranges
+of order ids). Each micro-batch adds its events, works out the keys and spans that it
+touches with the function that the batch job uses, and replaces their results. So the
+results don't depend on the order of arrival: a late event reopens its key, and a
+warning that it disproves is withdrawn. A busy key costs the spans that are touched,
+not its whole history, and keys without new events cost nothing.
+
+Deadlines are part of the results. Readers may leave out what is still open at an
+event time, which the progress of the query shows as its watermark.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidemark.functions.text import click_warning
-from tidemark.functions.time import HOUR, event_time, local_day
-from tidemark.plans.logins import PAIR_MESSAGE, TRIPLE_MESSAGE
-from tidemark.plans.orders import status_of_times
-from tidemark.session import ship_code
+from tidemark.functions.time import DAY, UTC8_OFFSET, event_time
+from tidemark.plans import ads, logins, orders
 from tidemark.sources.tables import feed_path, stream_feed
-from tidemark.streaming.clock import event_clock
-from tidemark.streaming.sinks import appender, read_batches, start, write_batch
-from tidemark.streaming.windows import replay_feed
+from tidemark.streaming.partials import SPAN, PartialTable, latest, replace, results_of, span_of, spans_in
+from tidemark.streaming.sinks import start
+from tidemark.streaming.windows import replay
 
 ORDER_DELAY = "1 minute"
 LOGIN_DELAY = "3 minutes"
 CLICK_DELAY = "1 hour"
 PAY_DELAY = "1 minute"
-ORDER_GRACE = 3600
-PAY_LIMIT = 900
-DAY_MS = 86_400_000
-UTC8_MS = 8 * 3_600_000
+# Order ids rise with the time of creation, so the orders of an hour lie in few ranges.
+ORDER_RANGE = 1 << 20
 
 
-def _values(col: pd.Series) -> list:
-    """Column values as plain Python values (ints stay ints, missing becomes None)."""
-    if col.dtype.kind in "iub":
-        return col.tolist()
-    if col.dtype.kind == "f":
-        return [None if v != v else int(v) for v in col.tolist()]
-    return [None if v is None or (isinstance(v, float) and v != v) else v for v in col.tolist()]
+@dataclass(frozen=True)
+class Rule:
+    """A rule whose results for a key and span follow from the key's events there.
 
+    ``events`` and ``results`` are the columns with their types, ``keys`` the names
+    of those that form the key. ``find`` is the batch job's function; ``span`` is the SQL
+    expression for the span of a result. With ``reach``, spans are days, and a result may rest on
+    events up to so many seconds earlier. ``merge`` may drop events that can't matter
+    any more.
+    """
 
-def _rows(pdfs: Iterator[pd.DataFrame], columns: list[str]) -> list[list]:
-    out = []
-    for pdf in pdfs:
-        out.extend(map(list, zip(*[_values(pdf[c]) for c in columns])))
-    return out
+    keys: tuple[str, ...]
+    events: str
+    results: str
+    find: Callable[[DataFrame], DataFrame]
+    span: str
+    reach: int = 0
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
+    def stored_events(self, out: str) -> PartialTable:
+        return PartialTable(f"{out}/events", self.events, self.merge)
 
-def _load(state: GroupState, default):
-    return json.loads(state.get[0]) if state.exists else default
+    def stored_results(self, out: str) -> PartialTable:
+        columns = [part.split() for part in self.results.split(", ")]
+        keys = ", ".join(f"{name} {kind}" for name, kind in columns if name in self.keys)
+        return latest(f"{out}/results", keys, ", ".join(f"{name}:{kind}" for name, kind in columns if name not in self.keys))
 
+    def start(self, events: DataFrame, out: str, delay: str, available_now: bool) -> StreamingQuery:
+        """Keep the results right for a stream of events with ``ts`` and ``span``."""
 
-def _save(state: GroupState, value) -> None:
-    state.update((json.dumps(value),))
+        def work_out(batch: DataFrame, batch_id: int) -> None:
+            self.stored_events(out).add(batch, batch_id)
+            touched, spans = batch.select(SPAN, *self.keys), spans_in(batch)
+            if self.reach:
+                touched = touched.unionAll(batch.select(span_of(F.col("ts") + self.reach), *self.keys))
+                spans = sorted({span + step for span in spans for step in (-1, 0, 1)})
+            touched = touched.distinct()
+            known = self.stored_events(out).read(batch.sparkSession, batch_id, spans)
+            rows = known.join(touched.select(*self.keys).distinct(), list(self.keys), "left_semi").drop(SPAN)
+            found = self.find(rows).withColumn(SPAN, F.expr(self.span).cast("long")).join(touched, [SPAN, *self.keys], "left_semi")
+            replace(self.stored_results(out), touched, found, self.keys, batch_id)
 
+        clock = events.withColumn("_t", F.timestamp_seconds("ts")).withWatermark("_t", delay).drop("_t")
+        return start(clock, f"{out}/_checkpoint", work_out, available_now=available_now)
 
-def _timer(state: GroupState, at_ms: int) -> None:
-    state.setTimeoutTimestamp(max(int(at_ms), state.getCurrentWatermarkMs() + 1))
+    def read(self, spark: SparkSession, out: str) -> DataFrame:
+        """The current results."""
+        return results_of(spark, self.stored_results(out)).select(*(part.split()[0] for part in self.results.split(", ")))
 
 
-def _frame(rows: list[list], columns: list[str]) -> pd.DataFrame:
-    # Plain objects keep whole numbers exact where a column also has nulls.
-    return pd.DataFrame(rows, columns=columns, dtype=object)
+# --- login failure patterns -----------------------------------------------------
 
+LOGINS = "user_id long, ip string, login_state string, ts long"
+LOGIN_WARNINGS = "user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, message string"
+BURST_WARNINGS = "user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, fails int, message string"
+LAST_FAIL_DAY = f"floor(unix_seconds(last_fail_ts) / {DAY})"
 
-BUFFER_STATE = "buf string"
+TRIPLES = Rule(("user_id",), LOGINS, LOGIN_WARNINGS, logins.login_fail_cep, LAST_FAIL_DAY, reach=5)
+PAIRS = Rule(("user_id",), LOGINS, LOGIN_WARNINGS, logins.login_fail_detect, LAST_FAIL_DAY, reach=2)
+# A period begins where the one before it has ended, so it may depend on fails of any age: one span for all.
+BURSTS = Rule(("user_id",), LOGINS, BURST_WARNINGS, logins.login_fail_bursts, "0")
 
 
-def _nulls_first(v):
-    return (v is not None, "" if v is None else v)
+def login_rule_stream(spark: SparkSession, source: str | DataFrame, out: str, rule: Rule = TRIPLES, delay: str = LOGIN_DELAY,
+                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Warnings of one login rule: ``TRIPLES``, ``PAIRS`` or ``BURSTS``. Read them with ``rule.read``."""
+    rows = stream_feed(spark, "login_events", source, max_files_per_trigger).where("user_id is not null and ts is not null")
+    return rule.start(rows.withColumn(SPAN, span_of("ts") if rule.reach else F.lit(0).cast("long")), out, delay, available_now)
 
 
-# --- order payment status -----------------------------------------------------
+# --- click cap and blacklist ----------------------------------------------------
 
-STATUS_OUT = "order_id long, status string, c long, p long"
+def _click_rule(limit: int) -> Rule:
+    """Of each user, ad and UTC+8 day, the first ``limit + 1`` clicks are kept: more can't matter."""
+    def first_clicks(rows: DataFrame) -> DataFrame:
+        return ads.click_positions(rows, limit).drop("day", "pos")
 
+    return Rule(("user_id", "ad_id"), "user_id long, ad_id long, province string, city string, ts long",
+                "user_id bigint, ad_id bigint, day date, warn_ts timestamp, message string",
+                lambda rows: ads.click_blacklist(rows, limit), "unix_date(day)", merge=first_clicks)
 
-def _order_status_fn(grace: int, limit: int):
-    """State: earliest create C and earliest pay P seen. An outcome is written
-    when the watermark makes it final: both times known and passed, or a lone
-    create/pay older than the grace period."""
 
-    def fn(key, pdfs, state: GroupState):
-        c, p = _load(state, [None, None])
-        for kind, ts in _rows(pdfs, ["event_type", "ts"]):
-            if kind == "create":
-                c = ts if c is None else min(c, ts)
-            elif kind == "pay":
-                p = ts if p is None else min(p, ts)
-        wm = state.getCurrentWatermarkMs()
-        status = None
-        if c is not None and p is not None:
-            if wm > max(c, p) * 1000:
-                status = "paid" if p < c + limit else "paid_late"
-            else:
-                _timer(state, max(c, p) * 1000)
-        elif c is not None:
-            if wm > (c + limit + grace) * 1000:
-                status = "timeout"
-            else:
-                _timer(state, (c + limit + grace) * 1000)
-        elif p is not None:
-            if wm > (p + grace) * 1000:
-                status = "missing_create"
-            else:
-                _timer(state, (p + grace) * 1000)
-        if status is None:
-            _save(state, [c, p])
-            return iter([])
-        state.remove()
-        return iter([_frame([[key[0], status, c, p]], ["order_id", "status", "c", "p"])])
+def click_blacklist_stream(spark: SparkSession, source: str | DataFrame, out: str, limit: int = ads.CLICK_LIMIT,
+                           delay: str = CLICK_DELAY, max_files_per_trigger: int | None = None,
+                           available_now: bool = True) -> StreamingQuery:
+    """Kept clicks to one table, blacklist warnings to another.
 
-    return fn
+    Read them with :func:`kept_clicks` and :func:`blacklist`, and the kept clicks of
+    each province with :func:`kept_province_clicks`.
+    """
+    rows = stream_feed(spark, "ad_clicks", source, max_files_per_trigger).where("ts is not null")
+    return _click_rule(limit).start(rows.withColumn(SPAN, span_of(F.col("ts") + UTC8_OFFSET)), out, delay, available_now)
 
 
-def order_statuses(spark: SparkSession, out: str, limit: int = PAY_LIMIT) -> DataFrame:
-    """One final status per order from all that :func:`order_status_stream` has decided.
+def blacklist(spark: SparkSession, out: str, limit: int = ads.CLICK_LIMIT) -> DataFrame:
+    return _click_rule(limit).read(spark, out)
 
-    A decided order's state is dropped, so rows that come later are decided on
-    their own. The earliest create and pay over all decisions settle the order.
-    """
-    decided = read_batches(spark, f"{out}/decided", STATUS_OUT)
-    return status_of_times(decided.groupBy("order_id").agg(F.min("c").alias("c"), F.min("p").alias("p")), limit)
 
+def kept_clicks(spark: SparkSession, out: str, limit: int = ads.CLICK_LIMIT) -> DataFrame:
+    return ads.click_cap(_click_rule(limit).stored_events(out).read(spark), limit)
 
-def order_matches(spark: SparkSession, out: str, limit: int = PAY_LIMIT) -> DataFrame:
-    """One row per created order from both outputs of :func:`order_timeout_cep_stream`.
 
-    An order that was decided twice counts from its earliest create and pay.
-    """
-    rows = read_batches(spark, f"{out}/paid", STATUS_OUT).unionByName(read_batches(spark, f"{out}/timeout", STATUS_OUT))
-    times = rows.groupBy("order_id").agg(F.min("c").alias("c"), F.min("p").alias("p"))
-    in_time = F.col("p") < F.col("c") + limit
-    return times.select("order_id", F.when(in_time, "paid").otherwise("timeout").alias("status"),
-                        event_time("c").alias("created_at"), event_time(F.when(in_time, F.col("p"))).alias("paid_at"),
-                        event_time(F.col("c") + limit).alias("deadline"))
+def kept_province_clicks(spark: SparkSession, out: str, limit: int = ads.CLICK_LIMIT) -> DataFrame:
+    """Kept clicks per province in every 1-hour window sliding by 5 minutes."""
+    return ads.capped_province_counts(_click_rule(limit).stored_events(out).read(spark), limit)
+
+
+# --- order deadlines ------------------------------------------------------------
+
+ORDER_RESULTS = "order_id bigint, status string, created_at timestamp, paid_at timestamp, deadline timestamp"
+
+
+def _order_rule(find: Callable[[DataFrame, int], DataFrame], limit: int) -> Rule:
+    return Rule(("order_id",), "order_id long, event_type string, ts long", ORDER_RESULTS, lambda rows: find(rows, limit),
+                f"order_id div {ORDER_RANGE}", merge=lambda rows: rows.distinct())
 
 
 def order_status_stream(spark: SparkSession, source: str | DataFrame, out: str, delay: str = ORDER_DELAY,
-                        grace: int = ORDER_GRACE, limit: int = PAY_LIMIT,
-                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Per order: paid, paid_late, timeout or missing_create, read with :func:`order_statuses`.
+                        limit: int = orders.PAY_LIMIT, max_files_per_trigger: int | None = None,
+                        available_now: bool = True, find: Callable = orders.order_pay_status) -> StreamingQuery:
+    """One status per order: paid, paid_late, timeout or missing_create. Read them with :func:`order_statuses`."""
+    events = stream_feed(spark, "order_events", source, max_files_per_trigger)
+    rows = events.where("ts is not null and event_type in ('create', 'pay')").select(
+        "order_id", "event_type", "ts", F.expr(f"order_id div {ORDER_RANGE}").alias(SPAN))
+    return _order_rule(find, limit).start(rows, out, delay, available_now)
+
+
+def order_timeout_cep_stream(spark: SparkSession, source: str | DataFrame, out: str, **settings) -> StreamingQuery:
+    """Created orders with their first pay within the limit, or a timeout at the deadline."""
+    return order_status_stream(spark, source, out, find=orders.order_timeout_cep, **settings)
+
+
+def order_statuses(spark: SparkSession, out: str, now: int | None = None) -> DataFrame:
+    """The orders' results; with ``now`` (epoch seconds of event time), without timeouts that aren't due yet."""
+    found = _order_rule(orders.order_pay_status, orders.PAY_LIMIT).read(spark, out)
+    return found if now is None else found.where((F.col("status") != "timeout") | (F.col("deadline") <= event_time(F.lit(now))))
 
-    A create waits ``grace`` seconds past its deadline (and a lone pay past its
-    time) for the missing side before its outcome is written.
-    """
-    ship_code(spark)
-    raw = stream_feed(spark, "order_events", source, max_files_per_trigger)
-    rows = (raw.where(F.col("ts").isNotNull() & F.col("event_type").isin("create", "pay"))
-            .select("order_id", "event_type", "ts", F.timestamp_seconds("ts").alias("t")))
-    decided = (event_clock(rows, "t", delay, out).groupBy("order_id")
-               .applyInPandasWithState(_order_status_fn(grace, limit), STATUS_OUT, BUFFER_STATE, "append",
-                                       GroupStateTimeout.EventTimeTimeout))
-    return start(decided, f"{out}/_checkpoint", appender(f"{out}/decided"), "append", available_now)
-
-
-def _order_timeout_fn(limit: int):
-    """State: earliest create C and the pays seen. Paid once the first pay not
-    before C is final and in time; timeout once the watermark reaches the
-    deadline; pays with no create are dropped once no create can precede them."""
-
-    def fn(key, pdfs, state: GroupState):
-        c, pays = _load(state, [None, []])
-        for kind, ts in _rows(pdfs, ["event_type", "ts"]):
-            if kind == "create":
-                c = ts if c is None else min(c, ts)
-            elif kind == "pay":
-                pays.append(ts)
-        wm = state.getCurrentWatermarkMs()
-        if c is None:
-            if pays and wm > max(pays) * 1000:
-                state.remove()
-            else:
-                _save(state, [c, sorted(set(pays))])
-                if pays:
-                    _timer(state, max(pays) * 1000)
-            return iter([])
-        valid = [t for t in pays if t >= c]
-        first = min(valid) if valid else None
-        deadline = c + limit
-        if wm > c * 1000 and first is not None and first < deadline and wm > first * 1000:
-            state.remove()
-            return iter([_frame([[key[0], "paid", c, first]], ["order_id", "status", "c", "p"])])
-        if wm >= deadline * 1000 and wm > c * 1000:
-            state.remove()
-            return iter([_frame([[key[0], "timeout", c, None]], ["order_id", "status", "c", "p"])])
-        _save(state, [c, sorted(set(t for t in pays if t < deadline))])
-        nxt = deadline * 1000 - 1
-        if first is not None and first < deadline:
-            nxt = min(nxt, max(first, c) * 1000)
-        _timer(state, nxt)
-        return iter([])
-
-    return fn
-
-
-def order_timeout_cep_stream(spark: SparkSession, source: str | DataFrame, out: str, delay: str = ORDER_DELAY,
-                             limit: int = PAY_LIMIT, max_files_per_trigger: int | None = None,
-                             available_now: bool = True) -> StreamingQuery:
-    """Created orders matched with their first pay within the limit (main
-    output) or timed out at the deadline (side output)."""
-    ship_code(spark)
-    raw = stream_feed(spark, "order_events", source, max_files_per_trigger)
-    rows = (raw.where(F.col("ts").isNotNull() & F.col("event_type").isin("create", "pay"))
-            .select("order_id", "event_type", "ts", F.timestamp_seconds("ts").alias("t")))
-    decided = (event_clock(rows, "t", delay, out).groupBy("order_id")
-               .applyInPandasWithState(_order_timeout_fn(limit), STATUS_OUT, BUFFER_STATE, "append",
-                                       GroupStateTimeout.EventTimeTimeout))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where("status = 'paid'"), f"{out}/paid", batch_id)
-        write_batch(batch.where("status = 'timeout'"), f"{out}/timeout", batch_id)
-
-    return start(decided, f"{out}/_checkpoint", sink, "append", available_now)
-
-
-# --- login failure patterns ---------------------------------------------------
-
-WARNING_OUT = "user_id long, first_ts long, last_ts long, message string"
-
-
-def _login_fn(times: int, within: int, inclusive: bool, message: str):
-    """Held rows are released in (ts, state, ip) order once behind the
-    watermark; the last ``times - 1`` released events are the context for the
-    next ones. Idle state is dropped when the context can no longer match."""
-
-    def fn(key, pdfs, state: GroupState):
-        held, context = _load(state, [[], []])
-        held.extend(_rows(pdfs, ["ts", "login_state", "ip"]))
-        wm = state.getCurrentWatermarkMs()
-        ready = sorted((r for r in held if r[0] * 1000 < wm),
-                       key=lambda r: (r[0], _nulls_first(r[1]), _nulls_first(r[2])))
-        held = [r for r in held if r[0] * 1000 >= wm]
-        out = []
-        for row in ready:
-            context.append(row)
-            context = context[-times:]
-            if len(context) == times and all(r[1] == "fail" for r in context):
-                span = context[-1][0] - context[0][0]
-                if span <= within if inclusive else span < within:
-                    out.append([key[0], context[0][0], context[-1][0], message])
-        context = context[-(times - 1):] if times > 1 else []
-        if not held and (not context or wm > (context[-1][0] + within) * 1000):
-            state.remove()
-        else:
-            _save(state, [held, context])
-            nxt = min(r[0] for r in held) * 1000 if held else (context[-1][0] + within) * 1000
-            _timer(state, nxt)
-        return iter([_frame(out, ["user_id", "first_ts", "last_ts", "message"])] if out else [])
-
-    return fn
-
-
-def _login_stream(spark, source, out, fn, delay, max_files, available_now) -> StreamingQuery:
-    ship_code(spark)
-    raw = stream_feed(spark, "login_events", source, max_files)
-    rows = (raw.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-            .select("user_id", "ts", "login_state", "ip", F.timestamp_seconds("ts").alias("t")))
-    warnings = (event_clock(rows, "t", delay, out).groupBy("user_id")
-                .applyInPandasWithState(fn, WARNING_OUT, BUFFER_STATE, "append",
-                                        GroupStateTimeout.EventTimeTimeout)
-                .select("user_id", event_time("first_ts").alias("first_fail_ts"),
-                        event_time("last_ts").alias("last_fail_ts"), "message"))
-    return start(warnings, f"{out}/_checkpoint",
-                 lambda b, i: write_batch(b, f"{out}/warnings", i), "append", available_now)
-
-
-def login_fail_stream(spark: SparkSession, source: str | DataFrame, out: str, delay: str = LOGIN_DELAY,
-                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Three directly consecutive fails of a user spanning under 5 s."""
-    return _login_stream(spark, source, out, _login_fn(3, 5, False, TRIPLE_MESSAGE), delay,
-                         max_files_per_trigger, available_now)
-
-
-def login_fail_pairs_stream(spark: SparkSession, source: str | DataFrame, out: str, delay: str = LOGIN_DELAY,
-                            max_files_per_trigger: int | None = None,
-                            available_now: bool = True) -> StreamingQuery:
-    """Two directly consecutive fails of a user at most 2 s apart."""
-    return _login_stream(spark, source, out, _login_fn(2, 2, True, PAIR_MESSAGE), delay,
-                         max_files_per_trigger, available_now)
-
-
-BURST_OUT = "user_id long, first_ts long, last_ts long, fails int, message string"
-
-
-def _burst_fn(min_fails: int, horizon: int):
-    """Released rows (in sequence order) drive the period rule: a fail opens
-    [t, t + horizon] when none is open, later fails inside join it, a non-fail
-    inside cancels it; a period closes once every row up to its end is
-    released, and warns when it has ``min_fails`` fails."""
-
-    def fn(key, pdfs, state: GroupState):
-        held, period = _load(state, [[], None])
-        held.extend(_rows(pdfs, ["ts", "login_state", "ip"]))
-        wm = state.getCurrentWatermarkMs()
-        ready = sorted((r for r in held if r[0] * 1000 < wm),
-                       key=lambda r: (r[0], _nulls_first(r[1]), _nulls_first(r[2])))
-        held = [r for r in held if r[0] * 1000 >= wm]
-        out = []
-
-        def close(p):
-            if p is not None and p[3] >= min_fails:
-                out.append([key[0], p[1], p[2], p[3], f"login fail in {horizon}s for {p[3]} times"])
-
-        for ts, login_state, _ip in ready:
-            if period is not None and ts > period[0] + horizon:
-                close(period)
-                period = None
-            if login_state == "fail":
-                period = [ts, ts, ts, 1] if period is None else [period[0], period[1], ts, period[3] + 1]
-            elif period is not None:
-                period = None
-        if period is not None and (period[0] + horizon) * 1000 < wm:
-            close(period)
-            period = None
-        if not held and period is None:
-            state.remove()
-        else:
-            _save(state, [held, period])
-            nxt = [min(r[0] for r in held) * 1000] if held else []
-            nxt += [(period[0] + horizon) * 1000] if period is not None else []
-            _timer(state, min(nxt))
-        cols = ["user_id", "first_ts", "last_ts", "fails", "message"]
-        return iter([_frame(out, cols)] if out else [])
-
-    return fn
-
-
-def login_fail_bursts_stream(spark: SparkSession, source: str | DataFrame, out: str, min_fails: int = 2,
-                             horizon: int = 2, delay: str = LOGIN_DELAY,
-                             max_files_per_trigger: int | None = None,
-                             available_now: bool = True) -> StreamingQuery:
-    """Failure periods of a user with at least ``min_fails`` fails, warned when
-    the period is over (a period timer fires at its end)."""
-    ship_code(spark)
-    raw = stream_feed(spark, "login_events", source, max_files_per_trigger)
-    rows = (raw.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-            .select("user_id", "ts", "login_state", "ip", F.timestamp_seconds("ts").alias("t")))
-    warnings = (event_clock(rows, "t", delay, out).groupBy("user_id")
-                .applyInPandasWithState(_burst_fn(min_fails, horizon), BURST_OUT, BUFFER_STATE, "append",
-                                        GroupStateTimeout.EventTimeTimeout)
-                .select("user_id", event_time("first_ts").alias("first_fail_ts"),
-                        event_time("last_ts").alias("last_fail_ts"), "fails", "message"))
-    return start(warnings, f"{out}/_checkpoint",
-                 lambda b, i: write_batch(b, f"{out}/warnings", i), "append", available_now)
-
-
-# --- click cap and blacklist --------------------------------------------------
-
-PANE = 300
-CLICK_OUT = "kind string, user_id long, ad_id long, province string, city string, ts long, day date"
-
-
-def _click_fn(limit: int):
-    """Per (user, ad, UTC+8 day): released clicks are numbered in (ts, province,
-    city) order; the first ``limit`` pass, click limit + 1 raises the warning.
-    State is dropped once the watermark passes the day's end."""
-
-    def fn(key, pdfs, state: GroupState):
-        count, held = _load(state, [0, []])
-        held.extend(_rows(pdfs, ["ts", "province", "city"]))
-        wm = state.getCurrentWatermarkMs()
-        ready = sorted((r for r in held if r[0] * 1000 < wm),
-                       key=lambda r: (r[0], _nulls_first(r[1]), _nulls_first(r[2])))
-        held = [r for r in held if r[0] * 1000 >= wm]
-        user, ad, day = key
-        out = []
-        for ts, province, city in ready:
-            count += 1
-            if count <= limit:
-                out.append(["click", user, ad, province, city, ts, day])
-            elif count == limit + 1:
-                out.append(["warning", user, ad, province, city, ts, day])
-            count = min(count, limit + 1)
-        day_end = (pd.Timestamp(day).value // 1_000_000) + DAY_MS - UTC8_MS
-        if not held and wm >= day_end:
-            state.remove()
-        else:
-            _save(state, [count, held])
-            _timer(state, min(r[0] for r in held) * 1000 if held else day_end)
-        cols = ["kind", "user_id", "ad_id", "province", "city", "ts", "day"]
-        return iter([_frame(out, cols)] if out else [])
-
-    return fn
-
-
-def click_blacklist_stream(spark: SparkSession, source: str | DataFrame, out: str, limit: int = 100,
-                           delay: str = CLICK_DELAY, max_files_per_trigger: int | None = None,
-                           available_now: bool = True) -> StreamingQuery:
-    """Kept clicks to one table, blacklist warnings to a side output, and the kept
-    clicks of each province and 5-minute pane, from which :func:`province_windows` counts."""
-    ship_code(spark)
-    raw = stream_feed(spark, "ad_clicks", source, max_files_per_trigger)
-    rows = (raw.where(F.col("ts").isNotNull())
-            .select("user_id", "ad_id", "province", "city", "ts", local_day("ts").alias("day"),
-                    F.timestamp_seconds("ts").alias("t")))
-    marked = (event_clock(rows, "t", delay, out).groupBy("user_id", "ad_id", "day")
-              .applyInPandasWithState(_click_fn(limit), CLICK_OUT, BUFFER_STATE, "append",
-                                      GroupStateTimeout.EventTimeTimeout))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        clicks = batch.where("kind = 'click'").select("user_id", "ad_id", "province", "city",
-                                                      event_time("ts").alias("ts"))
-        warnings = batch.where("kind = 'warning'").select(
-            "user_id", "ad_id", "day", event_time("ts").alias("warn_ts"), F.lit(click_warning(limit)).alias("message"))
-        write_batch(clicks, f"{out}/clicks", batch_id)
-        write_batch(warnings, f"{out}/blacklist", batch_id)
-        pane = F.col("ts") - F.pmod("ts", F.lit(PANE))
-        panes = (batch.where("kind = 'click' and province is not null")
-                 .groupBy("province", pane.alias("pane")).agg(F.count("*").alias("n")))
-        write_batch(panes, f"{out}/province_panes", batch_id)
-
-    return start(marked, f"{out}/_checkpoint", sink, "append", available_now)
-
-
-def province_windows(spark: SparkSession, out: str) -> DataFrame:
-    """Kept clicks per province in every 1-hour window sliding by 5 minutes."""
-    panes = (read_batches(spark, f"{out}/province_panes", "province string, pane bigint, n bigint")
-             .groupBy("province", "pane").agg(F.sum("n").alias("n")))
-    ends = F.explode(F.sequence(F.col("pane") + PANE, F.col("pane") + HOUR, F.lit(PANE)))
-    return (panes.select("province", ends.alias("end"), "n").groupBy("province", "end").agg(F.sum("n").alias("cnt"))
-            .select("province", event_time("end").alias("window_end"), "cnt"))
-
-
-# --- pay and receipt reconciliation -------------------------------------------
-
-MATCH_OUT = "tx_id string, order_id long, pay_t long, receipt_t long, pay_channel string, status string"
-
-
-def _match_fn(lower: int, upper: int):
-    """Per tx id: a held pay is decided once every receipt up to pay + upper
-    has arrived; it takes the earliest unmatched receipt in range. A receipt is
-    unmatched once no held or future pay can reach it."""
-
-    def fn(key, pdfs, state: GroupState):
-        pays, receipts = _load(state, [[], []])
-        for side, order_id, channel, ts in _rows(pdfs, ["side", "order_id", "pay_channel", "ts"]):
-            if side == "pay":
-                pays.append([ts, None if order_id is None else int(order_id)])  # sent as text, exact beyond 2^53
-            else:
-                receipts.append([ts, channel])
-        pays.sort(key=lambda p: (p[0], p[1] is not None, p[1] or 0))
-        receipts.sort(key=lambda r: (r[0], _nulls_first(r[1])))
-        wm = state.getCurrentWatermarkMs()
-        tx = key[0]
-        out = []
-        while pays and (pays[0][0] + upper) * 1000 < wm:
-            ts, order_id = pays.pop(0)
-            while receipts and receipts[0][0] < ts + lower:
-                r = receipts.pop(0)
-                out.append([tx, None, None, r[0], r[1], "unmatched_receipt"])
-            if receipts and receipts[0][0] <= ts + upper:
-                r = receipts.pop(0)
-                out.append([tx, order_id, ts, r[0], r[1], "matched"])
-            else:
-                out.append([tx, order_id, ts, None, None, "unmatched_pay"])
-        horizon = min(pays[0][0] * 1000, wm) if pays else wm
-        while receipts and (receipts[0][0] - lower) * 1000 < horizon:
-            r = receipts.pop(0)
-            out.append([tx, None, None, r[0], r[1], "unmatched_receipt"])
-        if not pays and not receipts:
-            state.remove()
-        else:
-            _save(state, [pays, receipts])
-            nxt = [(pays[0][0] + upper) * 1000] if pays else []
-            nxt += [(receipts[0][0] - lower) * 1000] if receipts else []
-            _timer(state, min(nxt))
-        cols = ["tx_id", "order_id", "pay_t", "receipt_t", "pay_channel", "status"]
-        return iter([_frame(out, cols)] if out else [])
-
-    return fn
+
+# --- pays and receipts ----------------------------------------------------------
+
+PAYMENTS = "tx_id string, side string, order_id long, pay_channel string, ts long"
+MATCHES = "tx_id string, order_id bigint, pay_ts timestamp, receipt_ts timestamp, pay_channel string, status string"
+PAYMENT_PAIRS = "tx_id string, order_id bigint, pay_ts timestamp, receipt_ts timestamp, pay_channel string"
+
+
+def _payment_rule(find: Callable, results: str, lower: int, upper: int) -> Rule:
+    def of_sides(rows: DataFrame) -> DataFrame:
+        pays = rows.where("side = 'pay'").select("tx_id", "order_id", "ts")
+        receipts = rows.where("side = 'receipt'").select(*(F.col(name).alias(name) for name in ("tx_id", "pay_channel", "ts")))
+        return find(pays, receipts, lower, upper)
+
+    return Rule(("tx_id",), PAYMENTS, results, of_sides, "0")
+
+
+def _payments_stream(spark, orders_source, receipts_source, out, rule, delay, max_files, available_now) -> StreamingQuery:
+    pays = stream_feed(spark, "order_events", orders_source, max_files).where("tx_id <> '' and ts is not null")
+    receipts = stream_feed(spark, "receipt_events", receipts_source, max_files).where("tx_id is not null and ts is not null")
+    rows = pays.selectExpr("tx_id", "'pay' as side", "order_id", "cast(null as string) as pay_channel", "ts").unionAll(
+        receipts.selectExpr("tx_id", "'receipt' as side", "cast(null as bigint) as order_id", "pay_channel", "ts"))
+    return rule.start(rows.withColumn(SPAN, F.lit(0).cast("long")), out, delay, available_now)
 
 
 def tx_pay_match_stream(spark: SparkSession, orders_source: str | DataFrame, receipts_source: str | DataFrame, out: str,
-                        lower: int = -3, upper: int = 5, delay: str = PAY_DELAY,
+                        lower: int = orders.RECEIPT_BEFORE, upper: int = orders.RECEIPT_AFTER, delay: str = PAY_DELAY,
                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Matched pairs to the main output, unmatched pays and receipts to side outputs."""
-    ship_code(spark)
-    orders = stream_feed(spark, "order_events", orders_source, max_files_per_trigger)
-    receipts = stream_feed(spark, "receipt_events", receipts_source, max_files_per_trigger)
-    pays = (orders.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != "") & F.col("ts").isNotNull())
-            .select("tx_id", F.lit("pay").alias("side"), F.col("order_id").cast("string").alias("order_id"),
-                    F.lit(None).cast("string").alias("pay_channel"), "ts"))
-    rcpts = (receipts.where(F.col("tx_id").isNotNull() & F.col("ts").isNotNull())
-             .select("tx_id", F.lit("receipt").alias("side"), F.lit(None).cast("string").alias("order_id"),
-                     "pay_channel", "ts"))
-    # Each feed keeps its own event-time clock; the union follows the slower one.
-    pays = event_clock(pays.withColumn("t", F.timestamp_seconds("ts")), "t", delay, out)
-    rcpts = event_clock(rcpts.withColumn("t", F.timestamp_seconds("ts")), "t", delay, out)
-    matched = (pays.unionByName(rcpts).groupBy("tx_id")
-               .applyInPandasWithState(_match_fn(lower, upper), MATCH_OUT, BUFFER_STATE, "append",
-                                       GroupStateTimeout.EventTimeTimeout)
-               .select("tx_id", "order_id", event_time("pay_t").alias("pay_ts"),
-                       event_time("receipt_t").alias("receipt_ts"), "pay_channel", "status"))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where("status = 'matched'"), f"{out}/matched", batch_id)
-        write_batch(batch.where("status = 'unmatched_pay'"), f"{out}/unmatched_pays", batch_id)
-        write_batch(batch.where("status = 'unmatched_receipt'"), f"{out}/unmatched_receipts", batch_id)
-
-    return start(matched, f"{out}/_checkpoint", sink, "append", available_now)
-
-
-# --- bounded replays ------------------------------------------------------------
-
-_WARNING_SCHEMA = "user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, message string"
-_MATCH_SCHEMA = ("tx_id string, order_id bigint, pay_ts timestamp, receipt_ts timestamp, "
-                 "pay_channel string, status string")
+    """Pays and receipts reconciled one to one. Read them with :func:`payment_matches`."""
+    return _payments_stream(spark, orders_source, receipts_source, out, _payment_rule(orders.tx_pay_match, MATCHES, lower, upper),
+                            delay, max_files_per_trigger, available_now)
 
 
-def order_status_stream_job(spark, base):
-    out = replay_feed(spark, "order_status_stream",
-                  lambda o: order_status_stream(spark, feed_path(base, "order_events"), o))
-    return order_statuses(spark, out)
+def payment_matches(spark: SparkSession, out: str, status: str | None = None, now: int | None = None) -> DataFrame:
+    """Matched pairs, unmatched pays and unmatched receipts, or those of one status.
+
+    With ``now`` (epoch seconds of event time), rows that may still find their counterpart are left out.
+    """
+    found = _payment_rule(orders.tx_pay_match, MATCHES, 0, 0).read(spark, out)
+    found = found if status is None else found.where(F.col("status") == status)
+    if now is None:
+        return found
+    closed = F.greatest(F.unix_seconds("pay_ts") + orders.RECEIPT_AFTER, F.unix_seconds("receipt_ts") - orders.RECEIPT_BEFORE)
+    return found.where((F.col("status") == "matched") | (closed < now))
 
 
-def order_timeout_cep_stream_job(spark, base):
-    out = replay_feed(spark, "order_timeout_cep_stream",
-                  lambda o: order_timeout_cep_stream(spark, feed_path(base, "order_events"), o))
-    return order_matches(spark, out)
+def pay_receipt_join_stream(spark: SparkSession, orders_source: str | DataFrame, receipts_source: str | DataFrame, out: str,
+                            lower: int = orders.RECEIPT_BEFORE, upper: int = orders.RECEIPT_AFTER, delay: str = PAY_DELAY,
+                            max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Every pay and receipt of one transaction within the bounds. Read them with :func:`payment_pairs`."""
+    return _payments_stream(spark, orders_source, receipts_source, out,
+                            _payment_rule(orders.tx_pay_pairs, PAYMENT_PAIRS, lower, upper), delay, max_files_per_trigger,
+                            available_now)
+
+
+def payment_pairs(spark: SparkSession, out: str) -> DataFrame:
+    return _payment_rule(orders.tx_pay_pairs, PAYMENT_PAIRS, 0, 0).read(spark, out)
+
+
+# --- replays of whole feeds -----------------------------------------------------
+
+def _login_job(spark, base, name: str, rule: Rule) -> DataFrame:
+    return rule.read(spark, replay(spark, name, lambda out: login_rule_stream(spark, feed_path(base, "login_events"), out, rule)))
 
 
 def login_fail_stream_job(spark, base):
-    out = replay_feed(spark, "login_fail_stream",
-                  lambda o: login_fail_stream(spark, feed_path(base, "login_events"), o))
-    return read_batches(spark, f"{out}/warnings", _WARNING_SCHEMA)
+    return _login_job(spark, base, "login_fail_stream", TRIPLES)
 
 
 def login_fail_pairs_stream_job(spark, base):
-    out = replay_feed(spark, "login_fail_pairs_stream",
-                  lambda o: login_fail_pairs_stream(spark, feed_path(base, "login_events"), o))
-    return read_batches(spark, f"{out}/warnings", _WARNING_SCHEMA)
+    return _login_job(spark, base, "login_fail_pairs_stream", PAIRS)
 
 
 def login_fail_bursts_stream_job(spark, base):
-    out = replay_feed(spark, "login_fail_bursts_stream",
-                  lambda o: login_fail_bursts_stream(spark, feed_path(base, "login_events"), o))
-    return read_batches(spark, f"{out}/warnings",
-                        "user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, fails int, message string")
+    return _login_job(spark, base, "login_fail_bursts_stream", BURSTS)
 
 
 def click_blacklist_stream_job(spark, base):
-    out = replay_feed(spark, "click_blacklist_stream",
-                  lambda o: click_blacklist_stream(spark, feed_path(base, "ad_clicks"), o))
-    return read_batches(spark, f"{out}/blacklist",
-                        "user_id bigint, ad_id bigint, day date, warn_ts timestamp, message string")
+    return blacklist(spark, replay(spark, "click_blacklist_stream", lambda out: click_blacklist_stream(
+        spark, feed_path(base, "ad_clicks"), out)))
 
 
 def ad_clicks_with_blacklist_stream_job(spark, base):
-    out = replay_feed(spark, "ad_clicks_with_blacklist_stream",
-                  lambda o: click_blacklist_stream(spark, feed_path(base, "ad_clicks"), o))
-    return province_windows(spark, out)
+    return kept_province_clicks(spark, replay(spark, "ad_clicks_with_blacklist_stream", lambda out: click_blacklist_stream(
+        spark, feed_path(base, "ad_clicks"), out)))
+
+
+def order_status_stream_job(spark, base):
+    return order_statuses(spark, replay(spark, "order_status_stream", lambda out: order_status_stream(
+        spark, feed_path(base, "order_events"), out)))
+
+
+def order_timeout_cep_stream_job(spark, base):
+    return order_statuses(spark, replay(spark, "order_timeout_cep_stream", lambda out: order_timeout_cep_stream(
+        spark, feed_path(base, "order_events"), out)))
 
 
 def tx_pay_match_stream_job(spark, base):
-    out = replay_feed(spark, "tx_pay_match_stream",
-                  lambda o: tx_pay_match_stream(spark, feed_path(base, "order_events"),
-                                                feed_path(base, "receipt_events"), o))
-    parts = [read_batches(spark, f"{out}/{name}", _MATCH_SCHEMA)
-             for name in ("matched", "unmatched_pays", "unmatched_receipts")]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return payment_matches(spark, replay(spark, "tx_pay_match_stream", lambda out: tx_pay_match_stream(
+        spark, feed_path(base, "order_events"), feed_path(base, "receipt_events"), out)))
+
+
+def tx_pay_interval_join_stream_job(spark, base):
+    return payment_pairs(spark, replay(spark, "tx_pay_interval_join_stream", lambda out: pay_receipt_join_stream(
+        spark, feed_path(base, "order_events"), feed_path(base, "receipt_events"), out)))
