@@ -59,3 +59,31 @@ def test_unreceipted_pays_follow_the_greedy_walk(spark):
     got = {_sec(x.window_end): (x.pays, x.unreceipted)
            for x in orders.unreceipted_pays_hourly_job(spark, base).collect()}
     assert got == expected
+
+
+def test_two_days_of_attack_without_a_pause(spark):
+    """A made-up account fails nearly every second for two days, and once succeeds."""
+    import random
+
+    from tidemark.schemas import FEEDS
+
+    rng, start = random.Random(3), 1_710_000_000
+    rows = [(1, "10.0.0.1", "fail", start + k) for k in range(2 * 86_400) for _ in range(rng.choice((0, 1, 1, 2)))]
+    rows += [(1, "10.0.0.1", "success", start + 90_000), (2, None, "fail", start), (2, None, "fail", start + 2)]
+    found = logins.login_fail_bursts(spark.createDataFrame(rows, FEEDS["login_events"]))
+    assert sorted((r.user_id, _sec(r.first_fail_ts), _sec(r.last_fail_ts), r.fails) for r in found.collect()) == sorted(fail_bursts(rows))
+
+
+def test_one_transaction_with_half_of_all_rows(spark):
+    """A made-up transaction id that thousands of pays and receipts share is matched in several tasks."""
+    import random
+
+    from tidemark.schemas import FEEDS
+
+    rng, start = random.Random(4), 1_710_000_000
+    pays = [("hot" if k % 2 else f"t{k}", k, start + rng.randrange(60_000)) for k in range(4000)]
+    receipts = [(tx, rng.choice((None, "a", "b")), at + rng.randint(-5, 7)) for tx, _, at in pays if rng.random() < 0.9]
+    order_rows = spark.createDataFrame([(order, "pay", tx, at) for tx, order, at in pays], FEEDS["order_events"])
+    matched = orders.tx_pay_match(order_rows, spark.createDataFrame(receipts, FEEDS["receipt_events"]))
+    got = [(r.tx_id, r.order_id, _sec(r.pay_ts), _sec(r.receipt_ts), r.pay_channel, r.status) for r in matched.collect()]
+    assert sorted(got, key=repr) == sorted(greedy_match(pays, receipts), key=repr)

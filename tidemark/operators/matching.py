@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.sessions import with_session_start
 from tidemark.operators.topn import positions
 
 
@@ -42,7 +43,8 @@ def greedy_one_to_one(left: DataFrame, right: DataFrame, key: str, left_sort: Se
     order, so a right row that falls before one left row's range can never be
     matched later: the matching is a single pointer walk over the key's sorted
     right rows, run inside the JVM as an ``aggregate`` over the key's sorted
-    arrays. Returns ``key``, ``l`` and ``r`` (the other columns of each side as
+    arrays. No pair spans a pause longer than its bounds, so a key's events are
+    cut at such pauses first, and a busy key becomes many short walks. Returns ``key``, ``l`` and ``r`` (the other columns of each side as
     structs, null on a missing side): one row per pair and per leftover.
     """
     packed_l = _packed(left, key, left_sort, "_l")
@@ -50,7 +52,9 @@ def greedy_one_to_one(left: DataFrame, right: DataFrame, key: str, left_sort: Se
     l_type, r_type = packed_l.schema["_l"].dataType, packed_r.schema["_r"].dataType
     tagged = (packed_l.withColumn("_r", F.lit(None).cast(r_type))
               .unionByName(packed_r.withColumn("_l", F.lit(None).cast(l_type))))
-    groups = tagged.groupBy("_k").agg(F.array_sort(F.collect_list("_l")).alias("ls"),
+    pause = max(abs(lower), abs(upper))
+    cut = with_session_start(tagged.withColumn("_at", F.coalesce("_l.s0", "_r.s0")), ["_k"], "_at", pause)
+    groups = cut.groupBy("_k", "session").agg(F.array_sort(F.collect_list("_l")).alias("ls"),
                                       F.array_sort(F.collect_list("_r")).alias("rs"))
     # Index of the first right row not before x's range and not already taken.
     nxt = f"greatest(acc.j, size(filter(rs, r -> r.s0 < x.s0 + ({lower}))))"

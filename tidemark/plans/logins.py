@@ -84,8 +84,10 @@ def login_fail_bursts(logins: DataFrame, min_fails: int = 2, horizon: int = 2) -
     ``horizon`` of the previous one): periods never span two chains, and only
     a chain's last period can be cancelled, by the event that ends the chain.
     A chain's id is the time of its first fail, a running max computed per
-    (user, block) with the carried max of earlier blocks; periods are then
-    folded over each chain's sorted distinct fail seconds (with their counts).
+    (user, block) with the carried max of earlier blocks. Periods are then
+    folded hour by hour, for each way in which an hour can begin: with no open
+    period, or with one that began up to ``horizon`` seconds before. So the hours
+    of a long attack are folded at the same time, and linked by how they end.
     """
     rows = _previous(logins, 1, after=1)
     fails = rows.where(_is_fail("login_state"))
@@ -102,30 +104,39 @@ def login_fail_bursts(logins: DataFrame, min_fails: int = 2, horizon: int = 2) -
     fails = (fails.join(carried.select("user_id", "_blk", "_carry"), ["user_id", "_blk"])
              .withColumn("chain", F.greatest("_local", "_carry")))
     # The event right after a chain's last fail cancels its last period when it is
-    # a non-fail inside that period. Periods depend only on the distinct seconds
-    # of a chain, so each chain is reduced to (second, fails) before folding: its
-    # array is bounded by the chain's time span, not by its number of rows.
+    # a non-fail inside that period. Periods depend only on the distinct seconds of a chain.
     ender = F.when(F.col("next1_ts").isNotNull() & ~_is_fail("next1_login_state"), F.col("next1_ts"))
-    seconds = fails.groupBy("user_id", "chain", "ts").agg(
+    seconds = fails.groupBy("user_id", "chain", "_blk", "ts").agg(
         F.count(F.lit(1)).alias("n"), F.max(ender).alias("cancel_ts"))
-    chains = seconds.groupBy("user_id", "chain").agg(
+    blocks = seconds.groupBy("user_id", "chain", "_blk").agg(
         F.array_sort(F.collect_list(F.struct("ts", "n"))).alias("times"), F.max("cancel_ts").alias("cancel_ts"))
-    period = "struct<s:bigint,f:bigint,l:bigint,c:bigint>"
-    fold = F.expr(f"""
-      aggregate(times,
-        named_struct('cur', CAST(NULL AS {period}), 'done', CAST(array() AS array<{period}>)),
+    # Entry k > 0: a period that began k seconds before the hour is still open; entry 0: none is.
+    piece = "struct<s:bigint,l:bigint,c:bigint>"
+    fold = f"""
+      transform(sequence(0, {horizon}), k -> aggregate(times,
+        named_struct('cur', IF(k = 0, CAST(NULL AS {piece}), named_struct('s', _blk * {HOUR} - k, 'l', 0L, 'c', 0L)),
+                     'done', CAST(array() AS array<{piece}>)),
         (acc, x) -> IF(acc.cur IS NULL OR x.ts > acc.cur.s + {horizon},
-          named_struct('cur', named_struct('s', x.ts, 'f', x.ts, 'l', x.ts, 'c', x.n),
+          named_struct('cur', named_struct('s', x.ts, 'l', x.ts, 'c', x.n),
                        'done', IF(acc.cur IS NULL, acc.done, array_append(acc.done, acc.cur))),
-          named_struct('cur', named_struct('s', acc.cur.s, 'f', acc.cur.f, 'l', x.ts, 'c', acc.cur.c + x.n),
-                       'done', acc.done)),
-        acc -> IF(cancel_ts IS NOT NULL AND cancel_ts <= acc.cur.s + {horizon},
-                  acc.done, array_append(acc.done, acc.cur)))""")
-    periods = chains.select("user_id", F.explode(fold).alias("p")).where(F.col("p.c") >= min_fails)
+          named_struct('cur', named_struct('s', acc.cur.s, 'l', x.ts, 'c', acc.cur.c + x.n), 'done', acc.done)),
+        acc -> array_append(acc.done, acc.cur)))"""
+    folded = blocks.withColumn("ways", F.expr(fold))
+    left = f"(_blk + 1) * {HOUR} - element_at(way, -1).s"
+    exits = folded.withColumn("exits", F.expr(f"transform(ways, way -> IF({left} <= {horizon}, int({left}), 0))"))
+    # One short row per hour of a chain tells which entry each of its hours really has.
+    chains = exits.groupBy("user_id", "chain").agg(F.array_sort(F.collect_list(F.struct("_blk", "exits"))).alias("hours"))
+    entries = chains.withColumn("found", F.expr(
+        "aggregate(hours, array(0), (found, hour) -> array_append(found, hour.exits[element_at(found, -1)]))"))
+    entries = entries.select("user_id", "chain", F.expr(
+        "inline(transform(hours, (hour, k) -> struct(hour._blk AS _blk, found[k] AS entry)))"))
+    pieces = (folded.join(entries, ["user_id", "chain", "_blk"])
+              .select("user_id", "cancel_ts", F.expr("inline(filter(ways[entry], p -> p.c > 0))")))
+    periods = pieces.groupBy("user_id", "s").agg(F.max("l").alias("l"), F.sum("c").alias("c"), F.max("cancel_ts").alias("cancel_ts"))
+    periods = periods.where((F.col("c") >= min_fails) & (F.col("cancel_ts").isNull() | (F.col("cancel_ts") > F.col("s") + horizon)))
     return periods.select(
-        "user_id", event_time("p.f").alias("first_fail_ts"), event_time("p.l").alias("last_fail_ts"),
-        F.col("p.c").cast("int").alias("fails"),
-        F.format_string(f"login fail in {horizon}s for %d times", F.col("p.c")).alias("message"))
+        "user_id", event_time("s").alias("first_fail_ts"), event_time("l").alias("last_fail_ts"), F.col("c").cast("int").alias("fails"),
+        F.format_string(f"login fail in {horizon}s for %d times", F.col("c")).alias("message"))
 
 
 def login_fail_by_ip(logins: DataFrame) -> DataFrame:
