@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
 
-from tests.conftest import data_dir
+from tests.conftest import assert_same_rows, data_dir
 from tidemark.plans import ads, ingest, orders, pages
+from tidemark.session import shared_root
 from tidemark.sources.tables import read_feed
 
 
@@ -33,34 +35,53 @@ def test_access_log_good_plus_bad_is_input(spark):
     assert bad.count() > 0
 
 
-def test_order_and_payment_side_outputs(spark):
-    base = data_dir("odd")
-    o, r = read_feed(spark, base, "order_events"), read_feed(spark, base, "receipt_events")
-    out = tempfile.mkdtemp(prefix="tidemark-orders-")
-    status = orders.run_order_pay_status(o, f"{out}/status")
-    assert sum(_count(spark, p) for p in status.values()) == orders.order_pay_status(o).count()
-    matched = orders.run_tx_pay_match(o, r, f"{out}/tx")
-    assert sum(_count(spark, p) for p in matched.values()) == orders.tx_pay_match(o, r).count()
-    cep = orders.run_order_timeout_cep(o, f"{out}/cep")
-    assert sum(_count(spark, p) for p in cep.values()) == orders.order_timeout_cep(o).count()
+def newest(spark, job):
+    """The output folder that a job's latest run has written."""
+    folder = f"{shared_root(spark)}/{job}".removeprefix("file:")
+    return max((os.path.join(folder, name) for name in os.listdir(folder)), key=os.path.getmtime)
+
+
+@pytest.mark.parametrize("job,route", [
+    (orders.order_pay_status_job, {"paid": "status = 'paid'", "timeout": "status = 'timeout'",
+                                   "anomaly": "status in ('paid_late', 'missing_create')"}),
+    (orders.order_timeout_cep_job, {"paid": "status = 'paid'", "timeout": "status = 'timeout'"}),
+    (orders.tx_pay_match_job, {name: f"status = '{name}'" for name in ("matched", "unmatched_pay", "unmatched_receipt")})])
+def test_registered_jobs_write_every_output(spark, job, route):
+    result = job(spark, data_dir("odd"))
+    out = newest(spark, job.__name__.removesuffix("_job"))
+    for name, condition in route.items():
+        expected = result.where(condition).collect()
+        assert expected
+        assert_same_rows(spark.read.parquet(f"{out}/output={name}").select(*result.columns).collect(), expected)
 
 
 def test_click_outputs_and_existing_path_is_refused(spark):
     clicks = read_feed(spark, data_dir("odd"), "ad_clicks")
-    out = tempfile.mkdtemp(prefix="tidemark-ads-")
-    paths = ads.run_ad_clicks_with_blacklist(clicks, out)
-    assert _count(spark, paths["capped_clicks"]) == ads.click_cap(clicks).count()
-    assert _count(spark, paths["blacklist"]) == ads.click_blacklist(clicks).count()
+    assert ads.click_cap_job(spark, data_dir("odd")).count() == ads.click_cap(clicks).count()
+    out = newest(spark, "click_cap")
+    assert _count(spark, f"{out}/output=clicks") == ads.click_cap(clicks).count()
+    assert _count(spark, f"{out}/output=blacklist") == ads.click_blacklist(clicks).count() > 0
     with pytest.raises(Exception):
-        ads.run_ad_clicks_with_blacklist(clicks, out)
+        ads.run_click_cap(clicks, out)
 
 
 def test_hot_pages_outputs(spark):
-    requests = pages.parse_access_log(read_feed(spark, data_dir("odd"), "access_log"))[0]
-    out = tempfile.mkdtemp(prefix="tidemark-pages-")
-    paths = pages.run_hot_pages(requests, f"{out}/pages")
-    assert _count(spark, paths["rankings"]) == pages.hot_pages(requests).count()
-    assert _count(spark, paths["late"]) == pages.late_page_requests(requests).count()
+    log = read_feed(spark, data_dir("odd"), "access_log")
+    requests, rejects = pages.parse_access_log(log)
+    ranked, out = pages.hot_pages_job(spark, data_dir("odd")), newest(spark, "hot_pages")
+    assert ranked.count() == pages.hot_pages(requests).count()
+    assert _count(spark, f"{out}/late") == pages.late_page_requests(requests).count() > 0
+    assert _count(spark, f"{out}/quarantine") == rejects.count() > 0
+
+
+def test_hourly_visitors_are_kept_in_a_keyed_table(spark, tmp_path):
+    from tidemark.plans import behavior
+    from tidemark.schemas import FEEDS
+
+    for version, users in enumerate((3, 5)):
+        views = [(user, 1, 1, "pv", 1_710_000_000 + 3600 * version * (user % 2)) for user in range(users)]
+        table = behavior.run_unique_visitors_bitmap(spark.createDataFrame(views, FEEDS["user_behavior"]), f"{tmp_path}/hours", version)
+    assert sorted(row["uv"] for row in table.collect()) == [2, 3]
 
 
 def test_results_follow_a_replaced_feed(spark, tmp_path):

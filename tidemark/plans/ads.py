@@ -17,7 +17,7 @@ from tidemark.functions.time import HOUR, event_time, local_day
 from tidemark.operators.sliding import sliding_window_counts
 from tidemark.operators.topn import top_n
 from tidemark.session import run_folder
-from tidemark.sources.sinks import write_outputs
+from tidemark.sources.sinks import write_routed
 from tidemark.sources.tables import read_feed
 
 FEED = "ad_clicks"
@@ -94,15 +94,10 @@ def capped_province_counts(clicks: DataFrame, limit: int = CLICK_LIMIT) -> DataF
     return province_counts(_capped(click_positions(clicks, limit), limit))
 
 
-def run_ad_clicks_with_blacklist(clicks: DataFrame, out: str,
-                                 limit: int = CLICK_LIMIT) -> dict[str, str]:
-    """Write capped clicks, blacklist warnings (side output) and province counts;
-    the clicks are ranked once, for all three."""
-    ranked = write_outputs({"click_positions": click_positions(clicks, limit)}, out)
-    positions = clicks.sparkSession.read.parquet(ranked["click_positions"])
-    return write_outputs({"capped_clicks": _clicks(_capped(positions, limit)),
-                          "blacklist": _warnings(positions, limit),
-                          "province_counts": province_counts(_capped(positions, limit))}, out)
+def run_click_cap(clicks: DataFrame, out: str, limit: int = CLICK_LIMIT) -> DataFrame:
+    """Write kept clicks to the main output and the click that raises a warning to the
+    ``blacklist`` output; returns both with their position ``pos``. The clicks are ranked once."""
+    return write_routed(click_positions(clicks, limit), f"if(pos <= {limit}, 'clicks', 'blacklist')", out)
 
 
 # --- oracle SQL (DuckDB) -----------------------------------------------------
@@ -172,14 +167,8 @@ def ad_click_counts_daily_job(spark, base):
     return ad_click_counts_daily(_feed(spark, base))
 
 
-def _with_warnings(spark, base, job: str, output: str) -> DataFrame:
-    """Write all click outputs to a folder of this run, warnings among them, and return one."""
-    paths = run_ad_clicks_with_blacklist(_feed(spark, base), run_folder(spark, job))
-    return spark.read.parquet(paths[output])
-
-
 def click_cap_job(spark, base):
-    return _with_warnings(spark, base, "click_cap", "capped_clicks")
+    return _clicks(_capped(run_click_cap(_feed(spark, base), run_folder(spark, "click_cap")), CLICK_LIMIT))
 
 
 def click_blacklist_job(spark, base):
@@ -187,4 +176,5 @@ def click_blacklist_job(spark, base):
 
 
 def ad_clicks_with_blacklist_job(spark, base):
-    return _with_warnings(spark, base, "ad_clicks_with_blacklist", "province_counts")
+    ranked = run_click_cap(_feed(spark, base), run_folder(spark, "ad_clicks_with_blacklist"))
+    return province_counts(_capped(ranked, CLICK_LIMIT))

@@ -16,7 +16,8 @@ from tidemark.functions.text import ranking_board
 from tidemark.functions.time import HOUR, event_time, local_day, tumbling_end
 from tidemark.operators.sliding import sliding_window_counts, sliding_window_top_n
 from tidemark.operators.topn import positions, top_n
-from tidemark.sources.sinks import upsert_version
+from tidemark.session import run_folder
+from tidemark.sources.sinks import read_latest, upsert_version
 from tidemark.sources.tables import read_feed
 from tidemark.sources.text import to_csv_line
 from tidemark.sources.topic import write_topic
@@ -204,9 +205,13 @@ def unique_visitors_bitmap(behavior: DataFrame, fixed_memory: bool = False) -> D
             .agg(F.count_distinct("slot").alias("uv")))
 
 
-def store_window_counts(counts: DataFrame, path: str, version: int) -> None:
-    """Keep the latest count per window in a keyed table (one version per write)."""
-    upsert_version(counts, path, version)
+def run_unique_visitors_bitmap(behavior: DataFrame, path: str, version: int = 0) -> DataFrame:
+    """Store the latest count per window in a keyed table and return the table.
+
+    Each run is a version; windows that a later run doesn't count keep their row.
+    """
+    upsert_version(unique_visitors_bitmap(behavior), path, version)
+    return read_latest(behavior.sparkSession, path, ["window_end"])
 
 
 def running_unique_visitors(behavior: DataFrame) -> DataFrame:
@@ -406,7 +411,7 @@ def approx_unique_visitors_job(spark, base):
 
 
 def unique_visitors_bitmap_job(spark, base):
-    return unique_visitors_bitmap(_feed(spark, base))
+    return run_unique_visitors_bitmap(_feed(spark, base), run_folder(spark, "unique_visitors_bitmap"))
 
 
 def running_unique_visitors_job(spark, base):

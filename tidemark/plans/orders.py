@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import HOUR, event_time, tumbling_end
 from tidemark.operators.matching import greedy_one_to_one, interval_pairs, ranked_one_to_one
-from tidemark.sources.sinks import write_outputs
+from tidemark.session import run_folder
+from tidemark.sources.sinks import write_routed
 from tidemark.sources.tables import read_feed
 
 PAY_LIMIT = 900
@@ -55,12 +56,10 @@ def status_of_times(firsts: DataFrame, limit: int = PAY_LIMIT) -> DataFrame:
     return _status_frame(firsts, status, p, limit)
 
 
-def run_order_pay_status(orders: DataFrame, out: str) -> dict[str, str]:
-    """Paid orders to the main output; timeouts and anomalies to side outputs."""
-    status = order_pay_status(orders)
-    return write_outputs({"paid": status.where("status = 'paid'"),
-                          "timeout": status.where("status = 'timeout'"),
-                          "anomalies": status.where("status IN ('paid_late', 'missing_create')")}, out)
+def run_order_pay_status(orders: DataFrame, out: str) -> DataFrame:
+    """Paid orders to the main output, timeouts and anomalies to side outputs; returns all."""
+    route = "if(status in ('paid', 'timeout'), status, 'anomaly')"
+    return write_routed(order_pay_status(orders), route, out).select(*STATUS_COLUMNS)
 
 
 def order_timeout_cep(orders: DataFrame, limit: int = PAY_LIMIT) -> DataFrame:
@@ -82,10 +81,9 @@ def order_timeout_cep(orders: DataFrame, limit: int = PAY_LIMIT) -> DataFrame:
     return _status_frame(both, F.when(in_time, "paid").otherwise("timeout"), F.when(in_time, F.col("p")), limit)
 
 
-def run_order_timeout_cep(orders: DataFrame, out: str) -> dict[str, str]:
-    result = order_timeout_cep(orders)
-    return write_outputs({"paid": result.where("status = 'paid'"),
-                          "timeout": result.where("status = 'timeout'")}, out)
+def run_order_timeout_cep(orders: DataFrame, out: str) -> DataFrame:
+    """Orders paid in time to the main output, timeouts to a side output; returns all."""
+    return write_routed(order_timeout_cep(orders), "status", out).select(*STATUS_COLUMNS)
 
 
 def pays_of(orders: DataFrame) -> DataFrame:
@@ -132,12 +130,9 @@ def tx_pay_match(orders: DataFrame, receipts: DataFrame, lower: int | None = REC
     return _reconciled(matched)
 
 
-def run_tx_pay_match(orders: DataFrame, receipts: DataFrame, out: str) -> dict[str, str]:
-    """Matched pairs to the main output; unmatched pays and receipts to side outputs."""
-    result = tx_pay_match(orders, receipts)
-    return write_outputs({"matched": result.where("status = 'matched'"),
-                          "unmatched_pays": result.where("status = 'unmatched_pay'"),
-                          "unmatched_receipts": result.where("status = 'unmatched_receipt'")}, out)
+def run_tx_pay_match(orders: DataFrame, receipts: DataFrame, out: str) -> DataFrame:
+    """Matched pairs to the main output, unmatched pays and receipts to side outputs; returns all."""
+    return write_routed(tx_pay_match(orders, receipts), "status", out).select(*MATCH_COLUMNS)
 
 
 def order_settlement(orders: DataFrame, receipts: DataFrame, lower: int = RECEIPT_BEFORE,
@@ -281,15 +276,15 @@ WHERE st.status IS NOT NULL
 # --- jobs ---------------------------------------------------------------------
 
 def order_pay_status_job(spark, base):
-    return order_pay_status(_orders(spark, base))
+    return run_order_pay_status(_orders(spark, base), run_folder(spark, "order_pay_status"))
 
 
 def order_timeout_cep_job(spark, base):
-    return order_timeout_cep(_orders(spark, base))
+    return run_order_timeout_cep(_orders(spark, base), run_folder(spark, "order_timeout_cep"))
 
 
 def tx_pay_match_job(spark, base):
-    return tx_pay_match(_orders(spark, base), _receipts(spark, base))
+    return run_tx_pay_match(_orders(spark, base), _receipts(spark, base), run_folder(spark, "tx_pay_match"))
 
 
 def tx_pay_match_key_only_job(spark, base):

@@ -198,9 +198,13 @@ def hot_pages_board(ranked: DataFrame) -> DataFrame:
                          .alias("board"))
 
 
-def run_hot_pages(requests: DataFrame, out: str, n: int = 3) -> dict[str, str]:
-    """Write the revised rankings and the too-late requests as separate outputs."""
-    return write_outputs({"rankings": hot_pages(requests, n), "late": late_page_requests(requests)}, out)
+def run_hot_pages(log: DataFrame, out: str, n: int = 3) -> dict[str, str]:
+    """Write the revised rankings, and to side outputs the lines that don't parse and the
+    requests that are too late for every window. The log is parsed once, for all of them."""
+    requests, rejects = parse_access_log(log)
+    paths = write_outputs({"requests": requests, "quarantine": rejects}, out)
+    requests = log.sparkSession.read.parquet(paths["requests"])
+    return paths | write_outputs({"rankings": hot_pages(requests, n), "late": late_page_requests(requests)}, out)
 
 
 def page_unique_ips(requests: DataFrame) -> DataFrame:
@@ -293,7 +297,7 @@ def page_counts_job(spark, base):
 
 
 def hot_pages_job(spark, base):
-    return hot_pages(_requests(spark, base))
+    return spark.read.parquet(run_hot_pages(_feed(spark, base), run_folder(spark, "hot_pages"))["rankings"])
 
 
 def late_access_log_rows_job(spark, base):

@@ -8,7 +8,7 @@ content.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 VERSION = "_version"
@@ -28,6 +28,21 @@ def write_outputs(outputs: dict[str, DataFrame], base: str) -> dict[str, str]:
     return paths
 
 
+OUTPUT = "output"
+
+
+def write_routed(df: DataFrame, output: str | Column, path: str) -> DataFrame:
+    """Write each row to the main or side output that ``output`` names, all in one pass.
+
+    An output is the folder ``{path}/output={name}``. Returns the rows of all outputs
+    as they were written; an existing path is an error.
+    """
+    name = F.expr(output) if isinstance(output, str) else output
+    df.withColumn(OUTPUT, name).write.partitionBy(OUTPUT).parquet(path)
+    schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in df.schema.fields)
+    return df.sparkSession.read.schema(f"{schema}, {OUTPUT} string").parquet(path)
+
+
 def upsert_version(df: DataFrame, path: str, version: int) -> None:
     """Write rows as one version of a keyed table. Only that version's own
     partition is replaced when it is written again (a replayed micro-batch)."""
