@@ -139,6 +139,19 @@ def login_fail_bursts(logins: DataFrame, min_fails: int = 2, horizon: int = 2) -
         F.format_string(f"login fail in {horizon}s for %d times", F.col("c")).alias("message"))
 
 
+def logins_after_attack(logins: DataFrame, within: int = 5) -> DataFrame:
+    """Successful logins right after three fails in a row of which the last came less than ``within`` seconds after the first.
+
+    The password of such an account may have been guessed.
+    """
+    rows = logins.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    rows = with_neighbours(rows, ["user_id"], ORDER, "ts", ["ts", "login_state", "ip"], before=3)
+    attacked = _is_fail("prev1_login_state") & _is_fail("prev2_login_state") & _is_fail("prev3_login_state")
+    rows = rows.where((F.col("login_state") == "success") & attacked & (F.col("prev1_ts") - F.col("prev3_ts") < within))
+    return rows.select("user_id", event_time("prev3_ts").alias("first_fail_ts"), event_time("prev1_ts").alias("last_fail_ts"),
+                       F.col("prev1_ip").alias("fail_ip"), event_time("ts").alias("success_ts"), F.col("ip").alias("success_ip"))
+
+
 def login_fail_by_ip(logins: DataFrame) -> DataFrame:
     rows = logins.where(F.col("ip").isNotNull() & F.col("ts").isNotNull())
     state = F.lower(F.trim("login_state"))
@@ -187,6 +200,17 @@ FROM login_events WHERE ip IS NOT NULL AND ts IS NOT NULL GROUP BY ALL
 """
 
 
+LOGINS_AFTER_ATTACK_SQL = """
+WITH s AS (SELECT *, lag(ts, 1) OVER w AS t1, lag(ts, 3) OVER w AS t3, lag(ip, 1) OVER w AS fail_ip,
+                  lag(login_state, 1) OVER w AS s1, lag(login_state, 2) OVER w AS s2, lag(login_state, 3) OVER w AS s3
+           FROM login_events WHERE user_id IS NOT NULL AND ts IS NOT NULL
+           WINDOW w AS (PARTITION BY user_id ORDER BY ts, login_state NULLS FIRST, ip NULLS FIRST))
+SELECT user_id, make_timestamp(t3 * 1000000) AS first_fail_ts, make_timestamp(t1 * 1000000) AS last_fail_ts, fail_ip,
+       make_timestamp(ts * 1000000) AS success_ts, ip AS success_ip
+FROM s WHERE login_state = 'success' AND s1 = 'fail' AND s2 = 'fail' AND s3 = 'fail' AND t1 - t3 < 5
+"""
+
+
 # --- jobs ---------------------------------------------------------------------
 
 def login_fail_detect_job(spark, base):
@@ -207,3 +231,7 @@ def login_fail_bursts_job(spark, base):
 
 def login_fail_by_ip_job(spark, base):
     return login_fail_by_ip(_feed(spark, base))
+
+
+def logins_after_attack_job(spark, base):
+    return logins_after_attack(_feed(spark, base))

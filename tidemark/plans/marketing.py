@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import HOUR, event_time, local_day, millis_to_seconds
+from tidemark.functions.time import HOUR, event_time, event_time_millis, local_day, millis_to_seconds
+from tidemark.operators.arrival import prior_high_water
 from tidemark.operators.sliding import sliding_window_counts
 from tidemark.sources.tables import read_feed
 
 FEED = "marketing_events"
 SIZE, SLIDE = HOUR, 5
+LATENESS = 900
 STAGES = ("CLICK", "DOWNLOAD", "INSTALL", "UNINSTALL")
 
 
@@ -75,6 +77,21 @@ def channel_conversion_daily(events: DataFrame) -> DataFrame:
     return funnel.select("channel", "day", "clicks", "installs", rate.cast("double").alias("install_rate"))
 
 
+def late_marketing_rows(arrivals: DataFrame, size: int = SIZE, slide: int = SLIDE, lateness: int = LATENESS) -> DataFrame:
+    """Counted events that arrive after some of their windows have closed, with the number of those.
+
+    A window closes ``lateness`` seconds after its end, by the largest time of all
+    events that arrived before.
+    """
+    timed = prior_high_water(arrivals.where("seq is not null and ts_ms is not null"), "seq", "ts_ms", "newest")
+    kept = timed.where("channel is not null and upper(behavior) <> 'UNINSTALL'")
+    first_end = F.col("ts_ms") - F.pmod("ts_ms", F.lit(slide * 1000)) + slide * 1000
+    overdue = F.col("newest") - lateness * 1000 - first_end
+    missed = F.least(F.floor(overdue / (slide * 1000)) + 1, F.lit(size // slide)).cast("int")
+    return kept.where(overdue >= 0).select("seq", "user_id", "behavior", "channel", event_time_millis("ts_ms").alias("ts"),
+                                           event_time_millis("newest").alias("newest"), missed.alias("missed_windows"))
+
+
 # --- oracle SQL (DuckDB) -----------------------------------------------------
 
 _DUCK_SEC = "(ts_ms // 1000)"
@@ -132,6 +149,17 @@ FROM n WHERE stage IN ('CLICK', 'DOWNLOAD', 'INSTALL', 'UNINSTALL') GROUP BY ALL
 """
 
 
+LATE_MARKETING_ROWS_SQL = """
+WITH m AS (SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+           FROM marketing_arrivals),
+e AS (SELECT *, unnest(range(ts_ms - ts_ms % 5000 + 5000, ts_ms - ts_ms % 5000 + 3600001, 5000)) AS window_end
+      FROM m WHERE channel IS NOT NULL AND upper(behavior) <> 'UNINSTALL')
+SELECT seq, user_id, behavior, channel, make_timestamp(ts_ms * 1000) AS ts, make_timestamp(newest * 1000) AS newest,
+       CAST(count(*) AS INTEGER) AS missed_windows
+FROM e WHERE newest >= window_end + 900000 GROUP BY ALL
+"""
+
+
 # --- jobs ---------------------------------------------------------------------
 
 def marketing_by_channel_job(spark, base):
@@ -152,3 +180,7 @@ def channel_daily_users_job(spark, base):
 
 def channel_conversion_daily_job(spark, base):
     return channel_conversion_daily(_feed(spark, base))
+
+
+def late_marketing_rows_job(spark, base):
+    return late_marketing_rows(read_feed(spark, base, "marketing_arrivals"))

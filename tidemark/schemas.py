@@ -1,4 +1,4 @@
-"""Fixed schemas of the seven shop feeds, as their collectors deliver them.
+"""Fixed schemas of the shop feeds, as their collectors deliver them.
 
 Times are integer epoch numbers (seconds, or milliseconds for marketing);
 jobs turn them into event-time timestamps themselves.
@@ -18,6 +18,7 @@ USER_BEHAVIOR = _schema(("user_id", LongType()), ("item_id", LongType()),
 ACCESS_LOG = _schema(("seq", LongType()), ("line", StringType()))
 MARKETING_EVENTS = _schema(("user_id", LongType()), ("behavior", StringType()),
                            ("channel", StringType()), ("ts_ms", LongType()))
+MARKETING_ARRIVALS = _schema(("seq", LongType()), *((field.name, field.dataType) for field in MARKETING_EVENTS))
 AD_CLICKS = _schema(("user_id", LongType()), ("ad_id", LongType()),
                     ("province", StringType()), ("city", StringType()), ("ts", LongType()))
 LOGIN_EVENTS = _schema(("user_id", LongType()), ("ip", StringType()),
@@ -31,6 +32,7 @@ FEEDS = {
     "user_behavior": USER_BEHAVIOR,
     "access_log": ACCESS_LOG,
     "marketing_events": MARKETING_EVENTS,
+    "marketing_arrivals": MARKETING_ARRIVALS,
     "ad_clicks": AD_CLICKS,
     "login_events": LOGIN_EVENTS,
     "order_events": ORDER_EVENTS,
@@ -42,6 +44,7 @@ EVENT_TIME = {
     "user_behavior": ("ts", 1),
     "access_log": (None, None),
     "marketing_events": ("ts_ms", 1000),
+    "marketing_arrivals": ("ts_ms", 1000),
     "ad_clicks": ("ts", 1),
     "login_events": ("ts", 1),
     "order_events": ("ts", 1),

@@ -35,6 +35,11 @@ PAY_DELAY = "1 minute"
 ORDER_RANGE = 1 << 20
 
 
+def with_clock(events: DataFrame, delay: str) -> DataFrame:
+    """The events, on whose time the query keeps a watermark that its progress shows."""
+    return events.withColumn("_t", F.timestamp_seconds("ts")).withWatermark("_t", delay).drop("_t")
+
+
 @dataclass(frozen=True)
 class Rule:
     """A rule whose results for a key and span follow from the key's events there.
@@ -62,23 +67,26 @@ class Rule:
         keys = ", ".join(f"{name} {kind}" for name, kind in columns if name in self.keys)
         return latest(f"{out}/results", keys, ", ".join(f"{name}:{kind}" for name, kind in columns if name not in self.keys))
 
+    def work_out(self, batch: DataFrame, batch_id: int, out: str) -> tuple[DataFrame, DataFrame]:
+        """Add a micro-batch's events; return the keys and spans it touches, and all their results."""
+        self.stored_events(out).add(batch, batch_id)
+        touched, spans = batch.select(SPAN, *self.keys), spans_in(batch)
+        if self.reach:
+            touched = touched.unionAll(batch.select(span_of(F.col("ts") + self.reach), *self.keys))
+            spans = sorted({span + step for span in spans for step in (-1, 0, 1)})
+        touched = touched.distinct()
+        known = self.stored_events(out).read(batch.sparkSession, batch_id, spans)
+        rows = known.join(touched.select(*self.keys).distinct(), list(self.keys), "left_semi").drop(SPAN)
+        found = self.find(rows).withColumn(SPAN, F.expr(self.span).cast("long"))
+        return touched, found.join(touched, [SPAN, *self.keys], "left_semi")
+
     def start(self, events: DataFrame, out: str, delay: str, available_now: bool) -> StreamingQuery:
         """Keep the results right for a stream of events with ``ts`` and ``span``."""
 
-        def work_out(batch: DataFrame, batch_id: int) -> None:
-            self.stored_events(out).add(batch, batch_id)
-            touched, spans = batch.select(SPAN, *self.keys), spans_in(batch)
-            if self.reach:
-                touched = touched.unionAll(batch.select(span_of(F.col("ts") + self.reach), *self.keys))
-                spans = sorted({span + step for span in spans for step in (-1, 0, 1)})
-            touched = touched.distinct()
-            known = self.stored_events(out).read(batch.sparkSession, batch_id, spans)
-            rows = known.join(touched.select(*self.keys).distinct(), list(self.keys), "left_semi").drop(SPAN)
-            found = self.find(rows).withColumn(SPAN, F.expr(self.span).cast("long")).join(touched, [SPAN, *self.keys], "left_semi")
-            replace(self.stored_results(out), touched, found, self.keys, batch_id)
-
-        clock = events.withColumn("_t", F.timestamp_seconds("ts")).withWatermark("_t", delay).drop("_t")
-        return start(clock, f"{out}/_checkpoint", work_out, available_now=available_now)
+        def revise(batch: DataFrame, batch_id: int) -> None:
+            replace(self.stored_results(out), *self.work_out(batch, batch_id, out), self.keys, batch_id)
+
+        return start(with_clock(events, delay), f"{out}/_checkpoint", revise, available_now=available_now)
 
     def read(self, spark: SparkSession, out: str) -> DataFrame:
         """The current results."""
@@ -98,16 +106,20 @@ PAIRS = Rule(("user_id",), LOGINS, LOGIN_WARNINGS, logins.login_fail_detect, LAS
 BURSTS = Rule(("user_id",), LOGINS, BURST_WARNINGS, logins.login_fail_bursts, "0")
 
 
+def login_events(spark: SparkSession, source: str | DataFrame, by_day: bool = True, max_files: int | None = None) -> DataFrame:
+    rows = stream_feed(spark, "login_events", source, max_files).where("user_id is not null and ts is not null")
+    return rows.withColumn(SPAN, span_of("ts") if by_day else F.lit(0).cast("long"))
+
+
 def login_rule_stream(spark: SparkSession, source: str | DataFrame, out: str, rule: Rule = TRIPLES, delay: str = LOGIN_DELAY,
                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Warnings of one login rule: ``TRIPLES``, ``PAIRS`` or ``BURSTS``. Read them with ``rule.read``."""
-    rows = stream_feed(spark, "login_events", source, max_files_per_trigger).where("user_id is not null and ts is not null")
-    return rule.start(rows.withColumn(SPAN, span_of("ts") if rule.reach else F.lit(0).cast("long")), out, delay, available_now)
+    return rule.start(login_events(spark, source, rule.reach > 0, max_files_per_trigger), out, delay, available_now)
 
 
 # --- click cap and blacklist ----------------------------------------------------
 
-def _click_rule(limit: int) -> Rule:
+def click_rule(limit: int) -> Rule:
     """Of each user, ad and UTC+8 day, the first ``limit + 1`` clicks are kept: more can't matter."""
     def first_clicks(rows: DataFrame) -> DataFrame:
         return ads.click_positions(rows, limit).drop("day", "pos")
@@ -117,6 +129,11 @@ def _click_rule(limit: int) -> Rule:
                 lambda rows: ads.click_blacklist(rows, limit), "unix_date(day)", merge=first_clicks)
 
 
+def click_events(spark: SparkSession, source: str | DataFrame, max_files: int | None = None) -> DataFrame:
+    rows = stream_feed(spark, "ad_clicks", source, max_files).where("ts is not null")
+    return rows.withColumn(SPAN, span_of(F.col("ts") + UTC8_OFFSET))
+
+
 def click_blacklist_stream(spark: SparkSession, source: str | DataFrame, out: str, limit: int = ads.CLICK_LIMIT,
                            delay: str = CLICK_DELAY, max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
@@ -125,21 +142,20 @@ def click_blacklist_stream(spark: SparkSession, source: str | DataFrame, out: st
     Read them with :func:`kept_clicks` and :func:`blacklist`, and the kept clicks of
     each province with :func:`kept_province_clicks`.
     """
-    rows = stream_feed(spark, "ad_clicks", source, max_files_per_trigger).where("ts is not null")
-    return _click_rule(limit).start(rows.withColumn(SPAN, span_of(F.col("ts") + UTC8_OFFSET)), out, delay, available_now)
+    return click_rule(limit).start(click_events(spark, source, max_files_per_trigger), out, delay, available_now)
 
 
 def blacklist(spark: SparkSession, out: str, limit: int = ads.CLICK_LIMIT) -> DataFrame:
-    return _click_rule(limit).read(spark, out)
+    return click_rule(limit).read(spark, out)
 
 
 def kept_clicks(spark: SparkSession, out: str, limit: int = ads.CLICK_LIMIT) -> DataFrame:
-    return ads.click_cap(_click_rule(limit).stored_events(out).read(spark), limit)
+    return ads.click_cap(click_rule(limit).stored_events(out).read(spark), limit)
 
 
 def kept_province_clicks(spark: SparkSession, out: str, limit: int = ads.CLICK_LIMIT) -> DataFrame:
     """Kept clicks per province in every 1-hour window sliding by 5 minutes."""
-    return ads.capped_province_counts(_click_rule(limit).stored_events(out).read(spark), limit)
+    return ads.capped_province_counts(click_rule(limit).stored_events(out).read(spark), limit)
 
 
 # --- order deadlines ------------------------------------------------------------
@@ -147,19 +163,21 @@ def kept_province_clicks(spark: SparkSession, out: str, limit: int = ads.CLICK_L
 ORDER_RESULTS = "order_id bigint, status string, created_at timestamp, paid_at timestamp, deadline timestamp"
 
 
-def _order_rule(find: Callable[[DataFrame, int], DataFrame], limit: int) -> Rule:
+def order_rule(find: Callable[[DataFrame, int], DataFrame], limit: int) -> Rule:
     return Rule(("order_id",), "order_id long, event_type string, ts long", ORDER_RESULTS, lambda rows: find(rows, limit),
                 f"order_id div {ORDER_RANGE}", merge=lambda rows: rows.distinct())
 
 
+def order_events(spark: SparkSession, source: str | DataFrame, max_files: int | None = None) -> DataFrame:
+    events = stream_feed(spark, "order_events", source, max_files).where("ts is not null and event_type in ('create', 'pay')")
+    return events.select("order_id", "event_type", "ts", F.expr(f"order_id div {ORDER_RANGE}").alias(SPAN))
+
+
 def order_status_stream(spark: SparkSession, source: str | DataFrame, out: str, delay: str = ORDER_DELAY,
                         limit: int = orders.PAY_LIMIT, max_files_per_trigger: int | None = None,
                         available_now: bool = True, find: Callable = orders.order_pay_status) -> StreamingQuery:
     """One status per order: paid, paid_late, timeout or missing_create. Read them with :func:`order_statuses`."""
-    events = stream_feed(spark, "order_events", source, max_files_per_trigger)
-    rows = events.where("ts is not null and event_type in ('create', 'pay')").select(
-        "order_id", "event_type", "ts", F.expr(f"order_id div {ORDER_RANGE}").alias(SPAN))
-    return _order_rule(find, limit).start(rows, out, delay, available_now)
+    return order_rule(find, limit).start(order_events(spark, source, max_files_per_trigger), out, delay, available_now)
 
 
 def order_timeout_cep_stream(spark: SparkSession, source: str | DataFrame, out: str, **settings) -> StreamingQuery:
@@ -169,7 +187,7 @@ def order_timeout_cep_stream(spark: SparkSession, source: str | DataFrame, out:
 
 def order_statuses(spark: SparkSession, out: str, now: int | None = None) -> DataFrame:
     """The orders' results; with ``now`` (epoch seconds of event time), without timeouts that aren't due yet."""
-    found = _order_rule(orders.order_pay_status, orders.PAY_LIMIT).read(spark, out)
+    found = order_rule(orders.order_pay_status, orders.PAY_LIMIT).read(spark, out)
     return found if now is None else found.where((F.col("status") != "timeout") | (F.col("deadline") <= event_time(F.lit(now))))
 
 
@@ -180,7 +198,7 @@ MATCHES = "tx_id string, order_id bigint, pay_ts timestamp, receipt_ts timestamp
 PAYMENT_PAIRS = "tx_id string, order_id bigint, pay_ts timestamp, receipt_ts timestamp, pay_channel string"
 
 
-def _payment_rule(find: Callable, results: str, lower: int, upper: int) -> Rule:
+def payment_rule(find: Callable, results: str, lower: int, upper: int) -> Rule:
     def of_sides(rows: DataFrame) -> DataFrame:
         pays = rows.where("side = 'pay'").select("tx_id", "order_id", "ts")
         receipts = rows.where("side = 'receipt'").select(*(F.col(name).alias(name) for name in ("tx_id", "pay_channel", "ts")))
@@ -189,20 +207,22 @@ def _payment_rule(find: Callable, results: str, lower: int, upper: int) -> Rule:
     return Rule(("tx_id",), PAYMENTS, results, of_sides, "0")
 
 
-def _payments_stream(spark, orders_source, receipts_source, out, rule, delay, max_files, available_now) -> StreamingQuery:
+def payment_events(spark: SparkSession, orders_source: str | DataFrame, receipts_source: str | DataFrame,
+                   max_files: int | None = None) -> DataFrame:
+    """Pays and receipts as one stream."""
     pays = stream_feed(spark, "order_events", orders_source, max_files).where("tx_id <> '' and ts is not null")
     receipts = stream_feed(spark, "receipt_events", receipts_source, max_files).where("tx_id is not null and ts is not null")
     rows = pays.selectExpr("tx_id", "'pay' as side", "order_id", "cast(null as string) as pay_channel", "ts").unionAll(
         receipts.selectExpr("tx_id", "'receipt' as side", "cast(null as bigint) as order_id", "pay_channel", "ts"))
-    return rule.start(rows.withColumn(SPAN, F.lit(0).cast("long")), out, delay, available_now)
+    return rows.withColumn(SPAN, F.lit(0).cast("long"))
 
 
 def tx_pay_match_stream(spark: SparkSession, orders_source: str | DataFrame, receipts_source: str | DataFrame, out: str,
                         lower: int = orders.RECEIPT_BEFORE, upper: int = orders.RECEIPT_AFTER, delay: str = PAY_DELAY,
                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Pays and receipts reconciled one to one. Read them with :func:`payment_matches`."""
-    return _payments_stream(spark, orders_source, receipts_source, out, _payment_rule(orders.tx_pay_match, MATCHES, lower, upper),
-                            delay, max_files_per_trigger, available_now)
+    events = payment_events(spark, orders_source, receipts_source, max_files_per_trigger)
+    return payment_rule(orders.tx_pay_match, MATCHES, lower, upper).start(events, out, delay, available_now)
 
 
 def payment_matches(spark: SparkSession, out: str, status: str | None = None, now: int | None = None) -> DataFrame:
@@ -210,7 +230,7 @@ def payment_matches(spark: SparkSession, out: str, status: str | None = None, no
 
     With ``now`` (epoch seconds of event time), rows that may still find their counterpart are left out.
     """
-    found = _payment_rule(orders.tx_pay_match, MATCHES, 0, 0).read(spark, out)
+    found = payment_rule(orders.tx_pay_match, MATCHES, 0, 0).read(spark, out)
     found = found if status is None else found.where(F.col("status") == status)
     if now is None:
         return found
@@ -222,13 +242,12 @@ def pay_receipt_join_stream(spark: SparkSession, orders_source: str | DataFrame,
                             lower: int = orders.RECEIPT_BEFORE, upper: int = orders.RECEIPT_AFTER, delay: str = PAY_DELAY,
                             max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Every pay and receipt of one transaction within the bounds. Read them with :func:`payment_pairs`."""
-    return _payments_stream(spark, orders_source, receipts_source, out,
-                            _payment_rule(orders.tx_pay_pairs, PAYMENT_PAIRS, lower, upper), delay, max_files_per_trigger,
-                            available_now)
+    events = payment_events(spark, orders_source, receipts_source, max_files_per_trigger)
+    return payment_rule(orders.tx_pay_pairs, PAYMENT_PAIRS, lower, upper).start(events, out, delay, available_now)
 
 
 def payment_pairs(spark: SparkSession, out: str) -> DataFrame:
-    return _payment_rule(orders.tx_pay_pairs, PAYMENT_PAIRS, 0, 0).read(spark, out)
+    return payment_rule(orders.tx_pay_pairs, PAYMENT_PAIRS, 0, 0).read(spark, out)
 
 
 # --- replays of whole feeds -----------------------------------------------------
