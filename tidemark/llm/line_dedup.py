@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import read_table, stored
+from tidemark.llm.tables import read_table, stored, text_only
 
 PASSAGE_WORDS = 10
 WORD = r"[^\x20\x09-\x0D]+"
@@ -93,6 +93,12 @@ def without_repeated_lines(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataF
                          F.when(F.col("__gone").isNull(), 0).otherwise(F.size("__gone")).cast("long").alias("n_removed"))
 
 
+@text_only
+def with_text_left(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
+    """The documents with repeated passages deleted, without those of which no word is left."""
+    return without_repeated_lines(docs, words).where(r"n_removed = 0 or text rlike '[^\x20\x09-\x0D]'")
+
+
 def without_repeated_lines_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text without passages that occur earlier in the table."""
     return without_repeated_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))

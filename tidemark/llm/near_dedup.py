@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.blocks import SPACES, flat_bytes, hash_spans, mix, owner_of, rolling, spans_of, text_blocks
 from tidemark.llm.components import components
-from tidemark.llm.tables import read_table, stored
+from tidemark.llm.tables import read_table, stored, text_only
 from tidemark.session import ship_code
 
 WORDS = 5
@@ -233,6 +233,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     return _grouped(docs.select("doc_id", "text"))[1].drop("__row")
 
 
+@text_only
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents with one row of each group left, all columns unchanged."""
     base, groups = _grouped(docs)

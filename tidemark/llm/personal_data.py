@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import read_table, stored
+from tidemark.llm.tables import read_table, stored, text_only
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -178,6 +178,7 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
         F.sha2(listed[0], 256).alias("base_sha256"), listed[1].alias("spans")).drop("__row")
 
 
+@text_only
 def masked(docs: DataFrame) -> DataFrame:
     """The documents with each span replaced by its kind in brackets, such as ``[email]``; other columns unchanged.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm.blocks import (SPACES, flat_bytes, hash_spans, mix, owner_of, rolling, segment_sums, spans_of,
                                  text_blocks)
-from tidemark.llm.tables import read_table
+from tidemark.llm.tables import read_table, text_only
 from tidemark.session import ship_code
 
 # Largest share of word characters inside repeated windows, per window length in words.
@@ -122,6 +122,7 @@ def repetition_report(docs: DataFrame, keep: list[str], text: str = "text") -> D
     return rows.mapInArrow(_measure_batches, f"{kept_fields}, {SCHEMA}" if keep else SCHEMA)
 
 
+@text_only
 def good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass the rules, with all their columns unchanged."""
     ship_code(docs.sparkSession)
