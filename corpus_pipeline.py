@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data folder) and returns the table for the next
 one, which reads it from Parquet. All stages but the last return the columns of
-``documents``; ``n_chars`` follows the text.
+``documents``; ``n_chars`` follows the text. Further columns of any name pass
+unchanged. The quality rules drop null and empty texts; the other stages keep them.
 """
 
 from __future__ import annotations
@@ -26,8 +27,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete passages that occur earlier, and the documents of which nothing is left."""
-    cleaned = line_dedup.without_repeated_lines(docs).where(r"n_removed = 0 or text rlike '[^\\x20\\x09-\\x0D]'")
-    return _measured(cleaned.select(*docs.columns))
+    return _measured(line_dedup.with_text_left(docs))
 
 
 def near_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
