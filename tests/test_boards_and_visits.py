@@ -7,10 +7,11 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tests.brute import login_sequences
 from tests.conftest import assert_same_rows, data_dir
 from tests.test_streaming import deliver
 from tidemark.operators.sessions import with_session_start
-from tidemark.plans import ads, behavior, logins, marketing, orders, reports, visits
+from tidemark.plans import ads, behavior, logins, marketing, orders, profiles, reports, visits
 from tidemark.schemas import FEEDS
 from tidemark.sources.tables import read_feed
 from tidemark.sources.text import read_lines
@@ -101,3 +102,23 @@ def test_daily_report_sums_up_the_other_jobs(spark):
     plain = behavior.loose_views(read_feed(spark, base, "user_behavior")).groupBy(
         F.to_date(F.timestamp_seconds(F.col("ts") + 28800)).alias("day")).agg(F.countDistinct("user_id").alias("n"))
     assert all(visitors[row["day"]] == row["n"] for row in plain.collect())
+
+
+def test_rings_join_users_through_attack_addresses(spark):
+    base = data_dir("odd")
+    rows = [row for row in read_feed(spark, base, "login_events").collect()]
+    sequences = login_sequences([(row.user_id, row.ip, row.login_state, row.ts) for row in rows])
+    addresses, attacked = set(), set()
+    for user, events in sequences.items():
+        for three in zip(events, events[1:], events[2:]):
+            if all(state == "fail" for _, state, _ in three) and three[2][0] - three[0][0] < 5:
+                attacked.add(user)
+                addresses |= {ip for _, _, ip in three if ip is not None}
+    ring = {row.user_id: {row.user_id} for row in rows if row.ip in addresses}
+    for address in addresses:
+        joined = set().union(*(ring[row.user_id] for row in rows if row.ip == address))
+        for user in joined:
+            ring[user] = joined
+    ips = Counter(min(ring[next(row.user_id for row in rows if row.ip == address)]) for address in addresses)
+    expected = {(user, min(users), user in attacked, len(users), ips[min(users)]) for user, users in ring.items()}
+    assert {tuple(row) for row in profiles.attack_rings_job(spark, base).collect()} == expected

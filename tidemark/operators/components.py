@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import stored
+from tidemark.sources.sinks import stored
 
 
 def components(links: DataFrame, job: str = "components") -> DataFrame:
