@@ -1,4 +1,4 @@
-"""Tables that the text operators read, and intermediate tables that they write."""
+"""Tables that the text operators read and write."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import run_folder
+from tidemark.sources.sinks import stored
 from tidemark.sources.tables import feed_path
 
+__all__ = ["read_table", "stored", "text_only"]
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of a data folder, with the columns that its files have."""
@@ -32,14 +34,3 @@ def text_only(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         return found.select(*(F.col("others")[others[name]].alias(name) if name in others else F.col(name)
                               for name in docs.columns))
     return whole
-
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """The rows written once to the shared folder and read back.
-
-    This cuts the lineage: what follows survives lost executors without
-    repeating the work before it, and sees the same rows on every reading.
-    """
-    path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
