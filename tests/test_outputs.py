@@ -70,7 +70,7 @@ def test_hot_pages_outputs(spark):
     requests, rejects = pages.parse_access_log(log)
     ranked, out = pages.hot_pages_job(spark, data_dir("odd")), newest(spark, "hot_pages")
     assert ranked.count() == pages.hot_pages(requests).count()
-    assert _count(spark, f"{out}/late") == pages.late_page_requests(requests).count() > 0
+    assert _count(spark, f"{out}/requests/output=late") == pages.late_page_requests(requests).count() > 0
     assert _count(spark, f"{out}/quarantine") == rejects.count() > 0
 
 

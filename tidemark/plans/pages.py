@@ -20,7 +20,7 @@ from tidemark.operators.sliding import (ranged_window_counts, ranged_window_top_
                                         sliding_window_counts)
 from tidemark.operators.topn import top_n
 from tidemark.session import run_folder, ship_code
-from tidemark.sources.sinks import write_outputs
+from tidemark.sources.sinks import write_outputs, write_routed
 from tidemark.sources.tables import read_feed
 
 FEED = "access_log"
@@ -112,7 +112,10 @@ def hot_page_counts(requests: DataFrame, size: int = SIZE, slide: int = SLIDE,
 def hot_pages(requests: DataFrame, n: int = 3, size: int = SIZE, slide: int = SLIDE,
               disorder: int = DISORDER, lateness: int = LATENESS) -> DataFrame:
     rows = _with_lateness(requests, size, slide, disorder, lateness)
-    counted = rows.where(F.col("first_end") <= F.col("last_end"))
+    return _ranked(rows.where(F.col("first_end") <= F.col("last_end")), n, size, slide)
+
+
+def _ranked(counted: DataFrame, n: int, size: int, slide: int) -> DataFrame:
     ranked = ranged_window_top_n(counted, "url", "first_end", "last_end", slide, n,
                                  block=max(86400 - 86400 % slide, size))
     return ranked.select(event_time("window_end").alias("window_end"), "rank", "url", "cnt")
@@ -200,11 +203,13 @@ def hot_pages_board(ranked: DataFrame) -> DataFrame:
 
 def run_hot_pages(log: DataFrame, out: str, n: int = 3) -> dict[str, str]:
     """Write the revised rankings, and to side outputs the lines that don't parse and the
-    requests that are too late for every window. The log is parsed once, for all of them."""
+    requests that are too late for every window. Lateness is worked out once, for all."""
     requests, rejects = parse_access_log(log)
-    paths = write_outputs({"requests": requests, "quarantine": rejects}, out)
-    requests = log.sparkSession.read.parquet(paths["requests"])
-    return paths | write_outputs({"rankings": hot_pages(requests, n), "late": late_page_requests(requests)}, out)
+    paths = write_outputs({"quarantine": rejects}, out)
+    rows = write_routed(_with_lateness(requests, SIZE, SLIDE, DISORDER, LATENESS),
+                        "if(first_end <= last_end, 'counted', 'late')", f"{out}/requests")
+    paths |= write_outputs({"rankings": _ranked(rows.where("output = 'counted'"), n, SIZE, SLIDE)}, out)
+    return paths | {"late": f"{out}/requests/output=late"}
 
 
 def page_unique_ips(requests: DataFrame) -> DataFrame:
