@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
-from tidemark.plans import ads, behavior, ingest, logins, marketing, orders, pages, profiles, risk, visits
+from tidemark.plans import ads, behavior, ingest, logins, marketing, orders, pages, profiles, risk, targeting, visits
 
 CASES = [
     (behavior.hot_items_job, behavior.HOT_ITEMS_SQL),
@@ -30,6 +30,7 @@ CASES = [
     (marketing.late_marketing_rows_job, marketing.LATE_MARKETING_ROWS_SQL),
     (logins.logins_after_attack_job, logins.LOGINS_AFTER_ATTACK_SQL),
     (profiles.user_profiles_job, profiles.USER_PROFILES_SQL),
+    (targeting.recommended_items_job, targeting.RECOMMENDED_ITEMS_SQL),
     (pages.parse_access_log_job, pages.PARSE_ACCESS_LOG_SQL),
     (pages.page_counts_job, pages.PAGE_COUNTS_SQL),
     (pages.hot_pages_job, pages.HOT_PAGES_SQL),
