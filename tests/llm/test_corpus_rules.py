@@ -62,7 +62,7 @@ def test_no_link_within_a_bucket_is_lost(spark):
     words = prose(6000, 77).split()
     starts = sorted(rng.sample(range(5800), 250))
     base = near_dedup.with_bands(documents(spark, [" ".join(words[at:at + 200]) for at in starts])).selectExpr(
-        "doc_id as __row", "text", "__content", "array(1L) as __bands")
+        "doc_id as __row", "text", "__content", "array(1L) as __bands", "__code")
     groups = {row["node"]: row["component"] for row in near_dedup.similar_contents(base).collect()}
     contents = [row["__content"] for row in base.orderBy("__row").collect()]
     found = [groups.get(content, content) for content in contents]

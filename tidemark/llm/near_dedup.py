@@ -11,7 +11,8 @@ darts, however long the text is.
 
 Documents that agree in a whole band of coordinates are candidates. Texts with
 equal words are one candidate, and within a bucket all texts are compared with a
-few of them instead of with each other. Every link is confirmed on the whole texts.
+few of them first, so that copies needn't be compared with each other. A short code of
+the signature shows which pairs may be similar enough; these are measured on the whole texts.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ from tidemark.session import ship_code
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 26, 5
+# The code that estimates similarity has four bits each of so many darts, and so many parity bits.
+CODED, PARITIES = 128, 1024
+CODE_SIZE = (4 * CODED + PARITIES) // 64 + 1
 # A signature takes several hundred darts, however short its text is; small blocks bound a worker's memory.
 BLOCK_BYTES, BLOCK_TEXTS = 1 << 18, 512
 
@@ -103,15 +107,31 @@ def signatures(units: np.ndarray, owners: np.ndarray, count: int, size: int) ->
     return found
 
 
+def codes_of(darts: np.ndarray, units: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """What estimates the similarity of two texts, as 64-bit numbers for each text.
+
+    The first eight hold the four highest bits of its first darts, bit by bit. Then follow
+    parity bits, each telling whether an odd number of units fell on it, and the number of units.
+    """
+    count = len(darts)
+    planes = [np.packbits((darts[:, :CODED] >> np.uint64(bit)) & np.uint64(1) != 0, axis=1) for bit in range(60, 64)]
+    places = owners * PARITIES + (mix(units, 29) % np.uint64(PARITIES)).astype(np.int64)
+    odd = np.bincount(places, minlength=count * PARITIES).reshape(count, PARITIES) & 1
+    planes.append(np.packbits(odd != 0, axis=1))
+    return np.concatenate([np.concatenate(planes, axis=1).view(np.int64), np.bincount(owners, minlength=count)[:, None]], axis=1)
+
+
 def with_bands(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows with ``__content`` (hash of the words; null without any) and ``__bands`` (band hashes)."""
+    """The rows with ``__content`` (hash of the words; null without any), ``__bands`` (band hashes) and ``__code``."""
     ship_code(docs.sparkSession)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, text, BLOCK_BYTES, BLOCK_TEXTS):
             units, owners, content = weighted_shingles(block.column(text))
-            darts = signatures(units, owners, len(content), BANDS * ROWS).reshape(-1, BANDS, ROWS)
+            darts = signatures(units, owners, len(content), BANDS * ROWS)
+            codes = codes_of(darts, units, owners)
+            darts = darts.reshape(-1, BANDS, ROWS)
             bands = mix(np.arange(BANDS, dtype=np.uint64), 19)[None, :].repeat(len(content), axis=0)
             for row in range(ROWS):
                 bands = mix(bands ^ darts[:, :, row], 23)
@@ -119,10 +139,11 @@ def with_bands(docs: DataFrame, text: str = "text") -> DataFrame:
             bounds = pa.array(np.arange(len(content) + 1, dtype=np.int32) * BANDS)
             yield pa.record_batch(
                 [*block.columns, pa.array(content.view(np.int64), mask=np.asarray(content == 0)),
-                 pa.ListArray.from_arrays(bounds, pa.array(bands.reshape(-1).view(np.int64)), mask=wordless)],
-                names=[*block.schema.names, "__content", "__bands"])
+                 pa.ListArray.from_arrays(bounds, pa.array(bands.reshape(-1).view(np.int64)), mask=wordless),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(content) + 1, dtype=np.int32) * CODE_SIZE), pa.array(codes.reshape(-1)))],
+                names=[*block.schema.names, "__content", "__bands", "__code"])
 
-    return docs.mapInArrow(sign, f"{fields}, __content long, __bands array<long>")
+    return docs.mapInArrow(sign, f"{fields}, __content long, __bands array<long>, __code array<long>")
 
 
 def with_units(texts: DataFrame) -> DataFrame:
@@ -147,64 +168,91 @@ def _measured(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
             .withColumn("similarity", both / (F.size("units_a") + F.size("units_b") - both)).drop("units_a", "units_b"))
 
 
-def _compared(bodies: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
-    """Similarity of the texts of each bucket (``a``) with some of its texts (``b``).
+def _may_match(similarity: float) -> str:
+    """Condition on ``code_a`` and ``code_b`` that holds for texts of at least this similarity.
+
+    Texts of that similarity differ in a limited share of their units. Their parity bits
+    differ at most as often, so this part lets no pair go; it tells most about short
+    texts. The bits of darts tell as much about long ones: two texts differ in the four bits
+    with 15/16 of the probability that they differ in the dart. The margin of 3.5
+    standard deviations lets one pair in some 2,000 go that is just at the threshold, and
+    fewer above it.
+    """
+    differ = (1 - similarity) * 15 / 16
+    limit = CODED * differ + 3.5 * (CODED * differ * (1 - differ)) ** 0.5
+    apart = [f"(code_a.w{at} ^ code_b.w{at})" for at in range(CODE_SIZE)]
+    darts = " + ".join(f"bit_count({' | '.join(apart[half:8:2])})" for half in (0, 1))
+    parities = " + ".join(f"bit_count({word})" for word in apart[8:-1])
+    # The small addition covers rounding.
+    share = (1 - similarity) / (1 + similarity) + 1e-9
+    return f"{darts} <= {int(limit)} and {parities} <= {share!r}D * (code_a.w{CODE_SIZE - 1} + code_b.w{CODE_SIZE - 1})"
+
+
+def _led(bodies: DataFrame, members: DataFrame, codes: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame | None]:
+    """Links between each bucket's texts (``a``) and some of its texts (``b``), and the rows left by the first round.
 
     The first round compares each bucket's texts with the one that shares the most
     bands with others: in a group of edited copies, that is the least edited one,
     which resembles nearly all. Texts that match are done with the bucket; the rest
-    go on to the next round, which compares with eight times as many. A bucket of
-    texts that are all different is compared exhaustively after a few rounds.
+    go on to the next round, which compares with eight times as many. Only pairs whose
+    codes may match leave the join.
     """
-    compared, leaders = None, 1
+    links, left, leaders = None, None, 1
+    members = stored(members.join(codes.toDF("a", "code_a"), "a"), "near_dedup")
     while True:
         slot = F.pmod(F.xxhash64("a"), F.lit(leaders))
-        chosen = stored(members.groupBy("band", slot.alias("slot")).agg(F.max(F.struct("crowd", "a")).alias("top"))
-                        .select("band", F.col("top.a").alias("b")), "near_dedup")
-        pairs = members.join(chosen, "band").where("a <> b").groupBy("a", "b").agg(F.collect_set("band").alias("bands"))
-        measured = _measured(stored(pairs, "near_dedup"), bodies)
-        checked = stored(measured.select("a", "b", "bands", "similarity"), "near_dedup")
-        compared = checked.drop("bands") if compared is None else compared.unionAll(checked.drop("bands"))
-        settled = (checked.where(F.col("similarity") >= similarity).select("a", F.explode("bands").alias("band"))
-                   .unionAll(chosen.select(F.col("b").alias("a"), "band")))
+        chosen = stored(members.groupBy("band", slot.alias("slot")).agg(F.max(F.struct("crowd", "a", "code_a")).alias("top"))
+                        .select("band", F.col("top.a").alias("b"), F.col("top.code_a").alias("code_b")), "near_dedup")
+        likely = members.alias("m").join(chosen.alias("c"), F.expr(f"m.band = c.band and a <> b and {_may_match(similarity)}"))
+        pairs = stored(likely.groupBy("a", "b").agg(F.collect_set("m.band").alias("bands")), "near_dedup")
+        found = stored(_measured(pairs, bodies).where(F.col("similarity") >= similarity).select("a", "b", "bands"), "near_dedup")
+        links = found.select("a", "b") if links is None else links.unionAll(found.select("a", "b"))
+        settled = found.select("a", F.explode("bands").alias("band")).unionAll(chosen.select(F.col("b").alias("a"), "band"))
         members = stored(members.join(settled.distinct(), ["a", "band"], "left_anti"), "near_dedup")
         if members.isEmpty():
-            return compared
+            return links, left
+        left = members if left is None else left
         leaders *= 8
 
 
 def similar_contents(base: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of similar contents: ``node`` (a content with a similar one) and ``component``.
 
-    A text that matched text L was not compared with the rest of its bucket. One
-    minus the similarity is a distance, so whatever resembles that text lies
-    within twice the threshold's distance of L. Such texts that ended up in
-    another group than L are compared with all texts that matched L, which leaves
+    Two texts of a bucket that both match its first leader are in one group. In every
+    other pair of the bucket, at least one text was left by the first round; these
+    texts are held against all of the bucket that ended up in other groups, which leaves
     no link between two texts of a bucket unseen.
     """
     texts = (base.where("__content is not null").groupBy("__content")
-             .agg(F.min(F.struct("__row", "__bands")).alias("one")).select("__content", "one.*"))
+             .agg(F.min(F.struct("__row", "__bands", "__code")).alias("one")).select("__content", "one.*"))
     texts = stored(texts, "near_dedup")
+    # Fields of a struct are read without the checks of array elements, which keeps the compiled join condition short.
+    words = F.struct(*(F.col("__code")[at].alias(f"w{at}") for at in range(CODE_SIZE)))
+    codes = texts.select("__content", words.alias("code"))
     banded = texts.select(F.col("__content").alias("a"), F.explode("__bands").alias("band"))
     shared = stored(banded.groupBy("band").count().where("count > 1"), "near_dedup")
     sized = stored(banded.join(shared, "band"), "near_dedup")
     members = stored(sized.drop("count").join(sized.groupBy("a").agg(F.sum("count").alias("crowd")), "a"), "near_dedup")
     needed = texts.join(members.select(F.col("a").alias("__content")).distinct(), "__content").select("__content", "__row")
     bodies = stored(with_units(base.select("__row", "text").join(needed, "__row")), "near_dedup")
-    compared = _compared(bodies, members, similarity)
-    links = compared.where(F.col("similarity") >= similarity)
-    groups = components(links.select("a", "b"), "near_dedup")
-
-    # The margin covers rounding; a pair too many costs one comparison.
-    reach = 1 - similarity + 1e-9
-    near = (compared.where((F.col("similarity") < similarity) & (F.col("similarity") >= 1 - 2 * reach))
-            .join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b")
-            .where("group_a is null or group_a <> group_b").select("a", "b", F.col("similarity").alias("to_b")))
-    matched = links.select(F.col("a").alias("other"), "b", "similarity")
-    pairs = (near.join(matched, "b").where(F.col("similarity") - F.col("to_b") <= reach)
-             .select("a", F.col("other").alias("b")).distinct())
+    links, left = _led(bodies, members, codes, similarity)
+    groups = components(links, "near_dedup")
+    if left is None:
+        return groups
+
+    bands = left.select("band").distinct()
+    open_rows = left.select("a", "band", F.lit(True).alias("open"))
+    peers = (members.select("a", "band").join(bands, "band", "left_semi").join(open_rows, ["a", "band"], "left")
+             .join(groups.toDF("a", "group"), "a", "left").join(codes.toDF("a", "code"), "a")
+             .select("a", "band", F.coalesce("group", "a").alias("group"), "code", F.coalesce("open", F.lit(False)).alias("open")))
+    peers = stored(peers, "near_dedup")
+    one = peers.where("open").select("band", "a", F.col("group").alias("group_a"), F.col("code").alias("code_a"))
+    other = peers.select(F.col("band").alias("band_b"), F.col("a").alias("b"), F.col("group").alias("group_b"),
+                         F.col("code").alias("code_b"), "open")
+    pairs = stored(one.join(other, F.expr(f"band = band_b and group_a <> group_b and (a < b or not open) and {_may_match(similarity)}"))
+                   .select("a", "b").distinct(), "near_dedup")
     late = stored(_measured(pairs, bodies).where(F.col("similarity") >= similarity).select("a", "b"), "near_dedup")
-    return groups if late.isEmpty() else components(links.select("a", "b").unionAll(late), "near_dedup")
+    return groups if late.isEmpty() else components(links.unionAll(late), "near_dedup")
 
 
 def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
