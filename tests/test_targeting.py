@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tidemark.functions.time import DAY
-from tidemark.plans.targeting import likely_buyers, recommended_items
+from tidemark.plans.targeting import alike_items, liked_together, likely_buyers, recommended_items, with_fans
 from tidemark.schemas import FEEDS
 from tidemark.sources.tables import read_feed
 
@@ -52,3 +52,12 @@ def test_recommendations_reach_past_a_users_own_likes(spark):
     feed = spark.createDataFrame([(user, item, 1, "FAV ", None) for user, item in own + others], FEEDS["user_behavior"])
     rows = recommended_items(feed).collect()
     assert sorted(tuple(row) for row in rows) == [(0, rank, 99 + rank, 2 / 3, 0) for rank in range(1, 11)]
+
+
+def test_a_user_who_likes_everything_costs_few_pairs(spark):
+    # Made-up: user 0 likes all 400 items, user 1 the first 3, and every item has a fan of its own.
+    likes = [(0, item) for item in range(400)] + [(1, item) for item in range(3)] + [(100 + item, item) for item in range(400)]
+    likes = spark.createDataFrame(likes, "user_id long, item_id long")
+    assert liked_together(with_fans(likes)).count() == 3
+    assert sorted(tuple(row) for row in alike_items(likes).collect()) == [
+        (a, b, 2 / 4) for a in range(3) for b in range(3) if a != b]

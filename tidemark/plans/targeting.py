@@ -19,20 +19,42 @@ LIKES = ("cart", "fav", "buy")
 BLOCK = 16
 
 
+def with_fans(likes: DataFrame) -> DataFrame:
+    """The likes of items that two or more users like, with ``fans`` (their number) and ``busiest`` (who of them likes most)."""
+    sizes = likes.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    fans = (likes.join(sizes, "user_id").groupBy("item_id")
+            .agg(F.count(F.lit(1)).alias("fans"), F.max(F.struct("n", "user_id"))["user_id"].alias("busiest")).where("fans > 1"))
+    return likes.join(fans, "item_id")
+
+
+def liked_together(shared: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of items with ``both``, the number of users who like both and are the busiest fan of neither.
+
+    Of all users who like both items, the one with the fewest likes shares each of them
+    with a busier user. So every pair that two users like is found without the busiest
+    fan of each item, and someone who likes a great many items costs their pairs only
+    where busier users like them too.
+    """
+    rest = shared.where("user_id <> busiest")
+    one, other = (rest.select("user_id", F.col("item_id").alias(end), F.col("fans").alias(f"fans_{end}"),
+                              F.col("busiest").alias(f"busiest_{end}")) for end in ("a", "b"))
+    return (one.join(other, "user_id").where("a < b").groupBy("a", "b", "fans_a", "fans_b", "busiest_a", "busiest_b")
+            .agg(F.count(F.lit(1)).alias("both")))
+
+
 def alike_items(likes: DataFrame) -> DataFrame:
     """``because_item_id``, ``item_id``, ``score``: both directions of each two items that two or more users like.
 
     ``likes`` has one row per user and item. The score is the number of users who like
-    both, divided by the number who like at least one. Items that only one user likes
-    can't be alike to any, so they leave before pairs are formed; what remains grows
-    with the square of one user's shared likes, not of an item's users.
+    both, divided by the number who like at least one. The busiest fans of both items
+    are looked up once the pairs are known.
     """
-    fans = likes.groupBy("item_id").agg(F.count(F.lit(1)).alias("fans")).where("fans > 1")
-    shared = stored(likes.join(fans, "item_id"), "alike_items")
-    one = shared.select("user_id", F.col("item_id").alias("a"), F.col("fans").alias("fans_a"))
-    other = shared.select("user_id", F.col("item_id").alias("b"), F.col("fans").alias("fans_b"))
-    both = (one.join(other, "user_id").where("a < b").groupBy("a", "b", "fans_a", "fans_b")
-            .agg(F.count(F.lit(1)).alias("both")).where("both > 1"))
+    shared = stored(with_fans(likes), "alike_items")
+    likes_b = shared.select(F.col("user_id").alias("busiest_a"), F.col("item_id").alias("b"), F.lit(1).alias("first"))
+    likes_a = shared.select(F.col("user_id").alias("busiest_b"), F.col("item_id").alias("a"), F.lit(1).alias("second"))
+    second = F.when(F.col("busiest_a") != F.col("busiest_b"), F.col("second"))
+    both = (liked_together(shared).join(likes_b, ["busiest_a", "b"], "left").join(likes_a, ["busiest_b", "a"], "left")
+            .withColumn("both", F.col("both") + F.coalesce("first", F.lit(0)) + F.coalesce(second, F.lit(0))).where("both > 1"))
     scored = both.select("a", "b", (F.col("both") / (F.col("fans_a") + F.col("fans_b") - F.col("both"))).alias("score"))
     ends = F.explode(F.array(F.struct(F.col("a").alias("because_item_id"), F.col("b").alias("item_id")),
                              F.struct(F.col("b").alias("because_item_id"), F.col("a").alias("item_id"))))
@@ -50,10 +72,12 @@ def recommended_items(behavior: DataFrame, length: int = LIST_LENGTH) -> DataFra
                    .select("user_id", "item_id").distinct(), "recommended_items")
     ordered = alike_items(likes).withColumn("unlike", -F.col("score"))
     ranked = positions(ordered, ["because_item_id"], "unlike", [F.col("item_id")])
-    neighbours = ranked.select("because_item_id", F.expr(f"(pos - 1) div {BLOCK}").alias("block"), "item_id", "score")
-    wanted = likes.join(likes.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user_id").select(
+    neighbours = stored(ranked.select("because_item_id", F.expr(f"(pos - 1) div {BLOCK}").alias("block"), "item_id", "score"),
+                        "recommended_items")
+    ends = neighbours.groupBy(F.col("because_item_id").alias("item_id")).agg(F.max("block").alias("last"))
+    wanted = likes.join(likes.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user_id").join(ends, "item_id").select(
         "user_id", F.col("item_id").alias("because_item_id"),
-        F.explode(F.expr(f"sequence(0L, (n + {length} - 1) div {BLOCK})")).alias("block"))
+        F.explode(F.expr(f"sequence(0L, least((n + {length} - 1) div {BLOCK}, last))")).alias("block"))
     best = (wanted.join(neighbours, ["because_item_id", "block"]).groupBy("user_id", "item_id")
             .agg(F.min(F.struct((-F.col("score")).alias("unlike"), "because_item_id")).alias("best"))
             .join(likes, ["user_id", "item_id"], "left_anti")
