@@ -164,3 +164,14 @@ def test_settlement_takes_smallest_tx_at_first_pay(spark):
     got = {r.order_id: (r.status, r.tx_id, r.receipt_matched) for r in orders.order_settlement(
         frame(spark, ORDER_EVENTS, rows), frame(spark, RECEIPT_EVENTS, receipts)).collect()}
     assert got == {1: ("paid", "a", True), 2: ("timeout", None, None)}
+
+
+def test_only_items_that_may_rank_are_spread_to_windows(spark):
+    # Five items have three views each in one pane, item 6 has three in two panes, and 200 items have one.
+    often = [(user, item, 1, "pv", T0) for user in range(3) for item in range(1, 6)]
+    rare = [(1, 6, 1, "pv", T0 - 300), (1, 6, 1, "pv", T0), (2, 6, 1, "pv", T0)] + [(1, item, 1, "pv", T0) for item in range(100, 300)]
+    feed = frame(spark, USER_BEHAVIOR, often + rare)
+    ranked = behavior.hot_items_sql(spark, feed, "some_views")
+    spread = spark.sql(behavior.CONTENDERS_SPARK_SQL.format(view="some_views", n=5, size=3600, slide=300) + "SELECT * FROM contenders")
+    assert {row.item_id for row in spread.collect()} == {1, 2, 3, 4, 5, 6}
+    assert sorted(ranked.collect()) == sorted(behavior.hot_items(feed).collect())

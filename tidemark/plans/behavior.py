@@ -78,16 +78,31 @@ def hot_categories(behavior: DataFrame, n: int = 5, size: int = SIZE,
 
 # The ranking as one declarative query over a registered view: views are
 # reduced to one count per item and pane before panes are spread to the
-# windows that hold them, then ranked per window end.
-HOT_ITEMS_SPARK_SQL = """
+# windows that hold them, then ranked per window end. Every window that holds a
+# pane has n items with at least the count of the pane's nth item. An item with
+# fewer views in all such windows together ranks in none of them, so its pane
+# is not spread.
+CONTENDERS_SPARK_SQL = """
 WITH views AS (
   SELECT item_id, ts - pmod(ts, {slide}) AS pane
   FROM {view} WHERE behavior = 'pv' AND ts IS NOT NULL),
 panes AS (
   SELECT item_id, pane, count(*) AS n FROM views GROUP BY item_id, pane),
+leaders AS (
+  SELECT pane, n, row_number() OVER (PARTITION BY pane ORDER BY n DESC) AS place FROM panes WHERE n > 1),
+bars AS (
+  SELECT pane, n AS bar FROM leaders WHERE place = {n}),
+nearby AS (
+  SELECT item_id, pane, n, sum(n) OVER (PARTITION BY item_id ORDER BY pane
+                                        RANGE BETWEEN {size} - {slide} PRECEDING AND {size} - {slide} FOLLOWING) AS most
+  FROM panes),
+contenders AS (
+  SELECT item_id, nearby.pane, n FROM nearby LEFT JOIN bars ON nearby.pane = bars.pane WHERE bar IS NULL OR most >= bar)
+"""
+HOT_ITEMS_SPARK_SQL = CONTENDERS_SPARK_SQL + """,
 windows AS (
   SELECT item_id, window_end, sum(n) AS cnt
-  FROM panes LATERAL VIEW explode(sequence(pane + {slide}, pane + {size}, {slide})) e AS window_end
+  FROM contenders LATERAL VIEW explode(sequence(pane + {slide}, pane + {size}, {slide})) e AS window_end
   GROUP BY item_id, window_end),
 ranked AS (
   SELECT window_end, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS rank,
