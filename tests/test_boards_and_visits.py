@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.brute import login_sequences
 from tests.conftest import assert_same_rows, data_dir
 from tests.test_streaming import deliver
-from tidemark.operators.sessions import with_session_start
+from tidemark.operators.sessions import session_slots, with_session_start
 from tidemark.plans import ads, behavior, logins, marketing, orders, profiles, reports, visits
 from tidemark.schemas import FEEDS
 from tidemark.sources.tables import read_feed
@@ -73,6 +73,13 @@ def test_a_crawlers_visit_is_cut_into_blocks_and_stays_whole(spark):
     assert with_session_start(rows, ["user_id"], "ts", 1800).groupBy("session").count().count() == 2
 
 
+def test_a_busy_users_events_are_reduced_before_gaps_are_sought(spark):
+    """A made-up user has an event every second for an hour."""
+    rows = spark.range(3600).selectExpr("1L as user_id", "id as ts", "id div 1801 as slot")
+    assert sorted(map(tuple, session_slots(rows, ["user_id"], "ts", "slot").collect())) == [(1, 0, 0, 1800), (1, 1, 1801, 3599)]
+    assert with_session_start(rows, ["user_id"], "ts", 1800).groupBy("session").count().collect() == [(0, 3600)]
+
+
 def test_latest_promotion_wins_and_ties_go_to_the_first_channel(spark):
     at = 1_710_000_000
     promotions = [(1, "CLICK", "web", at * 1000 - 10**9), (1, "install", " WeChat", at * 1000), (1, "Click", "weibo", at * 1000),

@@ -1,9 +1,8 @@
 """Events of one key cut into sessions wherever nothing happens for longer than a gap.
 
-A window per key would put a busy key in one task. Here a key's events are cut into
-blocks of time, which find their own gaps in parallel. Each block then needs two
-values from the blocks before it, the last event and the last session start, which
-come from a table with one row per key and block.
+A window over all events of a key would put a busy key in one task. Here a key's events
+are first reduced to slots of time no longer than the gap: no session can end inside
+a slot, so all its events share one session. The windows then see one row per key and slot.
 """
 
 from __future__ import annotations
@@ -13,31 +12,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import HOUR, floor_to
+from tidemark.functions.time import floor_to
 
 
-def with_session_start(df: DataFrame, keys: Sequence[str], time_col: str, gap: int, out: str = "session",
-                       block_seconds: int = HOUR) -> DataFrame:
+def session_slots(rows: DataFrame, keys: Sequence[str], time_col: str, slot: str) -> DataFrame:
+    """One row per key and slot with the times of its first and last event, all that gaps depend on."""
+    return rows.groupBy(*keys, slot).agg(F.min(time_col).alias("_first"), F.max(time_col).alias("_last"))
+
+
+def with_session_start(df: DataFrame, keys: Sequence[str], time_col: str, gap: int, out: str = "session") -> DataFrame:
     """Add ``out``, the time of the first event of each row's session.
 
     A session ends when the next event of its key comes more than ``gap`` seconds
     after the one before; one exactly ``gap`` later still belongs to it. Times are
     whole epoch seconds and not null; keys may be null and then form a key of their own.
     """
-    keys, t = list(keys), F.col(time_col)
-    rows = df.withColumn("_blk", (floor_to(time_col, block_seconds) / block_seconds).cast("long"))
-    block = Window.partitionBy(*keys, "_blk").orderBy(time_col)
-    rows = rows.withColumn("_start", F.when(t - F.lag(time_col).over(block) > gap, t))
-    edges = rows.groupBy(*keys, "_blk").agg(F.min(time_col).alias("_first"), F.max(time_col).alias("_last"),
-                                            F.max("_start").alias("_inner"))
-    order = Window.partitionBy(*keys).orderBy("_blk")
+    keys = list(keys)
+    rows = df.withColumn("_slot", floor_to(time_col, gap + 1).cast("long"))
+    slots = session_slots(rows, keys, time_col, "_slot")
+    order = Window.partitionBy(*keys).orderBy("_slot")
     before = F.lag("_last").over(order)
-    edges = edges.withColumn("_opens", F.when(before.isNull() | (F.col("_first") - before > gap), F.col("_first")))
-    entry = F.last(F.coalesce("_inner", "_opens"), ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    edges = edges.select(*(F.col(key).alias(f"_{key}") for key in keys), F.col("_blk").alias("_edge"),
-                         F.coalesce("_opens", entry).alias("_entry"))
+    opens = F.when(before.isNull() | (F.col("_first") - before > gap), F.col("_first"))
+    start = F.last("_opens", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    slots = slots.withColumn("_opens", opens).select(
+        *(F.col(key).alias(f"_{key}") for key in keys), F.col("_slot").alias("_same_slot"), start.alias(out))
     same = " and ".join(f"{key} <=> _{key}" for key in keys)
-    so_far = F.max("_start").over(block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (rows.withColumn("_start", so_far).join(edges, F.expr(f"_blk = _edge and {same}"))
-            .withColumn(out, F.coalesce("_start", "_entry"))
-            .drop("_blk", "_start", "_edge", "_entry", *(f"_{key}" for key in keys)))
+    return rows.join(slots, F.expr(f"_slot = _same_slot and {same}")).drop("_slot", "_same_slot", *(f"_{key}" for key in keys))
