@@ -71,6 +71,30 @@ def test_no_link_within_a_bucket_is_lost(spark):
         assert (a == b) == (shared >= 0.8 * (392 - shared))
 
 
+def test_much_edited_copies_are_not_compared_with_each_other(spark, monkeypatch):
+    """All copies share a bucket and most of their words, but only two are similar enough."""
+    rng = random.Random(6)
+    words = prose(200, 78).split()
+    texts = []
+    for copy in range(100):
+        changed = list(words)
+        for at in rng.sample(range(200), 10):
+            changed[at] = f"edit{copy}at{at}"
+        texts.append(" ".join(changed))
+    texts.append(texts[40] + " end")
+    base = near_dedup.with_bands(documents(spark, texts)).selectExpr("doc_id as __row", "text", "__content", "array(1L) as __bands")
+    measured, sizes = near_dedup._measured, []
+
+    def counted(pairs, bodies):
+        sizes.append(pairs.count())
+        return measured(pairs, bodies)
+
+    monkeypatch.setattr(near_dedup, "_measured", counted)
+    linked = {row["node"] for row in near_dedup.similar_contents(base).collect()}
+    assert linked == {row["__content"] for row in base.where("__row in (40, 100)").collect()}
+    assert sum(sizes) <= 2 * len(texts)
+
+
 def test_repeated_passages_go_and_first_copies_stay(spark):
     passage = "\n".join(prose(n, n) for n in (20, 4, 15))
     texts = ODD_TEXTS + [prose(30, 1) + "\n" + passage, passage + "\n" + prose(30, 2), prose(30, 3) + "\nshort line", "short line",

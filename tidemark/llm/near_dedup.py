@@ -10,8 +10,9 @@ weight are thrown, so a signature costs one hash per shingle and a few hundred
 darts, however long the text is.
 
 Documents that agree in a whole band of coordinates are candidates. Texts with
-equal words are one candidate, and within a bucket all texts are compared with a
-few of them instead of with each other. Every link is confirmed on the whole texts.
+equal words are one candidate, and within a bucket all texts are compared with one
+of them first. Only groups that this leaves apart are searched for further links, by
+rare shingles that similar texts must share. Every link is confirmed on the whole texts.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.blocks import SPACES, flat_bytes, hash_spans, mix, owner_of, rolling, spans_of, text_blocks
@@ -31,6 +32,8 @@ from tidemark.session import ship_code
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 26, 5
+# Texts whose numbers of units differ by less than this factor are looked up together.
+SIZE_STEP = 1.02
 # A signature takes several hundred darts, however short its text is; small blocks bound a worker's memory.
 BLOCK_BYTES, BLOCK_TEXTS = 1 << 18, 512
 
@@ -140,6 +143,19 @@ def with_units(texts: DataFrame) -> DataFrame:
     return texts.select("__content", "text").mapInArrow(units_of, "__content long, units array<long>")
 
 
+def _picked(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows whose ``__row`` is among the chosen ones.
+
+    Every worker gets one bit per row, so the texts needn't be shuffled to be picked.
+    """
+    marks = chosen.groupBy(F.bitmap_bucket_number("__row").alias("__chunk")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("__row")).alias("__bits"))
+    place = "bitmap_bit_position(__row)"
+    marked = f"getbit(int(conv(hex(substring(__bits, int({place} div 8) + 1, 1)), 16, 10)), int({place} % 8)) = 1"
+    return (rows.join(F.broadcast(marks), F.bitmap_bucket_number("__row") == F.col("__chunk")).where(marked)
+            .select(*rows.columns))
+
+
 def _measured(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
     """The pairs with ``similarity``, the weighted Jaccard similarity of their whole texts."""
     both = F.size(F.array_intersect("units_a", "units_b"))
@@ -147,40 +163,75 @@ def _measured(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
             .withColumn("similarity", both / (F.size("units_a") + F.size("units_b") - both)).drop("units_a", "units_b"))
 
 
-def _compared(bodies: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
-    """Similarity of the texts of each bucket (``a``) with some of its texts (``b``).
+def _links(pairs: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose whole texts are similar enough."""
+    measured = _measured(stored(pairs, "near_dedup"), bodies)
+    return stored(measured.where(F.col("similarity") >= similarity).select("a", "b"), "near_dedup")
+
+
+def _led(members: DataFrame) -> DataFrame:
+    """Pairs of each bucket's texts (``a``) with the one (``b``) that shares the most bands with others.
+
+    In a group of edited copies that is the least edited one, which resembles nearly all.
+    """
+    leaders = members.groupBy("band").agg(F.max(F.struct("crowd", "a"))["a"].alias("b"))
+    return members.join(leaders, "band").where("a <> b").select("a", "b").distinct()
+
+
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The texts (``a``, ``group``) of buckets whose texts are not all in one group."""
+    grouped = stored(members.join(groups.toDF("a", "group"), "a", "left")
+                     .select("a", "band", F.coalesce("group", "a").alias("group")), "near_dedup")
+    mixed = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return grouped.join(mixed, "band", "left_semi").select("a", "group").distinct()
+
+
+def _sharing_rare_units(texts: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of texts of different groups, with all that are similar enough among them.
 
-    The first round compares each bucket's texts with the one that shares the most
-    bands with others: in a group of edited copies, that is the least edited one,
-    which resembles nearly all. Texts that match are done with the bucket; the rest
-    go on to the next round, which compares with eight times as many. A bucket of
-    texts that are all different is compared exhaustively after a few rounds.
+    Each text's units are put in one common order: first those that a single group
+    holds, then the others, rarest first. Two similar texts differ in few units, so the
+    first unit they share stands near the front of both; how near depends on
+    their sizes. Only units in such places are joined, each with the range of sizes
+    of the shorter text for which its place is near enough. Much-edited copies have so
+    many units of their own in front that the ones they all share are not joined.
     """
-    compared, leaders = None, 1
-    while True:
-        slot = F.pmod(F.xxhash64("a"), F.lit(leaders))
-        chosen = stored(members.groupBy("band", slot.alias("slot")).agg(F.max(F.struct("crowd", "a")).alias("top"))
-                        .select("band", F.col("top.a").alias("b")), "near_dedup")
-        pairs = members.join(chosen, "band").where("a <> b").groupBy("a", "b").agg(F.collect_set("band").alias("bands"))
-        measured = _measured(stored(pairs, "near_dedup"), bodies)
-        checked = stored(measured.select("a", "b", "bands", "similarity"), "near_dedup")
-        compared = checked.drop("bands") if compared is None else compared.unionAll(checked.drop("bands"))
-        settled = (checked.where(F.col("similarity") >= similarity).select("a", F.explode("bands").alias("band"))
-                   .unionAll(chosen.select(F.col("b").alias("a"), "band")))
-        members = stored(members.join(settled.distinct(), ["a", "band"], "left_anti"), "near_dedup")
-        if members.isEmpty():
-            return compared
-        leaders *= 8
+    share = similarity / (1 + similarity)
+    held = texts.join(bodies.toDF("a", "units"), "a").select(
+        "a", "group", F.size("units").alias("size"), F.explode("units").alias("unit"))
+    holders, text = Window.partitionBy("unit"), Window.partitionBy("a")
+    common = held.select("*", F.count("*").over(holders).alias("texts"), F.min("group").over(holders).alias("low"),
+                         F.max("group").over(holders).alias("high")).where("low < high")
+    before = F.col("size") - F.count("*").over(text) + F.row_number().over(text.orderBy("texts", "unit")) - 1
+    # The margins cover rounding; a pair too many costs one comparison.
+    least = F.col("size") * similarity - 1e-6
+    most = F.least(F.col("size"), (F.col("size") - F.col("before")) / share - F.col("size")) + 1e-6
+    placed = stored(common.select("a", "group", "size", "unit", before.alias("before")).where(least <= most), "near_dedup")
+
+    def step(size: Column) -> Column:
+        return F.floor(F.log(size) / F.log(F.lit(SIZE_STEP)))
+
+    longer = placed.select("a", "group", "size", "unit", (F.col("size") - F.col("before")).alias("rest"),
+                           F.explode(F.sequence(step(least), step(most))).alias("step"), F.lit(True).alias("longer"))
+    shorter = placed.where(F.col("before") <= F.col("size") * (1 - 2 * share) + 1e-6).select(
+        "a", "group", "size", "unit", (F.col("size") - F.col("before")).alias("rest"),
+        step(F.col("size")).alias("step"), F.lit(False).alias("longer"))
+    place = Window.partitionBy("unit", "step")
+    keys = longer.unionAll(shorter).select("*", F.min("group").over(place).alias("low"), F.max("group").over(place).alias("high"))
+    keys = stored(keys.where("low < high").drop("low", "high"), "near_dedup")
+    one = keys.where("longer").select("unit", "step", "a", "group", "size", "rest")
+    other = keys.where("not longer").toDF("b", "group_b", "size_b", "unit", "rest_b", "step", "longer")
+    enough = F.least("rest", "rest_b") + 1e-6 >= share * (F.col("size") + F.col("size_b"))
+    return (one.join(other, ["unit", "step"]).where((F.col("group") != F.col("group_b")) & (F.col("size_b") <= F.col("size")) & enough)
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def similar_contents(base: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of similar contents: ``node`` (a content with a similar one) and ``component``.
 
-    A text that matched text L was not compared with the rest of its bucket. One
-    minus the similarity is a distance, so whatever resembles that text lies
-    within twice the threshold's distance of L. Such texts that ended up in
-    another group than L are compared with all texts that matched L, which leaves
-    no link between two texts of a bucket unseen.
+    First each text is compared with the leaders of its buckets. Where that leaves
+    several groups in a bucket, links between them are sought by the rare units that
+    similar texts must share, which leaves no link between two texts of a bucket unseen.
     """
     texts = (base.where("__content is not null").groupBy("__content")
              .agg(F.min(F.struct("__row", "__bands")).alias("one")).select("__content", "one.*"))
@@ -189,22 +240,12 @@ def similar_contents(base: DataFrame, similarity: float = SIMILARITY) -> DataFra
     shared = stored(banded.groupBy("band").count().where("count > 1"), "near_dedup")
     sized = stored(banded.join(shared, "band"), "near_dedup")
     members = stored(sized.drop("count").join(sized.groupBy("a").agg(F.sum("count").alias("crowd")), "a"), "near_dedup")
-    needed = texts.join(members.select(F.col("a").alias("__content")).distinct(), "__content").select("__content", "__row")
-    bodies = stored(with_units(base.select("__row", "text").join(needed, "__row")), "near_dedup")
-    compared = _compared(bodies, members, similarity)
-    links = compared.where(F.col("similarity") >= similarity)
-    groups = components(links.select("a", "b"), "near_dedup")
-
-    # The margin covers rounding; a pair too many costs one comparison.
-    reach = 1 - similarity + 1e-9
-    near = (compared.where((F.col("similarity") < similarity) & (F.col("similarity") >= 1 - 2 * reach))
-            .join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b")
-            .where("group_a is null or group_a <> group_b").select("a", "b", F.col("similarity").alias("to_b")))
-    matched = links.select(F.col("a").alias("other"), "b", "similarity")
-    pairs = (near.join(matched, "b").where(F.col("similarity") - F.col("to_b") <= reach)
-             .select("a", F.col("other").alias("b")).distinct())
-    late = stored(_measured(pairs, bodies).where(F.col("similarity") >= similarity).select("a", "b"), "near_dedup")
-    return groups if late.isEmpty() else components(links.select("a", "b").unionAll(late), "near_dedup")
+    needed = texts.join(members.select(F.col("a").alias("__content")), "__content", "left_semi").select("__row")
+    bodies = stored(with_units(_picked(base.select("__row", "__content", "text"), needed)), "near_dedup")
+    links = _links(_led(members), bodies, similarity)
+    groups = components(links, "near_dedup")
+    late = _links(_sharing_rare_units(_unsettled(members, groups), bodies, similarity), bodies, similarity)
+    return groups if late.isEmpty() else components(links.unionAll(late), "near_dedup")
 
 
 def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
