@@ -170,17 +170,17 @@ def _links(pairs: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
 
 
 def _led(members: DataFrame) -> DataFrame:
-    """Pairs of each bucket's texts (``a``) with the one (``b``) that shares the most bands with others.
+    """Each bucket's texts (``a``, ``band``) beside the one (``b``) that shares the most bands with others.
 
     In a group of edited copies that is the least edited one, which resembles nearly all.
     """
     leaders = members.groupBy("band").agg(F.max(F.struct("crowd", "a"))["a"].alias("b"))
-    return members.join(leaders, "band").where("a <> b").select("a", "b").distinct()
+    return stored(members.join(leaders, "band").where("a <> b").select("a", "b", "band"), "near_dedup")
 
 
-def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The texts (``a``, ``group``) of buckets whose texts are not all in one group."""
-    grouped = stored(members.join(groups.toDF("a", "group"), "a", "left")
+def _unsettled(led: DataFrame, groups: DataFrame) -> DataFrame:
+    """The texts (``a``, ``group``) of buckets where those beside the leader are not all in one group."""
+    grouped = stored(led.join(groups.toDF("a", "group"), "a", "left")
                      .select("a", "band", F.coalesce("group", "a").alias("group")), "near_dedup")
     mixed = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     return grouped.join(mixed, "band", "left_semi").select("a", "group").distinct()
@@ -229,8 +229,8 @@ def _sharing_rare_units(texts: DataFrame, bodies: DataFrame, similarity: float)
 def similar_contents(base: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of similar contents: ``node`` (a content with a similar one) and ``component``.
 
-    First each text is compared with the leaders of its buckets. Where that leaves
-    several groups in a bucket, links between them are sought by the rare units that
+    First each text is compared with the leaders of its buckets. Where the other texts
+    of a bucket are then in several groups, links between these are sought by the rare units that
     similar texts must share, which leaves no link between two texts of a bucket unseen.
     """
     texts = (base.where("__content is not null").groupBy("__content")
@@ -242,9 +242,10 @@ def similar_contents(base: DataFrame, similarity: float = SIMILARITY) -> DataFra
     members = stored(sized.drop("count").join(sized.groupBy("a").agg(F.sum("count").alias("crowd")), "a"), "near_dedup")
     needed = texts.join(members.select(F.col("a").alias("__content")), "__content", "left_semi").select("__row")
     bodies = stored(with_units(_picked(base.select("__row", "__content", "text"), needed)), "near_dedup")
-    links = _links(_led(members), bodies, similarity)
+    led = _led(members)
+    links = _links(led.select("a", "b").distinct(), bodies, similarity)
     groups = components(links, "near_dedup")
-    late = _links(_sharing_rare_units(_unsettled(members, groups), bodies, similarity), bodies, similarity)
+    late = _links(_sharing_rare_units(_unsettled(led, groups), bodies, similarity), bodies, similarity)
     return groups if late.isEmpty() else components(links.unionAll(late), "near_dedup")
 
 
