@@ -129,3 +129,31 @@ def test_rings_join_users_through_attack_addresses(spark):
     ips = Counter(min(ring[next(row.user_id for row in rows if row.ip == address)]) for address in addresses)
     expected = {(user, min(users), user in attacked, len(users), ips[min(users)]) for user, users in ring.items()}
     assert {tuple(row) for row in profiles.attack_rings_job(spark, base).collect()} == expected
+
+
+def test_profiles_count_categories_apart_from_the_files(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "PART_ROWS", 100)
+    # Made-up events: user 0 has half of them, some without a category or time.
+    rows = [(0 if i % 2 else i % 40, i, None if i % 11 == 0 else i * i % 7, ["pv", " Cart", "fav", "buy", "other"][i % 5],
+             None if i % 13 == 0 else 1_710_000_000 + i) for i in range(1000)]
+    feeds = [spark.createDataFrame([], FEEDS[feed]) for feed in ("marketing_events", "ad_clicks", "login_events")]
+    found = profiles.user_profiles(spark.createDataFrame(rows, FEEDS["user_behavior"]).repartition(3), *feeds)
+
+    expected = []
+    for user in {row[0] for row in rows}:
+        own = [(category, kind.strip().lower(), ts) for who, _, category, kind, ts in rows if who == user]
+        kinds = Counter(kind for _, kind, _ in own)
+        liked = Counter(category for category, kind, _ in own if kind != "other" and category is not None)
+        top = min(liked, key=lambda category: (-liked[category], category), default=None)
+        seen = max((ts for _, _, ts in own if ts is not None), default=None)
+        expected.append((user, kinds["pv"], kinds["cart"], kinds["fav"], kinds["buy"], top, None, None,
+                         seen and dt.datetime.fromtimestamp(seen, dt.timezone.utc), False))
+    assert_same_rows(found.collect(), expected)
+
+
+def test_profiles_hold_no_counts_while_a_file_is_read(spark):
+    base = data_dir("sf0.001")
+    plan = profiles.user_profiles_job(spark, base)._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(k for k, line in enumerate(plan) if "FileScan" in line and "user_behavior" in line)
+    shuffle = max(k for k in range(scan) if "Exchange" in plan[k])
+    assert not any("Aggregate" in line for line in plan[shuffle:scan])

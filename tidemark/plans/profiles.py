@@ -17,6 +17,10 @@ from tidemark.sources.sinks import stored
 from tidemark.sources.tables import read_feed
 
 COUNTS = {"views": "pv", "carts": "cart", "favs": "fav", "buys": "buy"}
+# Events counted in one task, and the most tasks: Spark writes up to 200 partitions without holding their rows in memory.
+PART_ROWS, MOST_PARTS = 250_000, 200
+# A user's events in one category are first counted in so many shares at most.
+SHARES = 32
 
 
 def _text(column: str) -> Column:
@@ -25,6 +29,28 @@ def _text(column: str) -> Column:
     return F.when(text != "", text)
 
 
+def _activity(behavior: DataFrame) -> DataFrame:
+    """Per user of the behaviour feed: counts of what they do, their most frequent category, and their latest time.
+
+    Users seldom come back to a category, so there are nearly as many counts per user and
+    category as events. They are made in partitions of a size of their own: a task
+    that counted all rows it reads from a file would hold more the larger the file is.
+    Events from different parts of the feed are counted apart and summed up
+    afterwards, so a busy user is spread over many tasks.
+    """
+    parts = min(behavior.count() // PART_ROWS + 1, MOST_PARTS)
+    events = behavior.select("user_id", "category_id", normalized_behavior().alias("kind"), "ts",
+                             (F.spark_partition_id() % SHARES).alias("share"))
+    shares = events.repartition(parts, "user_id", "category_id", "share").groupBy("user_id", "category_id", "share").agg(
+        *(F.count_if(F.col("kind") == value).alias(name) for name, value in COUNTS.items()), F.max("ts").alias("seen"))
+    per_category = shares.repartition(parts, "user_id").groupBy("user_id", "category_id").agg(
+        *(F.sum(name).alias(name) for name in COUNTS), F.max("seen").alias("seen"))
+    n = reduce(lambda a, b: a + b, map(F.col, COUNTS))
+    most = F.when(F.col("category_id").isNotNull() & (n > 0), F.struct((-n).alias("n"), "category_id"))
+    return per_category.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in COUNTS), F.min(most).alias("category"),
+                                               (F.max("seen") * 1000).alias("seen"))
+
+
 def user_profiles(behavior: DataFrame, marketing: DataFrame, clicks: DataFrame, logins: DataFrame) -> DataFrame:
     """One row per user of any feed: what they do and like, where they come from, and whether they look risky.
 
@@ -32,14 +58,7 @@ def user_profiles(behavior: DataFrame, marketing: DataFrame, clicks: DataFrame,
     The most frequent category and province are counted per user and value first, so
     a busy user is spread over many tasks.
     """
-    kind = normalized_behavior()
-    known = kind.isin(*COUNTS.values())
-    per_category = behavior.groupBy("user_id", "category_id").agg(
-        *(F.count_if(kind == value).alias(name) for name, value in COUNTS.items()), F.count_if(known).alias("n"),
-        (F.max("ts") * 1000).alias("seen"))
-    most = F.when(F.col("category_id").isNotNull() & (F.col("n") > 0), F.struct((-F.col("n")).alias("n"), "category_id"))
-    done = per_category.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in COUNTS), F.min(most).alias("category"),
-                                               F.max("seen").alias("seen"))
+    done = _activity(behavior)
     installed = F.when((_text("behavior") == "install") & _text("channel").isNotNull(),
                        F.struct((-F.col("ts_ms")).alias("at"), _text("channel").alias("channel")))
     reached = marketing.groupBy("user_id").agg(F.min(installed).alias("channel"), F.max("ts_ms").alias("seen"))
